@@ -29,10 +29,12 @@ def latest_feed_a(feed_a: DataFrame) -> DataFrame:
     return dedupe_latest(feed_a, ["order_book_id", "datetime"])
 
 
-def normalize_stock_bars(feed_a: DataFrame, keep_id: bool = False) -> DataFrame:
+def normalize_stock_bars(feed_a: DataFrame, keep_id: bool = False,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
     """Feed A stock bars in the common schema, labelled by bar start.
 
     Only ``.XSHG``/``.XSHE`` ids are kept; repeats stay (no deduplication).
+    ``extra`` feed columns are passed through unchanged.
     """
     cols = [codes.code_symbol("order_book_id").alias("symbol"),
             codes.code_exchange("order_book_id").alias("exchange"),
@@ -43,6 +45,7 @@ def normalize_stock_bars(feed_a: DataFrame, keep_id: bool = False) -> DataFrame:
             F.col("total_turnover").alias("turnover")]
     if keep_id:
         cols.append(F.col("order_book_id"))
+    cols.extend(F.col(c) for c in extra)
     return feed_a.where(codes.is_stock_feed_a("order_book_id")).select(*cols)
 
 

@@ -106,7 +106,7 @@ def decide_day(day: pd.DataFrame, state: RollState, d: Date, next_day: Date | No
     }
 
 
-def _as_date(v) -> Date | None:
+def as_date(v) -> Date | None:
     if v is None or (not isinstance(v, Date) and pd.isna(v)):
         return None
     return v.date() if hasattr(v, "date") and not type(v) is Date else v
@@ -123,7 +123,7 @@ def make_fold(cooldown: int = COOLDOWN_DAYS, same_day: bool = False, threshold:
         m = float(threshold if threshold is not None else pdf["m"].iloc[0])
         out = []
         for d, day in pdf.groupby("date", sort=True):
-            ev = decide_day(day, state, _as_date(d), _as_date(day["next_day"].iloc[0]), m, label,
+            ev = decide_day(day, state, as_date(d), as_date(day["next_day"].iloc[0]), m, label,
                             cooldown, same_day, on_missing)
             if ev is not None:
                 out.append(ev)
