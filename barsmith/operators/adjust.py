@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import codes, times
+from barsmith.session import materialise
 
 # Interval tables up to this many rows are broadcast to the bar scan.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -74,9 +75,15 @@ def factor_intervals(events: DataFrame) -> DataFrame:
     return per_event.unionByName(leading)
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Checkpoint a small derived table and broadcast it only if it counts
+    under ``limit`` rows; otherwise leave the join strategy to the planner.
+
+    The checkpoint (in the shared checkpoint folder) means the count and the
+    join read the same materialised rows instead of computing them twice.
+    """
+    materialised = materialise(df)
+    return F.broadcast(materialised) if materialised.count() <= limit else materialised
 
 
 def with_factor_products(bars: DataFrame, stock_factors: DataFrame,
@@ -91,7 +98,7 @@ def with_factor_products(bars: DataFrame, stock_factors: DataFrame,
     """
     landed = landed_events(opening_bars if opening_bars is not None else bars,
                            stock_events(stock_factors))
-    side = _maybe_broadcast(factor_intervals(landed), broadcast_limit)
+    side = bounded_broadcast(factor_intervals(landed), broadcast_limit)
     b, i = bars.alias("b"), side.alias("i")
     cond = ((F.col("b.symbol") == F.col("i.symbol")) & (F.col("b.exchange") == F.col("i.exchange"))
             & (F.col("i.start").isNull() | (F.col("b.datetime") >= F.col("i.start")))

@@ -129,9 +129,6 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return out
 
 
-MERGE_MINUTES = {"09:31": True, "13:01": False}  # merged minute -> also adds volume
-
-
 def merge_session_open(bars: DataFrame) -> DataFrame:
     """Fold feed B's 09:30 and 13:00 bars into the next minute and drop them.
 
@@ -171,13 +168,36 @@ def merge_session_open(bars: DataFrame) -> DataFrame:
 FILL_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume", "turnover"]
 
 
+def carry_forward(bars: DataFrame, columns: list[str], series: tuple[str, ...] = ("symbol", "exchange"),
+                  include_current: bool = True, prefix: str = "") -> DataFrame:
+    """For each column, the latest non-null value of the same series at or
+    before each row (strictly before when ``include_current`` is False).
+
+    Two phases, so no task ever holds a whole series: a running window inside
+    each (series, day), which spreads a busy series over its days; and a carry
+    of each day's last values across days, computed on the per-day table (one
+    row per series-day) and joined back on (series, day), the partitioning the
+    first phase already has.
+    """
+    day = "_day"
+    b = bars.withColumn(day, F.to_date("datetime"))
+    frame = (Window.partitionBy(*series, day).orderBy("datetime")
+             .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
+    within = b.select("*", *[F.last(c, ignorenulls=True).over(frame).alias(f"_in_{c}") for c in columns])
+    day_last = b.groupBy(*series, day).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("datetime"))).alias(f"_dl_{c}") for c in columns])
+    earlier = Window.partitionBy(*series).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carry = day_last.select(*series, day, *[F.last(f"_dl_{c}", ignorenulls=True).over(earlier).alias(f"_cy_{c}")
+                                            for c in columns])
+    joined = within.join(carry, [*series, day], "left")
+    return joined.select(*bars.columns, *[F.coalesce(f"_in_{c}", f"_cy_{c}").alias(prefix + c) for c in columns])
+
+
 def forward_fill(bars: DataFrame, columns: list[str] = FILL_COLUMNS,
                  series: tuple[str, ...] = ("symbol", "exchange")) -> DataFrame:
     """Fill NULLs with the latest earlier non-null value of the same series, across days.
 
-    One exchange by series and one sort; all columns share a single running frame.
+    Non-null values are unchanged; leading NULLs stay NULL.
     """
-    w = (Window.partitionBy(*series).orderBy("datetime")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return bars.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in columns else F.col(c)
-                         for c in bars.columns])
+    filled = carry_forward(bars, columns, series, prefix="_f_")
+    return filled.select(*[F.col(f"_f_{c}").alias(c) if c in columns else F.col(c) for c in bars.columns])

@@ -9,11 +9,12 @@ broadcast calendar; no check collects anything to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions import codes, times
+from barsmith.operators import bars as bar_ops
 from barsmith.operators import calendar as cal
 
 BARS_PER_DAY = 240
@@ -177,11 +178,10 @@ def check_suspect_bars(bars: DataFrame, max_ratio: float = 1.2) -> DataFrame:
     zero = bars.where(F.col("volume") == 0).select(
         *finding("zero_volume", F.col("symbol"), F.col("exchange"), times.date_int("datetime"),
                  F.col("datetime"), 0, None))
-    w = (Window.partitionBy("symbol", "exchange").orderBy("datetime")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    valid = F.when(F.col("close_price") != 0, F.col("close_price"))
-    prev = bars.select("symbol", "exchange", "datetime", "close_price",
-                       F.last(valid, ignorenulls=True).over(w).alias("_prev"))
+    valid = bars.select("symbol", "exchange", "datetime", "close_price",
+                        F.when(F.col("close_price") != 0, F.col("close_price")).alias("_valid"))
+    prev = bar_ops.carry_forward(valid, ["_valid"], include_current=False, prefix="_p").withColumnRenamed(
+        "_p_valid", "_prev")
     ratio = F.col("close_price") / F.col("_prev")
     jumps = (prev.where(F.col("close_price").isNotNull() & (F.col("close_price") != 0) & F.col("_prev").isNotNull())
              .withColumn("_r", ratio)

@@ -27,6 +27,7 @@ from barsmith.functions import codes, times
 from barsmith.operators import adjust, stores
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import calendar as cal
+from barsmith.session import materialise
 from barsmith.sources import tables
 
 log = logging.getLogger(__name__)
@@ -126,8 +127,7 @@ def select_planned(feed: DataFrame, plan: DataFrame, id_col: str, id_expr: F.Col
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    tables.ensure_database(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,

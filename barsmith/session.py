@@ -62,6 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df):
+    """Checkpoint ``df`` eagerly into the shared folder, cutting its lineage.
+
+    Used for small derived tables (plans, intervals, partition lists) that are
+    read more than once or must not be recomputed after a table they came
+    from is rewritten.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, one per run."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
