@@ -88,3 +88,33 @@ def continuous_vendor_id(product: Column | str) -> Column:
 def continuous_vt_symbol(product: Column | str, exchange: Column | str) -> Column:
     """Continuous series id with its exchange, such as ``rb888.SHFE``."""
     return F.concat(continuous_symbol(product), F.lit("."), _col(exchange))
+
+
+# A roll ledger's remarks read "<yyyyMMdd> switch <old> to <new>"; "None" stands
+# for no earlier contract, and seeded rows omit the date.
+REMARK_PATTERN = r"^(?:([0-9]{8}) )?switch (\S+) to (\S+)$"
+
+
+def roll_remark(day: Column | str | None, old: Column | str, new: Column | str) -> Column:
+    """The remark of a roll from ``old`` (NULL prints None) to ``new`` on ``day``."""
+    body = F.concat(F.lit("switch "), F.coalesce(_col(old), F.lit("None")), F.lit(" to "), _col(new))
+    if day is None:
+        return body
+    return F.concat(F.date_format(_col(day), "yyyyMMdd"), F.lit(" "), body)
+
+
+def remark_date(remarks: Column | str) -> Column:
+    """The decision day of a remark; NULL when it carries none."""
+    text = F.regexp_extract(_col(remarks), REMARK_PATTERN, 1)
+    return F.when(text != "", F.to_date(text, "yyyyMMdd"))
+
+
+def remark_from(remarks: Column | str) -> Column:
+    """The contract rolled away from; NULL for None or an unreadable remark."""
+    text = F.regexp_extract(_col(remarks), REMARK_PATTERN, 2)
+    return F.when((text != "") & (text != "None"), text)
+
+
+def remark_to(remarks: Column | str) -> Column:
+    """The contract rolled to: the remark's last word."""
+    return F.substring_index(_col(remarks), " ", -1)

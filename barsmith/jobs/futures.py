@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions import codes
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import futures as fut
 from barsmith.operators import rolls
@@ -205,3 +206,23 @@ def roll_candidates(spark: SparkSession, root: str) -> DataFrame:
 def continuous_series(spark: SparkSession, root: str) -> DataFrame:
     """Each product's dominant-contract closes stitched by later ratios or spreads."""
     return rolls.continuous_series(_contract_bars(spark, root), roll_ledger(spark, root))
+
+
+def roll_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Every replayed roll with its factor and spread recomputed from the
+    closes of both contracts on its record date."""
+    return rolls.roll_factors(roll_ledger(spark, root), _contract_bars(spark, root))
+
+
+def roll_remarks(spark: SparkSession, root: str, sdate: str = "2024-12-31") -> DataFrame:
+    """The remarks of the replayed rolls and of the vendor-seeded starting rows,
+    read back into decision day, old contract and new contract."""
+    replayed = roll_ledger(spark, root).select("order_book_id", "book_closure_date", "remarks")
+    seeded = fut.seed_rolls(_t(spark, root, "futures_factors"), _t(spark, root, "products"), sdate).select(
+        "order_book_id", "book_closure_date",
+        codes.roll_remark(None, F.lit(None).cast("string"), "to_contract").alias("remarks"))
+    both = replayed.withColumn("source", F.lit("replay")).unionByName(seeded.withColumn("source", F.lit("seed")))
+    return both.select("source", "order_book_id", "book_closure_date", "remarks",
+                       codes.remark_date("remarks").alias("remark_date"),
+                       codes.remark_from("remarks").alias("from_contract"),
+                       codes.remark_to("remarks").alias("to_contract"))

@@ -151,3 +151,9 @@ def audit_history(spark: SparkSession, root: str) -> DataFrame:
     """Whole-history audit of the stock bar stores."""
     return quality.audit_history(vendor_store(spark, root), feed_b_store(spark, root),
                                  _t(spark, root, "trade_days"))
+
+
+def audit_report(spark: SparkSession, root: str, today: str = "2024-12-31") -> DataFrame:
+    """The daily and whole-history audits of the stock bar stores as one findings table."""
+    return quality.audit_report(vendor_store(spark, root), feed_b_store(spark, root),
+                                _t(spark, root, "universe_codes"), _t(spark, root, "trade_days"), today)

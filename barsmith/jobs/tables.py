@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions import codes, times
 from barsmith.jobs import futures as fjobs
+from barsmith.jobs import quality as qjobs
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import futures as fut
 from barsmith.operators import rolls, stores
@@ -54,6 +55,37 @@ def universe_diff(spark: SparkSession, root: str) -> DataFrame:
     return refresh.universe_diff(stored, wanted)
 
 
+def order_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The stored stock bars with each bar's position in its series' time order."""
+    return bar_ops.sequence_bars(qjobs.vendor_store(spark, root))
+
+
+ORDER_BARS_SQL = qjobs._STORE1 + """
+SELECT *, row_number() OVER (PARTITION BY symbol, exchange ORDER BY datetime) AS seq FROM s1
+"""
+
+
+def read_sql_table(spark: SparkSession, root: str, sdate: str = "2024-03-01",
+                   edate: str = "2024-03-31") -> DataFrame:
+    """Scan a stored bar table with pushed predicates.
+
+    The wanted stock bars are written to a partitioned bar table first; the
+    scan then asks for minute bars of the universe stocks whose symbol ends
+    in 1, 3 or 5 over a closed day range, reading only matching partitions.
+    """
+    name = _bars_table(spark, "vendor_bars")
+    tables.append_bars(spark, name, qjobs.vendor_store(spark, root))
+    series = refresh.wanted_series(_t(spark, root, "universe_codes")).where(F.col("symbol").rlike("[135]$"))
+    return tables.scan_bars(spark, name, "1m", sdate, edate, series)
+
+
+READ_SQL_TABLE_SQL = qjobs._STORE1 + """
+SELECT * FROM s1
+WHERE interval = '1m' AND regexp_matches(symbol, '[135]$')
+  AND CAST(datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+
 def _ledger_table(spark: SparkSession) -> str:
     name = tables.new_table_name(spark, "rolls")
     tables.create_table(spark, name, schemas.ROLLS)
@@ -102,12 +134,12 @@ def seed_rolls(spark: SparkSession, root: str, sdate: str = "2024-12-31") -> Dat
         F.lit(None).cast("int").alias("round_lot"), F.lit(None).cast("double").alias("split_coefficient_from"),
         F.lit(None).cast("double").alias("split_coefficient_to"), "spread",
         F.lit(None).cast("double").alias("close"),
-        F.concat(F.lit("switch None to "), F.col("to_contract")).alias("remarks"))
+        codes.roll_remark(None, F.lit(None).cast("string"), "to_contract").alias("remarks"))
     tables.append_new_rows(ledger_rows, name, ["order_book_id", "book_closure_date"])
     stored = spark.table(name)
     return stored.select("order_book_id", "ex_date", "book_closure_date", "ex_factor", "ex_factor_theory",
                          "spread", "ex_cum_factor",
-                         F.substring_index("remarks", " ", -1).alias("to_contract"))
+                         codes.remark_to("remarks").alias("to_contract"))
 
 
 def _bars_table(spark: SparkSession, label: str) -> str:

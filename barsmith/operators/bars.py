@@ -201,3 +201,24 @@ def forward_fill(bars: DataFrame, columns: list[str] = FILL_COLUMNS,
     """
     filled = carry_forward(bars, columns, series, prefix="_f_")
     return filled.select(*[F.col(f"_f_{c}").alias(c) if c in columns else F.col(c) for c in bars.columns])
+
+
+def sequence_bars(bars: DataFrame, series: tuple[str, ...] = ("symbol", "exchange"),
+                  name: str = "seq") -> DataFrame:
+    """Each bar's 1-based position within its series in time order.
+
+    Spark keeps no row order between stages, so order is exposed as a column.
+    Two phases, so no task holds a whole series: positions inside each
+    (series, day), plus each day's offset, the number of the series' bars on
+    earlier days, taken over the per-day counts (one row per series-day) and
+    joined back. Bars should be unique per (series, datetime); ties get an
+    arbitrary order.
+    """
+    day = "_day"
+    b = bars.withColumn(day, F.to_date("datetime"))
+    within = b.withColumn("_pos", F.row_number().over(Window.partitionBy(*series, day).orderBy("datetime")))
+    earlier = Window.partitionBy(*series).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (b.groupBy(*series, day).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*series, day, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")))
+    return (within.join(offsets, [*series, day])
+            .select(*bars.columns, (F.col("_off") + F.col("_pos")).cast("long").alias(name)))

@@ -309,3 +309,13 @@ def audit_history(store1: DataFrame, store2: DataFrame, calendar: DataFrame,
             .unionByName(check_bar_count(store1, expected))
             .unionByName(check_zero_price(store1))
             .unionByName(check_price_gap(store1, store2)))
+
+
+def audit_report(store1: DataFrame, store2: DataFrame, universe: DataFrame, calendar: DataFrame,
+                 today: str, expected: int = BARS_PER_DAY) -> DataFrame:
+    """Both audits in one findings table, told apart by ``scope``: 'daily' for
+    the trading day before ``today``, 'history' for the whole stored span."""
+    daily = audit_daily(store1, store2, universe, calendar, today, expected)
+    history = audit_history(store1, store2, calendar, expected)
+    return (daily.select(F.lit("daily").alias("scope"), *schemas.FINDING_COLUMNS)
+            .unionByName(history.select(F.lit("history").alias("scope"), *schemas.FINDING_COLUMNS)))

@@ -243,8 +243,7 @@ def roll_step(bars: DataFrame, calendar: DataFrame, ledger: DataFrame, d: str |
         F.when(new_close != 0, F.try_divide(old_close, new_close)).alias("ex_factor"),
         (old_close - new_close).alias("spread"),
         old_close.alias("close"),
-        F.concat(F.date_format("date", "yyyyMMdd"), F.lit(" switch "),
-                 F.coalesce(F.col("contract"), F.lit("None")), F.lit(" to "), new).alias("remarks"),
+        codes.roll_remark("date", "contract", new).alias("remarks"),
         F.col("contract").alias("from_contract"), new.alias("to_contract"), "reason")
 
 
@@ -273,3 +272,27 @@ def continuous_series(bars: DataFrame, rolls: DataFrame) -> DataFrame:
                     F.col("b.order_book_id").alias("contract"), F.col("b.close").alias("close"),
                     (F.col("b.close") / F.col("i.later_ratio")).alias("ratio_close"),
                     (F.col("b.close") - F.col("i.later_spread")).alias("spread_close"))
+
+
+def roll_factors(ledger: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each roll's factor and spread recomputed from the contract closes on its record date.
+
+    factor = old close / new close and spread = old close - new close, both
+    NULL when either close is missing (an initial roll has no old contract, a
+    roll away from a contract without a bar has no old close) and the factor
+    NULL for a zero new close. ``bars`` holds one row per (order_book_id, date);
+    both lookups are equi joins on (contract, day), so they shuffle on that key
+    and no product or day gathers in one task.
+    """
+    closes = bars.select("order_book_id", "date", "close")
+    old = closes.select(F.col("order_book_id").alias("from_contract"), F.col("date").alias("book_closure_date"),
+                        F.col("close").alias("old_close"))
+    new = closes.select(F.col("order_book_id").alias("to_contract"), F.col("date").alias("book_closure_date"),
+                        F.col("close").alias("new_close"))
+    j = (ledger.select("order_book_id", "book_closure_date", "from_contract", "to_contract")
+         .join(old, ["from_contract", "book_closure_date"], "left")
+         .join(new, ["to_contract", "book_closure_date"], "left"))
+    return j.select(
+        "order_book_id", "book_closure_date", "from_contract", "to_contract", "old_close", "new_close",
+        F.when(F.col("new_close") != 0, F.try_divide("old_close", "new_close")).alias("ex_factor"),
+        (F.col("old_close") - F.col("new_close")).alias("spread"))

@@ -88,14 +88,54 @@ def layout(rows: DataFrame, series_key: list[str], buckets: int = DEFAULT_BUCKET
 
 
 def bars_layout(bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Bars with their partition columns, in table column order."""
+    """Bars in the common column order with their partition columns added."""
     return layout(bars.select(*schemas.BAR_COLUMNS), SERIES_KEY, buckets)
 
 
+def append_bars(spark: SparkSession, name: str, bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Append bars to a bar table, laid out into its partitions (no key check)."""
+    bars_layout(bars, buckets).select(*spark.table(name).columns).write.insertInto(name)
+
+
 def read_bars(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*schemas.BAR_COLUMNS)
 
 
+def _month_key(day: str) -> int:
+    """yyyyMM of an ISO date text."""
+    return int(day[0:4]) * 100 + int(day[5:7])
+
+
+def scan_bars(spark: SparkSession, name: str, interval: str | None = None, sdate: str | None = None,
+              edate: str | None = None, series: DataFrame | None = None,
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Stored bars of one interval, a closed range of whole days and optional
+    series (symbol, exchange), reading only the partitions that can hold them.
+
+    The interval and the months of the day range become literal filters on
+    the partition columns, so partitions are pruned when the scan is planned;
+    the datetime bounds reach the parquet reader as pushed filters. Requested
+    series are matched on their ``bucket`` as well, which prunes the other
+    buckets; the series list is one row per stock, so it is broadcast.
+    ``buckets`` must be the count the table was written with.
+    """
+    t = spark.table(name)
+    if interval is not None:
+        t = t.where(F.col("interval") == interval)
+    if sdate is not None:
+        t = t.where((F.col("month") >= _month_key(sdate))
+                    & (F.col("datetime") >= F.lit(sdate).cast("date").cast("timestamp_ntz")))
+    if edate is not None:
+        t = t.where((F.col("month") <= _month_key(edate))
+                    & (F.col("datetime") < F.date_add(F.lit(edate).cast("date"), 1).cast("timestamp_ntz")))
+    if series is not None:
+        wanted = layout(series.select("symbol", "exchange").distinct()
+                        .withColumn("datetime", F.lit(None).cast("timestamp_ntz")), ["symbol", "exchange"], buckets)
+        t = t.join(F.broadcast(wanted.select("symbol", "exchange", "bucket")), ["bucket", "symbol", "exchange"],
+                   "left_semi")
+    return t.select(*schemas.BAR_COLUMNS)
+
+
 @contextmanager
 def _dynamic_overwrite(spark: SparkSession):
     """Overwrite only the partitions present in the written rows."""

@@ -67,3 +67,35 @@ def test_adjusted_latest_bar_keeps_raw_price(spark, sf001):
     adj = stocks.forward_adjust(spark, sf001)
     last = adj.groupBy("symbol", "exchange").agg(F.max_by("factor", "datetime").alias("f"))
     assert all(r["f"] == 1.0 for r in last.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recomputed_roll_factors_equal_ledger(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    ledger = fjobs.roll_ledger(spark, root).cache()
+    recomputed = fjobs.roll_factor(spark, root)
+    cols = ["order_book_id", "book_closure_date", "ex_factor", "spread"]
+    assert _rows(recomputed, cols) == _rows(ledger, cols)
+    assert _rows(recomputed.select("order_book_id", "book_closure_date", F.col("old_close").alias("close"))) == \
+        _rows(ledger, ["order_book_id", "book_closure_date", "close"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_remarks_parse_back_to_ledger_contracts(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    parsed = fjobs.roll_remarks(spark, root)
+    replay = parsed.where(F.col("source") == "replay")
+    cols = ["order_book_id", "book_closure_date", "from_contract", "to_contract"]
+    assert _rows(replay, cols) == _rows(fjobs.roll_ledger(spark, root), cols)
+    assert replay.where(F.col("remark_date") != F.col("book_closure_date")).count() == 0
+    seeds = parsed.where(F.col("source") == "seed")
+    assert seeds.where(F.col("remark_date").isNotNull() | F.col("from_contract").isNotNull()).count() == 0
+
+
+def test_audit_report_is_both_audits(spark, sf001):
+    from barsmith.jobs import quality as qjobs
+    report = qjobs.audit_report(spark, sf001)
+    daily = report.where(F.col("scope") == "daily").drop("scope")
+    history = report.where(F.col("scope") == "history").drop("scope")
+    assert _rows(daily) == _rows(qjobs.audit_daily(spark, sf001))
+    assert _rows(history) == _rows(qjobs.audit_history(spark, sf001))

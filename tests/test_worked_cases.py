@@ -237,3 +237,58 @@ def test_upsert_twice_equals_once_and_replaces_by_key(spark):
     tables.upsert_bars(spark, name, batch)
     got = {r["symbol"]: r["close_price"] for r in tables.read_bars(spark, name).collect()}
     assert got == {"A": 9.0, "B": 1.0}
+
+
+def test_sequence_bars_across_days_and_series(spark):
+    rows = [("A", "SSE", T(2024, 1, 3, 9, 31)), ("A", "SSE", T(2024, 1, 2, 14, 59)),
+            ("A", "SSE", T(2024, 1, 2, 9, 30)), ("A", "SSE", T(2024, 1, 5, 9, 30)),
+            ("B", "SZSE", T(2024, 1, 3, 9, 30)), ("A", "SZSE", T(2024, 1, 1, 9, 30))]
+    df = spark.createDataFrame(rows, "symbol string, exchange string, datetime timestamp_ntz")
+    out = {(r[0], r[1], r[2]): r[3] for r in bars.sequence_bars(df).collect()}
+    assert out == {("A", "SSE", T(2024, 1, 2, 9, 30)): 1, ("A", "SSE", T(2024, 1, 2, 14, 59)): 2,
+                   ("A", "SSE", T(2024, 1, 3, 9, 31)): 3, ("A", "SSE", T(2024, 1, 5, 9, 30)): 4,
+                   ("B", "SZSE", T(2024, 1, 3, 9, 30)): 1, ("A", "SZSE", T(2024, 1, 1, 9, 30)): 1}
+
+
+def test_roll_remarks_format_and_parse(spark):
+    df = spark.createDataFrame([(D(2024, 3, 5), None, "AB2405"), (D(2024, 4, 1), "AB2405", "AB2409")],
+                               "d date, old string, new string")
+    made = df.select(codes.roll_remark("d", "old", "new").alias("r"),
+                     codes.roll_remark(None, "old", "new").alias("seed"))
+    out = made.select("r", codes.remark_date("r"), codes.remark_from("r"), codes.remark_to("r"),
+                      codes.remark_date("seed"), codes.remark_from("seed")).collect()
+    assert sorted(tuple(r) for r in out) == [
+        ("20240305 switch None to AB2405", D(2024, 3, 5), None, "AB2405", None, None),
+        ("20240401 switch AB2405 to AB2409", D(2024, 4, 1), "AB2405", "AB2409", None, "AB2405")]
+
+
+def test_roll_factors_missing_closes(spark):
+    ledger = spark.createDataFrame(
+        [("ab888.X", D(2024, 1, 2), None, "AB2405"), ("ab888.X", D(2024, 2, 1), "AB2405", "AB2409"),
+         ("ab888.X", D(2024, 3, 1), "AB2409", "AB2501"), ("ab888.X", D(2024, 4, 1), "AB2501", "AB2505")],
+        "order_book_id string, book_closure_date date, from_contract string, to_contract string")
+    b = spark.createDataFrame(
+        [("AB2405", D(2024, 1, 2), 10.0), ("AB2405", D(2024, 2, 1), 12.0), ("AB2409", D(2024, 2, 1), 8.0),
+         ("AB2501", D(2024, 3, 1), 7.0), ("AB2501", D(2024, 4, 1), 6.0), ("AB2505", D(2024, 4, 1), 0.0)],
+        "order_book_id string, date date, close double")
+    out = {r["book_closure_date"]: (r["ex_factor"], r["spread"]) for r in rolls.roll_factors(ledger, b).collect()}
+    assert out == {D(2024, 1, 2): (None, None), D(2024, 2, 1): (1.5, 4.0),
+                   D(2024, 3, 1): (None, None), D(2024, 4, 1): (None, 6.0)}
+
+
+def test_scan_bars_prunes_partitions_and_matches_filter(spark):
+    name = tables.new_table_name(spark, "scan_case")
+    tables.create_bars_table(spark, name)
+    rows = [(s, e, T(2024, m, d, 9, 30), "1m", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0)
+            for s, e in [("600001", "SSE"), ("600002", "SSE"), ("000001", "SZSE")]
+            for m, d in [(2, 29), (3, 1), (3, 31), (4, 1)]]
+    rows.append(("600001", "SSE", T(2024, 3, 5), "d", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0))
+    tables.append_bars(spark, name, spark.createDataFrame(rows, schemas.BARS))
+    series = spark.createDataFrame([("600001", "SSE"), ("000001", "SZSE"), ("999999", "SSE")],
+                                   "symbol string, exchange string")
+    got = tables.scan_bars(spark, name, "1m", "2024-03-01", "2024-03-31", series)
+    assert sorted((r["symbol"], r["datetime"]) for r in got.collect()) == [
+        ("000001", T(2024, 3, 1, 9, 30)), ("000001", T(2024, 3, 31, 9, 30)),
+        ("600001", T(2024, 3, 1, 9, 30)), ("600001", T(2024, 3, 31, 9, 30))]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1].split("]")[0]
