@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.jobs import actions as actions_jobs
 from barsmith.operators import quality, stores
 from barsmith.sources import feeds
 
@@ -157,3 +158,23 @@ def audit_report(spark: SparkSession, root: str, today: str = "2024-12-31") -> D
     """The daily and whole-history audits of the stock bar stores as one findings table."""
     return quality.audit_report(vendor_store(spark, root), feed_b_store(spark, root),
                                 _t(spark, root, "universe_codes"), _t(spark, root, "trade_days"), today)
+
+
+def check_factor_drift(spark: SparkSession, root: str, tolerance: float = quality.FACTOR_TOLERANCE) -> DataFrame:
+    """Vendor stock factors disagreeing with the factor recomputed from dividends, splits and close."""
+    return quality.check_factor_drift(_t(spark, root, "stock_factors"), _t(spark, root, "dividends"),
+                                      _t(spark, root, "splits"), _t(spark, root, "feed_a_minute"), tolerance)
+
+
+CHECK_FACTOR_DRIFT_SQL = actions_jobs._ACTIONS_CTE + """
+, v AS (SELECT DISTINCT order_book_id, ex_date, book_closure_date, ex_factor FROM stock_factors),
+x AS (SELECT v.*, CASE WHEN t.p <> 0 THEN t.close / t.p END AS theory
+      FROM v JOIN t USING (order_book_id, ex_date, book_closure_date))
+SELECT CASE WHEN theory IS NULL THEN 'factor_unverified' ELSE 'factor_drift' END AS check_name,
+       split_part(order_book_id, '.', 1) AS symbol,
+       CASE WHEN order_book_id LIKE '%.XSHG' OR order_book_id LIKE '%.SH' THEN 'SSE'
+            WHEN order_book_id LIKE '%.XSHE' OR order_book_id LIKE '%.SZ' THEN 'SZSE' ELSE '' END AS exchange,
+       CAST(strftime(ex_date, '%Y%m%d') AS INTEGER) AS date, NULL::TIMESTAMP AS datetime,
+       ex_factor AS observed, theory AS expected
+FROM x WHERE theory IS NULL OR abs(ex_factor / theory - 1) > 0.005
+"""

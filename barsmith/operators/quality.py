@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions import codes, times
+from barsmith.operators import actions
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import calendar as cal
 
 BARS_PER_DAY = 240
 PRICE_TOLERANCE = 0.01
+FACTOR_TOLERANCE = 0.005
 SESSION_MINUTES = [(570, 690), (780, 900)]  # stock sessions as minutes after midnight: 09:30-11:30, 13:00-15:00
 
 
@@ -319,3 +321,30 @@ def audit_report(store1: DataFrame, store2: DataFrame, universe: DataFrame, cale
     history = audit_history(store1, store2, calendar, expected)
     return (daily.select(F.lit("daily").alias("scope"), *schemas.FINDING_COLUMNS)
             .unionByName(history.select(F.lit("history").alias("scope"), *schemas.FINDING_COLUMNS)))
+
+
+def check_factor_drift(stock_factors: DataFrame, dividends: DataFrame, splits: DataFrame, feed_a: DataFrame,
+                       tolerance: float = FACTOR_TOLERANCE) -> DataFrame:
+    """Vendor corporate-action factors that disagree with the factor recomputed
+    from the event's dividends, split and record-date close.
+
+    Every distinct delivered factor of an event is checked, so a revision that
+    drifts is caught too: 'factor_drift' when |vendor / recomputed - 1| exceeds
+    ``tolerance``, 'factor_unverified' when nothing can be recomputed (no close
+    on the record date). The event table is small; only the record-date bars
+    are read from the feed, through a broadcast semi join.
+    """
+    events = stock_factors.select(*actions.EVENT_KEY).distinct()
+    acts = actions.join_corporate_actions(events, dividends, splits)
+    closes = actions.record_date_close(feed_a, events.select("order_book_id", "book_closure_date"))
+    _, theory, _ = actions.theoretical_ex_factor(F.col("close"), F.col("cash"), F.col("round_lot"),
+                                                 F.col("split_coefficient_from"), F.col("split_coefficient_to"))
+    recomputed = (acts.join(closes, ["order_book_id", "book_closure_date"], "left")
+                  .select(*actions.EVENT_KEY, theory.alias("theory")))
+    vendor = stock_factors.select(*actions.EVENT_KEY, "ex_factor").distinct()
+    j = vendor.join(recomputed, actions.EVENT_KEY)
+    drift = F.abs(F.col("ex_factor") / F.col("theory") - 1) > tolerance
+    flagged = j.where(F.col("theory").isNull() | drift)
+    name = F.when(F.col("theory").isNull(), "factor_unverified").otherwise("factor_drift")
+    return flagged.select(*finding(name, codes.code_symbol("order_book_id"), codes.code_exchange("order_book_id"),
+                                   times.date_int("ex_date"), None, F.col("ex_factor"), F.col("theory")))

@@ -292,3 +292,23 @@ def test_scan_bars_prunes_partitions_and_matches_filter(spark):
         ("600001", T(2024, 3, 1, 9, 30)), ("600001", T(2024, 3, 31, 9, 30))]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_factor_drift_flags_revisions_and_unverifiable_events(spark):
+    factors = spark.createDataFrame(
+        [("600000.XSHG", D(2024, 1, 5), D(2024, 1, 4), D(2024, 1, 1), None, 1.052632, 1.052632),
+         ("600000.XSHG", D(2024, 1, 5), D(2024, 1, 4), D(2024, 1, 1), None, 1.07, 1.07),
+         ("000001.XSHE", D(2024, 1, 5), D(2024, 1, 4), D(2024, 1, 1), None, 1.01, 1.01)],
+        schemas.FEEDS["stock_factors"])
+    dividends = spark.createDataFrame([("600000.XSHG", D(2024, 1, 5), D(2024, 1, 4), 5.0, 10)],
+                                      schemas.FEEDS["dividends"])
+    splits = spark.createDataFrame([], schemas.FEEDS["splits"])
+    feed = spark.createDataFrame(
+        [("600000.XSHG", T(2024, 1, 4, 15, 0), 9.0, 10.0, 9.0, 10.0, 1.0, 1.0, None, T(2024, 1, 4, 16)),
+         ("600000.XSHG", T(2024, 1, 4, 14, 59), 9.0, 9.0, 9.0, 9.0, 1.0, 1.0, None, T(2024, 1, 4, 16)),
+         ("000001.XSHE", T(2024, 1, 3, 15, 0), 9.0, 9.0, 9.0, 9.0, 1.0, 1.0, None, T(2024, 1, 3, 16))],
+        schemas.FEEDS["feed_a_minute"])
+    out = sorted((r["check_name"], r["symbol"], r["observed"], r["expected"] and round(r["expected"], 9))
+                 for r in quality.check_factor_drift(factors, dividends, splits, feed).collect())
+    assert out == [("factor_drift", "600000", 1.07, round(10.0 / 9.5, 9)),
+                   ("factor_unverified", "000001", 1.01, None)]
