@@ -132,7 +132,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,
                         stock_factors: DataFrame, calendar: DataFrame, as_of: str,
-                        history_start: str = "2022-01-01", buckets: int = tables.DEFAULT_BUCKETS) -> DataFrame:
+                        history_start: str = "2022-01-01") -> DataFrame:
     """Daily run of the vendor-adjusted stock bar table; returns the load summary.
 
     Appends each kept stock's new days, restates stocks going ex from the
@@ -144,7 +144,7 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
     new = stores.with_open_interest(bar_ops.normalize_stock_bars(bar_ops.latest_feed_a(feed)))
     new, _ = tables._stage(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
-    tables.rewrite_table(spark, table, new, drop, buckets=buckets)
+    tables.rewrite_table(spark, table, new, drop)
     summary = load_summary(new)
     for r in summary.collect():
         log.info("loaded %s.%s %s: %d bars %s..%s", r["symbol"], r["exchange"], r["interval"], r["bars"],
@@ -153,8 +153,7 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
 
 
 def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,
-                     stock_factors: DataFrame, history_start: str = "2005-01-01",
-                     buckets: int = tables.DEFAULT_BUCKETS) -> None:
+                     stock_factors: DataFrame, history_start: str = "2005-01-01") -> None:
     """Maintain the unadjusted stock bar table with factors.
 
     Each kept series resumes after its own stored high-water mark; added
@@ -183,7 +182,7 @@ def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, univers
     dropped = marks.select(*STOCK_SERIES).join(wanted, STOCK_SERIES, "left_anti")
     dropped = _checkpointed(dropped.withColumn("interval", F.lit("1m")))
     tables.rewrite_table(spark, table, new, dropped, key=["symbol", "exchange", "datetime"],
-                         series_key=tables.SERIES_KEY, buckets=buckets)
+                         series_key=tables.SERIES_KEY)
 
 
 ADJUSTED_STORE2_COLUMNS = ["datetime", "date", "symbol", "open_price", "high_price", "low_price",
@@ -195,7 +194,7 @@ ADJUSTED_STORE2 = schemas._struct(
 
 
 def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw: DataFrame,
-                          stock_factors: DataFrame, as_of: str, buckets: int = tables.DEFAULT_BUCKETS) -> None:
+                          stock_factors: DataFrame, as_of: str) -> None:
     """Build or refresh forward-adjusted bars from the raw bar table ``raw``.
 
     Series whose history changes are restated whole: new stocks, stocks with
@@ -224,11 +223,11 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw: Dat
     new, _ = tables._stage(new)
     dropped = marks.select(*STOCK_SERIES).join(stock_ids, STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
-    tables.rewrite_table(spark, table, new, drop, buckets=buckets)
+    tables.rewrite_table(spark, table, new, drop)
     s2 = new.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
                       for c in ADJUSTED_STORE2_COLUMNS])
     tables.rewrite_table(spark, store2, s2, drop.select("symbol"), key=["symbol", "datetime"],
-                         series_key=["symbol"], buckets=buckets)
+                         series_key=["symbol"])
 
 
 def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) -> DataFrame:
@@ -250,7 +249,7 @@ def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) ->
 
 def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, universe: DataFrame,
                         stock_factors: DataFrame, calendar: DataFrame, as_of: str,
-                        history_start: str = "2021-01-01", buckets: int = tables.DEFAULT_BUCKETS) -> None:
+                        history_start: str = "2021-01-01") -> None:
     """Maintain feed B stock bars: merge auction bars, forward-fill, shift to bar start.
 
     Appended days are filled across the gap from the stored last bar of the
@@ -276,12 +275,12 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
            .withColumn("datetime", times.bar_start("datetime")).withColumn("interval", F.lit("1m")))
     new = stores.with_open_interest(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
-    tables.rewrite_table(spark, table, new, drop, buckets=buckets)
+    tables.rewrite_table(spark, table, new, drop)
 
 
 def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, products: DataFrame,
                          futures_factors: DataFrame, calendar: DataFrame, now: str,
-                         history_start: str = "2019-01-01", buckets: int = tables.DEFAULT_BUCKETS) -> None:
+                         history_start: str = "2019-01-01") -> None:
     """Maintain continuous futures minute bars.
 
     The window starts after the table's high-water mark and ends per the
@@ -310,15 +309,15 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
     dropped = (stored.select("symbol", "exchange").distinct().join(configured, ["symbol", "exchange"], "left_anti"))
     drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
     new, _ = tables._stage(new)
-    tables.rewrite_table(spark, table, new, drop, buckets=buckets)
+    tables.rewrite_table(spark, table, new, drop)
 
 
 def refresh_contract_daily(spark: SparkSession, table: str, daily: DataFrame, listings: DataFrame,
                            products: DataFrame, sdate: str | None = None, edate: str | None = None,
-                           excluded: list[str] | None = None, buckets: int = tables.DEFAULT_BUCKETS) -> None:
+                           excluded: list[str] | None = None) -> None:
     """Load daily bars of listed contracts for a day or range; reloading replaces."""
     rows = stores.contract_daily_bars(daily, listings, products, sdate, edate, excluded)
-    tables.rewrite_bars(spark, table, rows, buckets=buckets)
+    tables.rewrite_bars(spark, table, rows)
 
 
 def refresh_factor_ledger(spark: SparkSession, ledger: str, narrow: str, stock_factors: DataFrame,

@@ -36,7 +36,11 @@ log = logging.getLogger(__name__)
 
 DATABASE = "barsmith"
 BAR_PARTITIONS = ["interval", "month", "bucket"]
+# Series buckets of a stored table. Restating or deleting one series rewrites
+# every month of its bucket, so a large table wants many buckets: choose the
+# count at creation so that one month-bucket partition holds roughly 0.5-2 GB.
 DEFAULT_BUCKETS = 8
+BUCKETS_PROPERTY = "barsmith.buckets"
 SERIES_KEY = ["symbol", "exchange", "interval"]
 
 
@@ -57,10 +61,24 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
-                 partitions: list[str] | None = None) -> None:
-    """Create a typed parquet table if absent; an existing one is left untouched."""
+                 partitions: list[str] | None = None, buckets: int | None = None) -> None:
+    """Create a typed parquet table if absent; an existing one is left untouched.
+
+    A table partitioned by ``bucket`` records its bucket count as a table
+    property, which every later write and scan reads, so rows of one series
+    always land in, and are looked up in, the same bucket.
+    """
     part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}")
+    props = ""
+    if partitions and "bucket" in partitions:
+        props = f" TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets or DEFAULT_BUCKETS)}')"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}{props}")
+
+
+def table_buckets(spark: SparkSession, name: str) -> int:
+    """The bucket count a table was created with (the default for tables without one)."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return int(props.get(BUCKETS_PROPERTY, DEFAULT_BUCKETS))
 
 
 BARS_TABLE = T.StructType(schemas.BARS.fields + [T.StructField("month", T.IntegerType()),
@@ -68,14 +86,14 @@ BARS_TABLE = T.StructType(schemas.BARS.fields + [T.StructField("month", T.Intege
 LAYOUT_COLUMNS = [T.StructField("month", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
 
 
-def create_bars_table(spark: SparkSession, name: str) -> None:
-    create_table(spark, name, BARS_TABLE, BAR_PARTITIONS)
+def create_bars_table(spark: SparkSession, name: str, buckets: int | None = None) -> None:
+    create_table(spark, name, BARS_TABLE, BAR_PARTITIONS, buckets)
 
 
 def create_series_table(spark: SparkSession, name: str, schema: T.StructType,
-                        partitions: list[str]) -> None:
+                        partitions: list[str], buckets: int | None = None) -> None:
     """A table of any per-series time rows, laid out like the bar table."""
-    create_table(spark, name, T.StructType(schema.fields + LAYOUT_COLUMNS), partitions)
+    create_table(spark, name, T.StructType(schema.fields + LAYOUT_COLUMNS), partitions, buckets)
 
 
 def layout(rows: DataFrame, series_key: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -92,9 +110,9 @@ def bars_layout(bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return layout(bars.select(*schemas.BAR_COLUMNS), SERIES_KEY, buckets)
 
 
-def append_bars(spark: SparkSession, name: str, bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def append_bars(spark: SparkSession, name: str, bars: DataFrame) -> None:
     """Append bars to a bar table, laid out into its partitions (no key check)."""
-    bars_layout(bars, buckets).select(*spark.table(name).columns).write.insertInto(name)
+    bars_layout(bars, table_buckets(spark, name)).select(*spark.table(name).columns).write.insertInto(name)
 
 
 def read_bars(spark: SparkSession, name: str) -> DataFrame:
@@ -107,8 +125,7 @@ def _month_key(day: str) -> int:
 
 
 def scan_bars(spark: SparkSession, name: str, interval: str | None = None, sdate: str | None = None,
-              edate: str | None = None, series: DataFrame | None = None,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              edate: str | None = None, series: DataFrame | None = None) -> DataFrame:
     """Stored bars of one interval, a closed range of whole days and optional
     series (symbol, exchange), reading only the partitions that can hold them.
 
@@ -117,7 +134,6 @@ def scan_bars(spark: SparkSession, name: str, interval: str | None = None, sdate
     the datetime bounds reach the parquet reader as pushed filters. Requested
     series are matched on their ``bucket`` as well, which prunes the other
     buckets; the series list is one row per stock, so it is broadcast.
-    ``buckets`` must be the count the table was written with.
     """
     t = spark.table(name)
     if interval is not None:
@@ -130,7 +146,8 @@ def scan_bars(spark: SparkSession, name: str, interval: str | None = None, sdate
                     & (F.col("datetime") < F.date_add(F.lit(edate).cast("date"), 1).cast("timestamp_ntz")))
     if series is not None:
         wanted = layout(series.select("symbol", "exchange").distinct()
-                        .withColumn("datetime", F.lit(None).cast("timestamp_ntz")), ["symbol", "exchange"], buckets)
+                        .withColumn("datetime", F.lit(None).cast("timestamp_ntz")), ["symbol", "exchange"],
+                        table_buckets(spark, name))
         t = t.join(F.broadcast(wanted.select("symbol", "exchange", "bucket")), ["bucket", "symbol", "exchange"],
                    "left_semi")
     return t.select(*schemas.BAR_COLUMNS)
@@ -170,7 +187,7 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = None,
                   drop_series: DataFrame | None = None, key: list[str] = schemas.BAR_KEY,
-                  series_key: list[str] = SERIES_KEY, buckets: int = DEFAULT_BUCKETS) -> None:
+                  series_key: list[str] = SERIES_KEY) -> None:
     """Apply one change to a stored, partitioned per-series table.
 
     ``new_rows`` replace stored rows with the same ``key`` or are added;
@@ -183,7 +200,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
     pieces = []
     new = None
     if new_rows is not None:
-        new = layout(new_rows.dropDuplicates(key), series_key, buckets).select(*columns)
+        new = layout(new_rows.dropDuplicates(key), series_key, table_buckets(spark, name)).select(*columns)
         pieces.append(new.select(*parts))
     if drop_series is not None:
         drop = drop_series.select(*series_key).distinct()
@@ -212,26 +229,25 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
 
 
 def rewrite_bars(spark: SparkSession, name: str, new_rows: DataFrame | None = None,
-                 drop_series: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+                 drop_series: DataFrame | None = None) -> None:
     """``rewrite_table`` for the common bar table."""
     rewrite_table(spark, name, new_rows.select(*schemas.BAR_COLUMNS) if new_rows is not None else None,
-                  drop_series, schemas.BAR_KEY, SERIES_KEY, buckets)
+                  drop_series, schemas.BAR_KEY, SERIES_KEY)
 
 
-def upsert_bars(spark: SparkSession, name: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_bars(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Save bars by key: new keys are added, existing keys replaced."""
-    rewrite_bars(spark, name, new_rows=batch, buckets=buckets)
+    rewrite_bars(spark, name, new_rows=batch)
 
 
-def delete_symbols(spark: SparkSession, name: str, series: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def delete_symbols(spark: SparkSession, name: str, series: DataFrame) -> None:
     """Remove whole series (symbol, exchange, interval); emptied partitions are dropped."""
-    rewrite_bars(spark, name, drop_series=series, buckets=buckets)
+    rewrite_bars(spark, name, drop_series=series)
 
 
-def replace_symbols(spark: SparkSession, name: str, history: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_symbols(spark: SparkSession, name: str, history: DataFrame) -> None:
     """Replace whole series by their full new history, in one rewrite."""
-    rewrite_bars(spark, name, new_rows=history, drop_series=history.select(*SERIES_KEY).distinct(),
-                 buckets=buckets)
+    rewrite_bars(spark, name, new_rows=history, drop_series=history.select(*SERIES_KEY).distinct())
 
 
 def append_rows(df: DataFrame, name: str, columns: list[str]) -> None:

@@ -29,8 +29,7 @@ def create_ingest_table(spark: SparkSession, name: str) -> None:
     tables.create_series_table(spark, name, INGEST_TABLE, tables.BAR_PARTITIONS)
 
 
-def upsert_latest(batch: DataFrame, table: str, universe: DataFrame,
-                  buckets: int = tables.DEFAULT_BUCKETS) -> None:
+def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     """Upsert one batch of raw feed rows, the latest delivery winning across batches."""
     spark = batch.sparkSession
     latest = bar_ops.latest_feed_a(stores.wanted_feed_a(batch, universe))
@@ -41,8 +40,7 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame,
              .where(F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at")))
              .drop("_stored_at"))
     staged, staging = tables._stage(newer)
-    tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY,
-                         buckets=buckets)
+    tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
 

@@ -278,7 +278,8 @@ def test_roll_factors_missing_closes(spark):
 
 def test_scan_bars_prunes_partitions_and_matches_filter(spark):
     name = tables.new_table_name(spark, "scan_case")
-    tables.create_bars_table(spark, name)
+    tables.create_bars_table(spark, name, buckets=3)
+    assert tables.table_buckets(spark, name) == 3
     rows = [(s, e, T(2024, m, d, 9, 30), "1m", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0)
             for s, e in [("600001", "SSE"), ("600002", "SSE"), ("000001", "SZSE")]
             for m, d in [(2, 29), (3, 1), (3, 31), (4, 1)]]
@@ -290,6 +291,7 @@ def test_scan_bars_prunes_partitions_and_matches_filter(spark):
     assert sorted((r["symbol"], r["datetime"]) for r in got.collect()) == [
         ("000001", T(2024, 3, 1, 9, 30)), ("000001", T(2024, 3, 31, 9, 30)),
         ("600001", T(2024, 3, 1, 9, 30)), ("600001", T(2024, 3, 31, 9, 30))]
+    assert spark.table(name).agg(F.max("bucket")).first()[0] < 3
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "month" in plan.split("PartitionFilters")[1].split("]")[0]
 
