@@ -178,3 +178,34 @@ SELECT CASE WHEN theory IS NULL THEN 'factor_unverified' ELSE 'factor_drift' END
        ex_factor AS observed, theory AS expected
 FROM x WHERE theory IS NULL OR abs(ex_factor / theory - 1) > 0.005
 """
+
+
+CHECK_TICKS_SQL = """
+WITH t AS (SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY ts) = 1),
+cal AS (SELECT strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS day FROM trade_days),
+x AS (
+  SELECT split_part(symbol, '.', 1) AS symbol,
+         CASE WHEN symbol LIKE '%.XSHG' OR symbol LIKE '%.SH' THEN 'SSE'
+              WHEN symbol LIKE '%.XSHE' OR symbol LIKE '%.SZ' THEN 'SZSE' ELSE '' END AS exchange,
+         ts, price, date_trunc('minute', ts) AS minute, CAST(ts AS DATE) AS day,
+         hour(ts) * 60 + minute(ts) AS mod
+  FROM t),
+spans AS (SELECT symbol, exchange, min(day) AS lo, max(day) AS hi FROM x GROUP BY 1, 2),
+sd AS (SELECT s.symbol, s.exchange, c.day FROM spans s JOIN cal c ON c.day BETWEEN s.lo AND s.hi),
+mins AS (SELECT m FROM range(570, 690) r(m) UNION ALL SELECT m FROM range(780, 900) r(m)),
+grid AS (SELECT sd.symbol, sd.exchange, sd.day, CAST(sd.day AS TIMESTAMP) + to_minutes(m) AS minute FROM sd, mins),
+cnt AS (SELECT symbol, exchange, minute, count(*) AS n FROM x GROUP BY 1, 2, 3)
+SELECT 'few_ticks' AS check_name, g.symbol, g.exchange, CAST(strftime(g.day, '%Y%m%d') AS INTEGER) AS date,
+       g.minute AS datetime, CAST(coalesce(c.n, 0) AS DOUBLE) AS observed, 1.0 AS expected
+FROM grid g LEFT JOIN cnt c ON g.symbol = c.symbol AND g.exchange = c.exchange AND g.minute = c.minute
+WHERE coalesce(c.n, 0) < 1
+UNION ALL
+SELECT 'bad_price', symbol, exchange, CAST(strftime(day, '%Y%m%d') AS INTEGER), ts, price, NULL
+FROM x WHERE price IS NULL OR price <= 0
+UNION ALL
+SELECT 'off_session', symbol, exchange, CAST(strftime(day, '%Y%m%d') AS INTEGER), ts, price, NULL
+FROM x WHERE NOT ((mod >= 570 AND mod < 690) OR (mod >= 780 AND mod < 900)) OR day NOT IN (SELECT day FROM cal)
+UNION ALL
+SELECT 'missing_day', symbol, exchange, CAST(strftime(day, '%Y%m%d') AS INTEGER), NULL, 0.0, 1.0
+FROM sd WHERE NOT EXISTS (SELECT 1 FROM x WHERE x.symbol = sd.symbol AND x.exchange = sd.exchange AND x.day = sd.day)
+"""

@@ -17,6 +17,7 @@ from barsmith.functions import codes, times
 from barsmith.operators import actions
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import calendar as cal
+from barsmith.session import materialise
 
 BARS_PER_DAY = 240
 PRICE_TOLERANCE = 0.01
@@ -238,34 +239,47 @@ def check_ticks(ticks: DataFrame, calendar: DataFrame, expected: int = 1) -> Dat
     few_ticks: session minutes of trading days inside a symbol's tick span with
     fewer than ``expected`` ticks; bad_price: NULL or non-positive prices;
     off_session: ticks outside session minutes or on non-trading days;
-    missing_day: trading days inside the span without ticks. Counting groups by
-    (symbol, minute), so one busy symbol spreads over many keys.
+    missing_day: trading days inside the span without ticks.
+
+    The tick table is the largest one, so it is read twice and never shuffled
+    whole. Per-minute counts aggregate on the map side, grouped by (symbol,
+    minute) so a busy symbol spreads over many keys; copies of a print share
+    symbol and time, so distinct trade ids per minute count each print once
+    (and for ``expected`` of 1 only presence matters, so rows are counted).
+    Spans, tick days and the minute grid all come from those counts. Only the
+    rare ticks that break a rule are deduplicated by trade id. Both derived
+    tables are checkpointed in the shared folder, so each is computed from one
+    read of the ticks however many findings use it.
     """
-    t = ticks.dropDuplicates(["trade_id"]).select(
+    t = ticks.select(
         codes.code_symbol("symbol").alias("sym"), codes.code_exchange("symbol").alias("exchange"),
-        "ts", "price",
+        "ts", "price", "trade_id",
         (times.at_time(times.day_of("ts"), 0)
          + F.make_dt_interval(F.lit(0), F.lit(0), times.minute_of_day("ts"))).alias("minute"),
-        times.day_of("ts").alias("day"))
-    t = t.withColumnRenamed("sym", "symbol")
+        times.day_of("ts").alias("day")).withColumnRenamed("sym", "symbol")
     tdays = F.broadcast(cal.calendar_days(calendar).select("day", F.lit(True).alias("_trading")))
-    t = t.join(tdays, "day", "left")
-    bad = t.where(F.col("price").isNull() | (F.col("price") <= 0)).select(
+    bad_rule = F.col("price").isNull() | (F.col("price") <= 0)
+    off_rule = ~_session_minute(F.col("ts")) | F.col("_trading").isNull()
+    flagged = materialise(t.join(tdays, "day", "left").where(bad_rule | off_rule)
+                          .dropDuplicates(["trade_id"]))
+    bad = flagged.where(bad_rule).select(
         *finding("bad_price", F.col("symbol"), F.col("exchange"), times.date_int("day"), F.col("ts"),
                  F.col("price"), None))
-    off = t.where(~_session_minute(F.col("ts")) | F.col("_trading").isNull()).select(
+    off = flagged.where(off_rule).select(
         *finding("off_session", F.col("symbol"), F.col("exchange"), times.date_int("day"), F.col("ts"),
                  F.col("price"), None))
-    spans = t.groupBy("symbol", "exchange").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    prints = F.count(F.lit(1)) if expected <= 1 else F.count_distinct("trade_id")
+    counts = materialise(t.groupBy("symbol", "exchange", "minute").agg(prints.alias("n")))
+    with_day = counts.withColumn("day", F.to_date("minute"))
+    spans = with_day.groupBy("symbol", "exchange").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     span_days = spans.join(tdays.select("day"), (F.col("day") >= F.col("lo")) & (F.col("day") <= F.col("hi")))
-    tick_days = t.select("symbol", "exchange", "day").distinct()
+    tick_days = with_day.select("symbol", "exchange", "day").distinct()
     missing = span_days.select("symbol", "exchange", "day").join(
         tick_days, ["symbol", "exchange", "day"], "left_anti").select(
         *finding("missing_day", F.col("symbol"), F.col("exchange"), times.date_int("day"), None, 0, expected))
     minutes = F.explode(F.array(*[times.at_time(F.col("day"), 0) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(m))
                                   for lo, hi in SESSION_MINUTES for m in range(lo, hi)]))
     grid = span_days.select("symbol", "exchange", "day", minutes.alias("minute"))
-    counts = t.groupBy("symbol", "exchange", "minute").agg(F.count(F.lit(1)).alias("n"))
     few = (grid.join(counts, ["symbol", "exchange", "minute"], "left")
            .withColumn("n", F.coalesce("n", F.lit(0))).where(F.col("n") < expected)
            .select(*finding("few_ticks", F.col("symbol"), F.col("exchange"), times.date_int("day"),

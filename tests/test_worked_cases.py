@@ -314,3 +314,18 @@ def test_factor_drift_flags_revisions_and_unverifiable_events(spark):
                  for r in quality.check_factor_drift(factors, dividends, splits, feed).collect())
     assert out == [("factor_drift", "600000", 1.07, round(10.0 / 9.5, 9)),
                    ("factor_unverified", "000001", 1.01, None)]
+
+
+def test_check_ticks_counts_copies_once(spark):
+    # Made-up prints: trade 1 is delivered twice in the 09:30 minute, trades 2 and 3 share 09:31.
+    ticks = spark.createDataFrame(
+        [("600000.XSHG", T(2024, 1, 2, 9, 30, 5), 10.0, 100, 1), ("600000.XSHG", T(2024, 1, 2, 9, 30, 5), 10.0, 100, 1),
+         ("600000.XSHG", T(2024, 1, 2, 9, 31, 1), 10.0, 100, 2), ("600000.XSHG", T(2024, 1, 2, 9, 31, 2), 0.0, 100, 3),
+         ("600000.XSHG", T(2024, 1, 2, 12, 0), 10.0, 100, 4), ("600000.XSHG", T(2024, 1, 2, 12, 0), 10.0, 100, 4)],
+        schemas.FEEDS["ticks"])
+    cal = spark.createDataFrame([(20240102, T(2024, 1, 2))], schemas.FEEDS["trade_days"])
+    out = quality.check_ticks(ticks, cal, expected=2)
+    few = {r["datetime"]: r["observed"] for r in out.where(F.col("check_name") == "few_ticks").collect()}
+    assert few[T(2024, 1, 2, 9, 30)] == 1.0 and T(2024, 1, 2, 9, 31) not in few and len(few) == 239
+    others = sorted((r["check_name"], r["datetime"]) for r in out.where(F.col("check_name") != "few_ticks").collect())
+    assert others == [("bad_price", T(2024, 1, 2, 9, 31, 2)), ("off_session", T(2024, 1, 2, 12, 0))]
