@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.jobs import actions as actions_jobs
+from barsmith.jobs import stocks as stock_jobs
 from barsmith.operators import quality, stores
 from barsmith.sources import feeds
 
@@ -209,3 +210,24 @@ UNION ALL
 SELECT 'missing_day', symbol, exchange, CAST(strftime(day, '%Y%m%d') AS INTEGER), NULL, 0.0, 1.0
 FROM sd WHERE NOT EXISTS (SELECT 1 FROM x WHERE x.symbol = sd.symbol AND x.exchange = sd.exchange AND x.day = sd.day)
 """
+
+
+# Store 2 as SQL: wanted feed B bars merged, filled and labelled by bar start,
+# next to store 1.
+_STORES = _STORE1 + """, wanted_b AS (
+  SELECT DISTINCT CASE WHEN code LIKE '%.SSE' THEN replace(code, '.SSE', '.SH')
+                       WHEN code LIKE '%.SZSE' THEN replace(code, '.SZSE', '.SZ') ELSE code END AS code
+  FROM (SELECT trim(code) AS code FROM universe_codes)), """ + stock_jobs._MERGED_FEED_B.lstrip()[5:] + """
+, s2 AS (SELECT symbol, exchange, datetime - INTERVAL 1 MINUTE AS datetime, '1m' AS interval, volume, open_price,
+                high_price, low_price, close_price, turnover, 0.0 AS open_interest FROM f)
+"""
+
+CHECK_PRICE_GAP_SQL = _STORES + """
+, g AS (SELECT s1.symbol, s1.exchange, s1.datetime,
+               coalesce(s1.open_price - s2.open_price, 0) + coalesce(s1.high_price - s2.high_price, 0)
+               + coalesce(s1.low_price - s2.low_price, 0) + coalesce(s1.close_price - s2.close_price, 0) AS gap
+        FROM s1 JOIN s2 USING (symbol, exchange, datetime, interval))
+SELECT 'price_gap' AS check_name, symbol, exchange, CAST(strftime(datetime, '%Y%m%d') AS INTEGER) AS date,
+       datetime, gap AS observed, 0.0 AS expected
+FROM g WHERE abs(round(gap, 6)) >= 0.01
+"""

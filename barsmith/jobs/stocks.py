@@ -267,18 +267,68 @@ FROM feed_b_minute
 """
 
 
-def _feed_b_bars_once(spark: SparkSession, root: str) -> DataFrame:
-    return (bars.normalize_feed_b_bars(feeds.read_table(spark, root, "feed_b_minute"))
-            .dropDuplicates(["symbol", "exchange", "datetime"]))
+MERGED_COLUMNS = ["symbol", "exchange", "datetime", "volume", "open_price",
+                  "high_price", "low_price", "close_price", "turnover"]
+
+
+def _merged_feed_b(spark: SparkSession, root: str) -> DataFrame:
+    """Feed B bars once per key, auction bars merged, partitioned by (series, day)."""
+    once = (bars.by_series_day(bars.normalize_feed_b_bars(feeds.read_table(spark, root, "feed_b_minute")))
+            .dropDuplicates(["symbol", "exchange", bars.DAY, "datetime"]))
+    return bars.merge_session_open(once.select(*MERGED_COLUMNS, bars.DAY))
 
 
 def merge_session_open(spark: SparkSession, root: str) -> DataFrame:
     """Feed B bars with the 09:30 and 13:00 bars folded into the next minute."""
-    merged = bars.merge_session_open(_feed_b_bars_once(spark, root))
-    return merged.select("symbol", "exchange", "datetime", "volume", "open_price",
-                         "high_price", "low_price", "close_price", "turnover")
+    return _merged_feed_b(spark, root).select(*MERGED_COLUMNS)
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """Merged feed B bars with gaps filled from the latest earlier value of the series."""
-    return bars.forward_fill(merge_session_open(spark, root))
+    return bars.forward_fill(_merged_feed_b(spark, root)).select(*MERGED_COLUMNS)
+
+
+# Feed B bars once per (code, time) -- repeats are copies -- with the auction
+# bars of 09:30 and 13:00 folded into the next minute, as SQL.
+_MERGED_FEED_B = """
+WITH b AS (
+  SELECT DISTINCT split_part(code, '.', 1) AS symbol,
+         CASE split_part(code, '.', 2) WHEN 'SH' THEN 'SSE' WHEN 'SZ' THEN 'SZSE' ELSE '' END AS exchange,
+         strptime(time, '%Y-%m-%d %H:%M:%S') AS datetime, volume, open AS open_price, high AS high_price,
+         low AS low_price, close AS close_price, amount AS turnover
+  FROM feed_b_minute WHERE code IN (SELECT code FROM wanted_b)),
+a AS (SELECT symbol, exchange, datetime + INTERVAL 1 MINUTE AS a_datetime, open_price AS a_open,
+             volume AS a_volume, turnover AS a_turnover
+      FROM b WHERE strftime(datetime, '%H:%M') IN ('09:30', '13:00')),
+m AS (
+  SELECT b.symbol, b.exchange, b.datetime,
+         CASE WHEN strftime(b.datetime, '%H:%M') = '09:31' AND a.a_volume IS NOT NULL
+              THEN coalesce(b.volume, 0) + a.a_volume ELSE b.volume END AS volume,
+         CASE WHEN strftime(b.datetime, '%H:%M') IN ('09:31', '13:01') AND a.a_open IS NOT NULL
+              THEN a.a_open ELSE b.open_price END AS open_price,
+         CASE WHEN strftime(b.datetime, '%H:%M') IN ('09:31', '13:01') AND a.a_open IS NOT NULL
+              THEN greatest(b.high_price, a.a_open) ELSE b.high_price END AS high_price,
+         CASE WHEN strftime(b.datetime, '%H:%M') IN ('09:31', '13:01') AND a.a_open IS NOT NULL
+              THEN least(b.low_price, a.a_open) ELSE b.low_price END AS low_price,
+         b.close_price,
+         CASE WHEN strftime(b.datetime, '%H:%M') = '09:31' AND a.a_turnover IS NOT NULL
+              THEN coalesce(b.turnover, 0) + a.a_turnover ELSE b.turnover END AS turnover
+  FROM b LEFT JOIN a ON b.symbol = a.symbol AND b.exchange = a.exchange AND b.datetime = a.a_datetime
+  WHERE strftime(b.datetime, '%H:%M') NOT IN ('09:30', '13:00')),
+f AS (
+  SELECT symbol, exchange, datetime,
+         last_value(volume IGNORE NULLS) OVER w AS volume,
+         last_value(open_price IGNORE NULLS) OVER w AS open_price,
+         last_value(high_price IGNORE NULLS) OVER w AS high_price,
+         last_value(low_price IGNORE NULLS) OVER w AS low_price,
+         last_value(close_price IGNORE NULLS) OVER w AS close_price,
+         last_value(turnover IGNORE NULLS) OVER w AS turnover
+  FROM m
+  WINDOW w AS (PARTITION BY symbol, exchange ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+_ALL_FEED_B = "WITH wanted_b AS (SELECT DISTINCT code FROM feed_b_minute), " + _MERGED_FEED_B.lstrip()[5:]
+
+MERGE_SESSION_OPEN_SQL = _ALL_FEED_B + "SELECT * FROM m"
+
+FORWARD_FILL_SQL = _ALL_FEED_B + "SELECT * FROM f"

@@ -129,40 +129,58 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return out
 
 
-def merge_session_open(bars: DataFrame) -> DataFrame:
+# Day of a bar, kept as a column by the series-day operators below so that
+# one hash partitioning by (series, day) serves all of them.
+DAY = "_day"
+
+
+def with_day(bars: DataFrame) -> DataFrame:
+    """``bars`` with the day column, added only if absent."""
+    return bars if DAY in bars.columns else bars.withColumn(DAY, F.to_date("datetime"))
+
+
+def by_series_day(bars: DataFrame, series: tuple[str, ...] = ("symbol", "exchange")) -> DataFrame:
+    """Bars hash-partitioned by (series, day), with the day column.
+
+    Deduplication on (series, day, datetime), the session-open merge and the
+    within-day part of the forward fill all run on this partitioning, so the
+    whole feed B chain shuffles its rows once. A series-day holds one day's
+    bars, so even the busiest series spreads over as many tasks as it has days.
+    """
+    return with_day(bars).repartition(*series, DAY)
+
+
+def merge_session_open(bars: DataFrame, series: tuple[str, ...] = ("symbol", "exchange")) -> DataFrame:
     """Fold feed B's 09:30 and 13:00 bars into the next minute and drop them.
 
-    The row exactly one minute earlier is found by an equi-join on
-    (symbol, exchange, datetime - 1 minute) against the auction bars only, which
-    are 2 of 242 bars a day; no window over the whole series is needed. At 09:31
-    the auction's open replaces the open and widens high and low, and its volume
-    and turnover are added; at 13:01 only the prices merge.
+    The bar exactly one minute earlier is the previous bar of the same
+    series-day in time order (bars unique per series and datetime), read with
+    ``lag`` over a (series, day) window. At 09:31 the auction's open replaces
+    the open and widens high and low, and its volume and turnover are added;
+    at 13:01 only the prices merge. A day column present in the input is kept.
     """
-    hm = times.hhmm("datetime")
-    auction = (bars.where(hm.isin("09:30", "13:00"))
-               .select("symbol", "exchange",
-                       times.minus_minutes("datetime", -1).alias("datetime"),
-                       F.col("open_price").alias("_a_open"),
-                       F.col("volume").alias("_a_volume"),
-                       F.col("turnover").alias("_a_turnover")))
-    body = bars.where(~hm.isin("09:30", "13:00"))
-    merged = body.join(auction, ["symbol", "exchange", "datetime"], "left")
+    b = with_day(bars)
+    w = Window.partitionBy(*series, DAY).orderBy("datetime")
+    prev_time = F.lag("datetime").over(w)
+    follows_auction = ((prev_time == times.minus_minutes("datetime", 1))
+                       & times.hhmm(prev_time).isin("09:30", "13:00"))
+    tagged = b.select("*", *[F.when(follows_auction, F.lag(c).over(w)).alias(a) for c, a in
+                             [("open_price", "_a_open"), ("volume", "_a_volume"), ("turnover", "_a_turnover")]])
+    merged = tagged.where(~times.hhmm("datetime").isin("09:30", "13:00"))
     is_merge = times.hhmm("datetime").isin("09:31", "13:01") & F.col("_a_open").isNotNull()
     adds = times.hhmm("datetime") == "09:31"
 
     def add(c: str, a: str):
         return F.when(adds & F.col(a).isNotNull(), F.coalesce(F.col(c), F.lit(0.0)) + F.col(a)).otherwise(F.col(c))
 
-    return merged.select(
-        "symbol", "exchange", "datetime",
-        add("volume", "_a_volume").alias("volume"),
-        F.when(is_merge, F.col("_a_open")).otherwise(F.col("open_price")).alias("open_price"),
-        F.when(is_merge, F.greatest("high_price", "_a_open")).otherwise(F.col("high_price")).alias("high_price"),
-        F.when(is_merge, F.least("low_price", "_a_open")).otherwise(F.col("low_price")).alias("low_price"),
-        F.col("close_price"),
-        add("turnover", "_a_turnover").alias("turnover"),
-        *[c for c in bars.columns if c not in {"symbol", "exchange", "datetime", "volume", "open_price",
-                                                "high_price", "low_price", "close_price", "turnover"}])
+    replaced = {
+        "volume": add("volume", "_a_volume"),
+        "open_price": F.when(is_merge, F.col("_a_open")).otherwise(F.col("open_price")),
+        "high_price": F.when(is_merge, F.greatest("high_price", "_a_open")).otherwise(F.col("high_price")),
+        "low_price": F.when(is_merge, F.least("low_price", "_a_open")).otherwise(F.col("low_price")),
+        "turnover": add("turnover", "_a_turnover"),
+    }
+    return merged.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in bars.columns])
 
 
 FILL_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume", "turnover"]
@@ -177,10 +195,11 @@ def carry_forward(bars: DataFrame, columns: list[str], series: tuple[str, ...] =
     each (series, day), which spreads a busy series over its days; and a carry
     of each day's last values across days, computed on the per-day table (one
     row per series-day) and joined back on (series, day), the partitioning the
-    first phase already has.
+    first phase already has. A day column present in the input is used (and
+    kept), so input already partitioned by (series, day) is not shuffled again.
     """
-    day = "_day"
-    b = bars.withColumn(day, F.to_date("datetime"))
+    day = DAY
+    b = with_day(bars)
     frame = (Window.partitionBy(*series, day).orderBy("datetime")
              .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     within = b.select("*", *[F.last(c, ignorenulls=True).over(frame).alias(f"_in_{c}") for c in columns])
@@ -214,8 +233,8 @@ def sequence_bars(bars: DataFrame, series: tuple[str, ...] = ("symbol", "exchang
     joined back. Bars should be unique per (series, datetime); ties get an
     arbitrary order.
     """
-    day = "_day"
-    b = bars.withColumn(day, F.to_date("datetime"))
+    day = DAY
+    b = with_day(bars)
     within = b.withColumn("_pos", F.row_number().over(Window.partitionBy(*series, day).orderBy("datetime")))
     earlier = Window.partitionBy(*series).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (b.groupBy(*series, day).agg(F.count(F.lit(1)).alias("_n"))

@@ -69,12 +69,15 @@ def adjusted_bars(feed_a: DataFrame, universe: DataFrame, stock_factors: DataFra
 
 def feed_b_bars(feed_b: DataFrame, universe: DataFrame) -> DataFrame:
     """Feed B stock bars of the universe: auction bars merged into the next
-    minute, gaps forward-filled across days, then labelled by bar start."""
-    once = bar_ops.normalize_feed_b_bars(wanted_feed_b(feed_b, universe)).dropDuplicates(
-        ["symbol", "exchange", "datetime"])
-    merged = bar_ops.merge_session_open(once)
-    filled = bar_ops.forward_fill(merged)
-    shifted = filled.withColumn("datetime", times.bar_start("datetime"))
+    minute, gaps forward-filled across days, then labelled by bar start.
+
+    Deduplication, the merge and the within-day fill share one partitioning by
+    (series, day); only the small per-day carry table is shuffled besides.
+    """
+    rows = bar_ops.normalize_feed_b_bars(wanted_feed_b(feed_b, universe)).drop("interval")
+    once = bar_ops.by_series_day(rows).dropDuplicates(["symbol", "exchange", bar_ops.DAY, "datetime"])
+    filled = bar_ops.forward_fill(bar_ops.merge_session_open(once))
+    shifted = filled.withColumns({"datetime": times.bar_start("datetime"), "interval": F.lit("1m")})
     return with_open_interest(shifted)
 
 
