@@ -231,3 +231,7 @@ SELECT 'price_gap' AS check_name, symbol, exchange, CAST(strftime(datetime, '%Y%
        datetime, gap AS observed, 0.0 AS expected
 FROM g WHERE abs(round(gap, 6)) >= 0.01
 """
+
+
+AUDIT_HISTORY_SQL = " UNION ALL ".join(
+    f"({q})" for q in [CHECK_CALENDAR_SQL, CHECK_BAR_COUNT_SQL, CHECK_ZERO_PRICE_SQL, CHECK_PRICE_GAP_SQL])

@@ -39,9 +39,9 @@ def empty_findings(spark) -> DataFrame:
 
 
 def day_counts(bars: DataFrame) -> DataFrame:
-    """Bars per (symbol, exchange, day)."""
+    """Bars per (symbol, exchange, day), and how many have a zero or missing price."""
     return (bars.groupBy("symbol", "exchange", times.day_of("datetime").alias("day"))
-            .agg(F.count(F.lit(1)).alias("bars")))
+            .agg(F.count(F.lit(1)).alias("bars"), F.count_if(bad_price()).alias("zero")))
 
 
 def check_missing_symbols(bars: DataFrame, universe: DataFrame, day: str,
@@ -59,10 +59,8 @@ def check_missing_symbols(bars: DataFrame, universe: DataFrame, day: str,
                                    None, 0, expected))
 
 
-def check_calendar(bars: DataFrame, calendar: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
-    """Within each series' own first and last bar day: bars on non-trading days,
-    and trading days without bars."""
-    counts = day_counts(bars)
+def calendar_findings(counts: DataFrame, calendar: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
+    """``check_calendar`` from the per-day counts."""
     tdays = F.broadcast(cal.calendar_days(calendar).select("day"))
     off = counts.join(tdays, "day", "left_anti").select(
         *finding("non_trading_day", F.col("symbol"), F.col("exchange"), times.date_int("day"), None,
@@ -75,13 +73,24 @@ def check_calendar(bars: DataFrame, calendar: DataFrame, expected: int = BARS_PE
     return off.unionByName(missing)
 
 
-def check_bar_count(bars: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
-    """Symbol-days whose bar count is not ``expected``."""
-    return (day_counts(bars).where(F.col("bars") != expected)
+def check_calendar(bars: DataFrame, calendar: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
+    """Within each series' own first and last bar day: bars on non-trading days,
+    and trading days without bars."""
+    return calendar_findings(day_counts(bars), calendar, expected)
+
+
+def count_findings(counts: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
+    """``check_bar_count`` from the per-day counts."""
+    return (counts.where(F.col("bars") != expected)
             .select(*finding("bar_count", F.col("symbol"), F.col("exchange"), times.date_int("day"), None,
                              F.col("bars"), expected)))
 
 
+def check_bar_count(bars: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
+    """Symbol-days whose bar count is not ``expected``."""
+    return count_findings(day_counts(bars), expected)
+
+
 def bad_price(prefix: str = "") -> Column:
     """A bar with any OHLC value zero or missing; negative prices pass."""
     cols = [F.col(prefix + c) for c in schemas.PRICE_COLUMNS]
@@ -92,12 +101,15 @@ def bad_price(prefix: str = "") -> Column:
     return out
 
 
+def zero_findings(counts: DataFrame) -> DataFrame:
+    """``check_zero_price`` from the per-day counts."""
+    return counts.where(F.col("zero") > 0).select(
+        *finding("zero_price", F.col("symbol"), F.col("exchange"), times.date_int("day"), None, F.col("zero"), 0))
+
+
 def check_zero_price(bars: DataFrame) -> DataFrame:
     """Per symbol-day, the number of bars with a zero or missing OHLC value."""
-    agg = (bars.groupBy("symbol", "exchange", times.day_of("datetime").alias("day"))
-           .agg(F.count_if(bad_price()).alias("n")).where(F.col("n") > 0))
-    return agg.select(*finding("zero_price", F.col("symbol"), F.col("exchange"), times.date_int("day"), None,
-                               F.col("n"), 0))
+    return zero_findings(day_counts(bars))
 
 
 def price_gap(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -320,10 +332,16 @@ def audit_daily(store1: DataFrame, store2: DataFrame, universe: DataFrame, calen
 
 def audit_history(store1: DataFrame, store2: DataFrame, calendar: DataFrame,
                   expected: int = BARS_PER_DAY) -> DataFrame:
-    """Whole-history audit: calendar gaps, bar counts, zero prices and price gaps."""
-    return (check_calendar(store1, calendar, expected)
-            .unionByName(check_bar_count(store1, expected))
-            .unionByName(check_zero_price(store1))
+    """Whole-history audit: calendar gaps, bar counts, zero prices and price gaps.
+
+    The first three come from one table of per-series-day counts, checkpointed
+    in the shared folder (one row per series-day), so store 1 is computed once
+    for them and once for the price comparison.
+    """
+    counts = materialise(day_counts(store1))
+    return (calendar_findings(counts, calendar, expected)
+            .unionByName(count_findings(counts, expected))
+            .unionByName(zero_findings(counts))
             .unionByName(check_price_gap(store1, store2)))
 
 
