@@ -130,6 +130,12 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return materialise(df)
 
 
+def _resuming(plan: DataFrame) -> DataFrame:
+    """Stocks whose loaded rows all lie after their stored bars: appends resume
+    the day after the high-water mark, and backfilled stocks have none stored."""
+    return plan.where(F.col("action").isin("append", "backfill")).select(*STOCK_SERIES)
+
+
 def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,
                         stock_factors: DataFrame, calendar: DataFrame, as_of: str,
                         history_start: str = "2022-01-01") -> DataFrame:
@@ -144,7 +150,7 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
     new = stores.with_open_interest(bar_ops.normalize_stock_bars(bar_ops.latest_feed_a(feed)))
     new, _ = tables._stage(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
-    tables.rewrite_table(spark, table, new, drop)
+    tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan), rows_staged=True)
     summary = load_summary(new)
     for r in summary.collect():
         log.info("loaded %s.%s %s: %d bars %s..%s", r["symbol"], r["exchange"], r["interval"], r["bars"],
@@ -182,7 +188,7 @@ def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, univers
     dropped = marks.select(*STOCK_SERIES).join(wanted, STOCK_SERIES, "left_anti")
     dropped = _checkpointed(dropped.withColumn("interval", F.lit("1m")))
     tables.rewrite_table(spark, table, new, dropped, key=["symbol", "exchange", "datetime"],
-                         series_key=tables.SERIES_KEY)
+                         series_key=tables.SERIES_KEY, appendable=plan.select(*STOCK_SERIES))
 
 
 ADJUSTED_STORE2_COLUMNS = ["datetime", "date", "symbol", "open_price", "high_price", "low_price",
@@ -223,11 +229,12 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw: Dat
     new, _ = tables._stage(new)
     dropped = marks.select(*STOCK_SERIES).join(stock_ids, STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
-    tables.rewrite_table(spark, table, new, drop)
+    kept = new.select(*STOCK_SERIES).distinct().join(F.broadcast(restate), STOCK_SERIES, "left_anti")
+    tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
     s2 = new.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
                       for c in ADJUSTED_STORE2_COLUMNS])
     tables.rewrite_table(spark, store2, s2, drop.select("symbol"), key=["symbol", "datetime"],
-                         series_key=["symbol"])
+                         series_key=["symbol"], appendable=kept.select("symbol"), rows_staged=True)
 
 
 def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) -> DataFrame:
@@ -275,7 +282,7 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
            .withColumn("datetime", times.bar_start("datetime")).withColumn("interval", F.lit("1m")))
     new = stores.with_open_interest(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
-    tables.rewrite_table(spark, table, new, drop)
+    tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan))
 
 
 def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, products: DataFrame,
@@ -309,7 +316,10 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
     dropped = (stored.select("symbol", "exchange").distinct().join(configured, ["symbol", "exchange"], "left_anti"))
     drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
     new, _ = tables._stage(new)
-    tables.rewrite_table(spark, table, new, drop)
+    # The window starts after the table's last stored day, so the window bars of
+    # products not restated lie after everything stored for them.
+    kept = configured.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti")
+    tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
 
 
 def refresh_contract_daily(spark: SparkSession, table: str, daily: DataFrame, listings: DataFrame,

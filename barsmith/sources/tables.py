@@ -187,45 +187,72 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = None,
                   drop_series: DataFrame | None = None, key: list[str] = schemas.BAR_KEY,
-                  series_key: list[str] = SERIES_KEY) -> None:
+                  series_key: list[str] = SERIES_KEY, appendable: DataFrame | None = None,
+                  rows_staged: bool = False) -> None:
     """Apply one change to a stored, partitioned per-series table.
 
     ``new_rows`` replace stored rows with the same ``key`` or are added;
     ``drop_series`` (``series_key`` columns) lose every stored row. Only the
     partitions involved are rewritten; partitions left empty are dropped.
+
+    ``appendable`` lists series (any of the ``series_key`` columns) whose new
+    rows all lie after everything stored for them, such as a daily load
+    resuming after each series' high-water mark. Their rows cannot replace
+    anything, so they are appended as new files instead of rewriting the
+    partitions they land in; only the remaining rows and dropped series go
+    through the rewrite. New rows are staged in the shared folder first (unless
+    ``rows_staged`` says they already are), so nothing is recomputed against
+    the table while it changes; the rewrite runs before the append.
     """
     stored = spark.table(name)
     columns = stored.columns
     parts = _partition_columns(spark, name)
+    buckets = table_buckets(spark, name)
+    added = None
+    staged_rows = None
+    if new_rows is not None:
+        rows = new_rows.dropDuplicates(key)
+        if not rows_staged:
+            rows, staged_rows = _stage(rows)
+        if appendable is not None:
+            keys = [c for c in series_key if c in appendable.columns]
+            safe = F.broadcast(appendable.select(*keys).distinct())
+            added = rows.join(safe, keys, "left_semi")
+            rows = rows.join(safe, keys, "left_anti")
+        new_rows = rows
     pieces = []
     new = None
     if new_rows is not None:
-        new = layout(new_rows.dropDuplicates(key), series_key, table_buckets(spark, name)).select(*columns)
+        new = layout(new_rows, series_key, buckets).select(*columns)
         pieces.append(new.select(*parts))
     if drop_series is not None:
         drop = drop_series.select(*series_key).distinct()
         pieces.append(stored.join(F.broadcast(drop), series_key, "left_semi").select(*parts))
-    if not pieces:
-        return
-    touched = pieces[0]
-    for p in pieces[1:]:
-        touched = touched.unionByName(p)
-    touched, touched_name = _stage(touched.distinct())
-    survivors = stored.join(touched, parts, "left_semi")
-    if drop_series is not None:
-        survivors = survivors.join(F.broadcast(drop), series_key, "left_anti")
-    out = survivors
-    if new is not None:
-        out = survivors.join(new.select(*key), key, "left_anti").unionByName(new)
-    staged, staging_name = _stage(out.select(*columns))
-    with _dynamic_overwrite(spark):
-        staged.write.insertInto(name, overwrite=True)
-    emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
-    specs = [_partition_spec(r, parts) for r in emptied.collect()]
-    if specs:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs))
-    spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
-    spark.sql(f"DROP TABLE IF EXISTS {touched_name}")
+    if pieces:
+        touched = pieces[0]
+        for p in pieces[1:]:
+            touched = touched.unionByName(p)
+        touched, touched_name = _stage(touched.distinct())
+        if touched.limit(1).count() > 0:
+            survivors = stored.join(touched, parts, "left_semi")
+            if drop_series is not None:
+                survivors = survivors.join(F.broadcast(drop), series_key, "left_anti")
+            out = survivors
+            if new is not None:
+                out = survivors.join(new.select(*key), key, "left_anti").unionByName(new)
+            staged, staging_name = _stage(out.select(*columns))
+            with _dynamic_overwrite(spark):
+                staged.write.insertInto(name, overwrite=True)
+            emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
+            specs = [_partition_spec(r, parts) for r in emptied.collect()]
+            if specs:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs))
+            spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
+        spark.sql(f"DROP TABLE IF EXISTS {touched_name}")
+    if added is not None:
+        layout(added, series_key, buckets).select(*columns).write.insertInto(name)
+    if staged_rows is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {staged_rows}")
 
 
 def rewrite_bars(spark: SparkSession, name: str, new_rows: DataFrame | None = None,

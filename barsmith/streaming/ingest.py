@@ -35,12 +35,16 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     latest = bar_ops.latest_feed_a(stores.wanted_feed_a(batch, universe))
     rows = (bar_ops.normalize_stock_bars(latest, extra=("received_at",))
             .withColumn("open_interest", F.lit(0.0)).select(*INGEST_COLUMNS))
-    stored = spark.table(table).select(*schemas.BAR_KEY, F.col("received_at").alias("_stored_at"))
-    newer = (rows.join(stored, schemas.BAR_KEY, "left")
+    # Matching on the partition columns too lets dynamic partition pruning read
+    # only the stored partitions the batch touches.
+    keyed = tables.layout(rows, tables.SERIES_KEY, tables.table_buckets(spark, table))
+    on = [*schemas.BAR_KEY, "month", "bucket"]
+    stored = spark.table(table).select(*on, F.col("received_at").alias("_stored_at"))
+    newer = (keyed.join(stored, on, "left")
              .where(F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at")))
-             .drop("_stored_at"))
+             .select(*INGEST_COLUMNS))
     staged, staging = tables._stage(newer)
-    tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY)
+    tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY, rows_staged=True)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
 
