@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import codes, times
 from barsmith.operators import bars as bar_ops
+from barsmith.session import bounded_broadcast
 
 EVENT_KEY = ["order_book_id", "ex_date", "book_closure_date"]
 DEFAULT_ROUND_LOT = 10
@@ -65,12 +66,13 @@ def record_date_close(feed_a: DataFrame, requests: DataFrame, date_col: str = "b
     day's latest bar after keeping the latest delivery per bar; NULL if the
     stock has no bar that day or that bar's close is NULL.
 
-    Bars are first cut to the requested stock-days by a broadcast semi join on
-    (id, day), so only those days reach the deduplicating shuffle.
+    Bars are first cut to the requested stock-days by a semi join on (id, day),
+    broadcast when the request list counts under the broadcast limit, so only
+    those days reach the deduplicating shuffle.
     """
     wanted = requests.select("order_book_id", F.col(date_col).alias("_day")).distinct()
     day_bars = (feed_a.withColumn("_day", times.day_of("datetime"))
-                .join(F.broadcast(wanted), ["order_book_id", "_day"], "left_semi"))
+                .join(bounded_broadcast(wanted), ["order_book_id", "_day"], "left_semi"))
     latest = bar_ops.dedupe_latest(day_bars, ["order_book_id", "datetime"])
     closes = latest.groupBy("order_book_id", "_day").agg(F.max_by("close", "datetime").alias("close"))
     return (requests.select("order_book_id", date_col).distinct()

@@ -18,10 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import codes, times
-from barsmith.session import materialise
-
-# Interval tables up to this many rows are broadcast to the bar scan.
-BROADCAST_ROW_LIMIT = 2_000_000
+from barsmith.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 SERIES = ["symbol", "exchange"]
 
@@ -75,17 +72,6 @@ def factor_intervals(events: DataFrame) -> DataFrame:
     return per_event.unionByName(leading)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Checkpoint a small derived table and broadcast it only if it counts
-    under ``limit`` rows; otherwise leave the join strategy to the planner.
-
-    The checkpoint (in the shared checkpoint folder) means the count and the
-    join read the same materialised rows instead of computing them twice.
-    """
-    materialised = materialise(df)
-    return F.broadcast(materialised) if materialised.count() <= limit else materialised
-
-
 def with_factor_products(bars: DataFrame, stock_factors: DataFrame,
                          opening_bars: DataFrame | None = None,
                          broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +74,21 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+# Derived tables up to this many rows are broadcast to the side they meet.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df, limit: int = BROADCAST_ROW_LIMIT):
+    """Checkpoint a small derived table and broadcast it only if it counts
+    under ``limit`` rows; otherwise leave the join strategy to the planner.
+
+    The checkpoint (in the shared checkpoint folder) means the count and the
+    join read the same materialised rows instead of computing them twice.
+    """
+    materialised = materialise(df)
+    return F.broadcast(materialised) if materialised.count() <= limit else materialised
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, one per run."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

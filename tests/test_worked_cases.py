@@ -329,3 +329,25 @@ def test_check_ticks_counts_copies_once(spark):
     assert few[T(2024, 1, 2, 9, 30)] == 1.0 and T(2024, 1, 2, 9, 31) not in few and len(few) == 239
     others = sorted((r["check_name"], r["datetime"]) for r in out.where(F.col("check_name") != "few_ticks").collect())
     assert others == [("bad_price", T(2024, 1, 2, 9, 31, 2)), ("off_session", T(2024, 1, 2, 12, 0))]
+
+
+def test_appendable_rows_leave_stored_files_untouched(spark):
+    name = tables.new_table_name(spark, "append_case")
+    tables.create_bars_table(spark, name, buckets=2)
+    bar = lambda s, t, c: (s, "SSE", t, "1m", 1.0, c, c, c, c, 1.0, 0.0)
+    first = [bar("600001", T(2024, 3, d, 9, 30), 1.0) for d in (1, 4, 5)] + \
+            [bar("600002", T(2024, 3, d, 9, 30), 2.0) for d in (1, 4, 5)]
+    tables.append_bars(spark, name, spark.createDataFrame(first, schemas.BARS))
+    before = {r[0] for r in spark.table(name).select(F.input_file_name()).distinct().collect()}
+    batch = spark.createDataFrame([bar("600001", T(2024, 3, 6, 9, 30), 3.0), bar("600002", T(2024, 3, 6, 9, 30), 4.0),
+                                   bar("600003", T(2024, 3, 6, 9, 30), 5.0)], schemas.BARS)
+    appendable = spark.createDataFrame([("600001", "SSE"), ("600003", "SSE")], "symbol string, exchange string")
+    replaced = spark.createDataFrame([("600002", "SSE", "1m")], "symbol string, exchange string, interval string")
+    tables.rewrite_table(spark, name, batch, replaced, appendable=appendable)
+    got = sorted((r["symbol"], r["datetime"].day, r["close_price"]) for r in tables.read_bars(spark, name).collect())
+    assert got == [("600001", 1, 1.0), ("600001", 4, 1.0), ("600001", 5, 1.0), ("600001", 6, 3.0),
+                   ("600002", 6, 4.0), ("600003", 6, 5.0)]
+    after = {r[0] for r in spark.table(name).where(F.col("symbol") == "600001")
+             .select(F.input_file_name()).distinct().collect()}
+    stored_001 = {f for f in before if f in after}
+    assert stored_001, "the stored rows of an appendable series keep their files"
