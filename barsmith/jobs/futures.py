@@ -164,14 +164,6 @@ def roll_ledger(spark: SparkSession, root: str, overseas: bool = False) -> DataF
     return rolls.roll_history(b, cal)
 
 
-def compute_roll_history(spark: SparkSession, root: str) -> DataFrame:
-    return roll_ledger(spark, root)
-
-
-def compute_roll_history_overseas(spark: SparkSession, root: str) -> DataFrame:
-    return roll_ledger(spark, root, overseas=True)
-
-
 def _last_date(spark: SparkSession, root: str) -> str:
     return str(_t(spark, root, "contract_daily").agg(F.max("date")).first()[0])
 

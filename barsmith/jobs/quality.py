@@ -16,10 +16,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def vendor_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store 1: wanted feed A stock bars, latest delivery, labelled by bar start."""
     return stores.vendor_bars(_t(spark, root, "feed_a_minute"), _t(spark, root, "universe_codes"))
 
 
 def feed_b_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store 2: wanted feed B stock bars, auction bars merged, gaps filled, labelled by bar start."""
     return stores.feed_b_bars(_t(spark, root, "feed_b_minute"), _t(spark, root, "universe_codes"))
 
 

@@ -25,6 +25,7 @@ def latest_stock_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_bars_with_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Latest feed A stock bars with each bar's factor, running product and series total."""
     opening = bars.normalize_stock_bars(_feed_a(spark, root)).select("symbol", "exchange", "datetime")
     return adjust.with_factor_products(latest_stock_bars(spark, root),
                                        feeds.read_table(spark, root, "stock_factors"),
