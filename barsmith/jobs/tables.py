@@ -189,7 +189,7 @@ def _adjusted_build(spark: SparkSession, root: str, as_of: str | None) -> tuple[
     s1 = _bars_table(spark, "adjusted_bars")
     s2 = tables.new_table_name(spark, "adjusted_prices")
     tables.create_series_table(spark, s2, refresh.ADJUSTED_STORE2, ["month", "bucket"])
-    refresh.refresh_adjusted_bars(spark, s1, s2, spark.table(raw_name), _t(spark, root, "stock_factors"), day)
+    refresh.refresh_adjusted_bars(spark, s1, s2, raw_name, _t(spark, root, "stock_factors"), day)
     return s1, s2
 
 

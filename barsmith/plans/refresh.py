@@ -199,37 +199,50 @@ ADJUSTED_STORE2 = schemas._struct(
     ("volume", schemas.D))
 
 
-def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw: DataFrame,
+def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_table: str,
                           stock_factors: DataFrame, as_of: str) -> None:
-    """Build or refresh forward-adjusted bars from the raw bar table ``raw``.
+    """Build or refresh forward-adjusted bars from the stored raw bar table.
 
     Series whose history changes are restated whole: new stocks, stocks with
     an event landing after their stored mark, and stocks with an announced
     event still pending (its ex-date after the last bar). Other stocks only
-    append their new bars, whose factor is 1. Stocks no longer in ``raw`` are
-    deleted. Both stores receive the same change, each with its own columns.
+    append their new bars, whose factor is 1. Stocks no longer in the raw
+    table are deleted. Both stores receive the same change, each with its own
+    columns.
+
+    The raw table is read narrowly: the per-series marks and last bars are
+    small checkpointed tables; restated stocks are matched on their bucket
+    too, so dynamic pruning skips other buckets; appended rows are read only
+    from the months on or after the earliest mark of the stocks appending.
     """
     stored = tables.read_bars(spark, table)
-    marks = stored.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark"))
-    raw_b = raw.select("symbol", "exchange", "datetime", "interval", "volume", "open_price", "high_price",
-                       "low_price", "close_price", "turnover", "ex_factor")
-    events_after = (raw_b.where(F.col("ex_factor") != 1.0).select(*STOCK_SERIES, "datetime")
+    marks = _checkpointed(stored.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark")))
+    raw = spark.table(raw_table)
+    bar_cols = ["symbol", "exchange", "datetime", "interval", "volume", "open_price", "high_price",
+                "low_price", "close_price", "turnover", "ex_factor"]
+    raw_last = _checkpointed(raw.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("datetime")))
+    events_after = (raw.where(F.col("ex_factor") != 1.0).select(*STOCK_SERIES, "datetime")
                     .join(marks, STOCK_SERIES, "left")
                     .where(F.col("mark").isNull() | (F.col("datetime") > F.col("mark")))
                     .select(*STOCK_SERIES))
-    pending = adjust.pending_ex_factor(raw_b, stock_factors, as_of).select(*STOCK_SERIES)
-    fresh = raw_b.select(*STOCK_SERIES).distinct().join(marks, STOCK_SERIES, "left_anti")
+    pending = adjust.pending_ex_factor(raw_last, stock_factors, as_of).select(*STOCK_SERIES)
+    fresh = raw_last.select(*STOCK_SERIES).join(marks, STOCK_SERIES, "left_anti")
     restate = _checkpointed(events_after.unionByName(pending).unionByName(fresh).distinct())
-    full = raw_b.join(F.broadcast(restate), STOCK_SERIES, "left_semi")
-    stock_ids = raw_b.select(*STOCK_SERIES).distinct()
+    restate_keys = tables.layout(restate.withColumn("datetime", F.lit(None).cast("timestamp_ntz")),
+                                 STOCK_SERIES, tables.table_buckets(spark, raw_table)).select(*STOCK_SERIES, "bucket")
+    full = raw.join(F.broadcast(restate_keys), [*STOCK_SERIES, "bucket"], "left_semi").select(*bar_cols)
     restated_rows = _adjust_series(full, stock_factors, as_of)
-    appended = (raw_b.join(F.broadcast(restate), STOCK_SERIES, "left_anti").join(marks, STOCK_SERIES)
+    kept_marks = (marks.join(F.broadcast(restate), STOCK_SERIES, "left_anti")
+                  .join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_semi"))
+    lo = kept_marks.agg(F.min("mark")).first()[0]
+    tail = raw.where(F.lit(False)) if lo is None else raw.where(F.col("month") >= lo.year * 100 + lo.month)
+    appended = (tail.select(*bar_cols).join(F.broadcast(kept_marks), STOCK_SERIES)
                 .where(F.col("datetime") > F.col("mark")).drop("mark", "ex_factor"))
     new = stores.with_open_interest(restated_rows.unionByName(appended))
     new, _ = tables._stage(new)
-    dropped = marks.select(*STOCK_SERIES).join(stock_ids, STOCK_SERIES, "left_anti")
+    dropped = marks.select(*STOCK_SERIES).join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
-    kept = new.select(*STOCK_SERIES).distinct().join(F.broadcast(restate), STOCK_SERIES, "left_anti")
+    kept = kept_marks.select(*STOCK_SERIES)
     tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
     s2 = new.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
                       for c in ADJUSTED_STORE2_COLUMNS])
@@ -270,7 +283,12 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
     once = bar_ops.normalize_feed_b_bars(feed).dropDuplicates(["symbol", "exchange", "datetime"])
     merged = bar_ops.merge_session_open(once)
     appends = plan.where(F.col("action") == "append").select(*STOCK_SERIES)
-    carry = (stored.join(F.broadcast(appends), STOCK_SERIES, "left_semi")
+    # Each appending stock's last stored bar lies on its mark day, so only the
+    # months from the earliest such day on are read.
+    lo = plan.where(F.col("action") == "append").agg(F.min(F.date_sub("start_date", 1))).first()[0]
+    tail = spark.table(table).where(F.col("interval") == "1m")
+    tail = tail.where(F.lit(False)) if lo is None else tail.where(F.col("month") >= lo.year * 100 + lo.month)
+    carry = (tail.select(*schemas.BAR_COLUMNS).join(F.broadcast(appends), STOCK_SERIES, "left_semi")
              .groupBy(*STOCK_SERIES).agg(F.max_by(F.struct(*bar_ops.FILL_COLUMNS), "datetime").alias("_c"))
              .select(*STOCK_SERIES, *[F.col("_c." + c).alias(c) for c in bar_ops.FILL_COLUMNS])
              .withColumn("datetime", F.lit(None).cast("timestamp_ntz")))

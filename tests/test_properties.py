@@ -99,3 +99,35 @@ def test_audit_report_is_both_audits(spark, sf001):
     history = report.where(F.col("scope") == "history").drop("scope")
     assert _rows(daily) == _rows(qjobs.audit_daily(spark, sf001))
     assert _rows(history) == _rows(qjobs.audit_history(spark, sf001))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_refreshes_equal_full_builds(spark, data_dir, scale):
+    from barsmith import schemas
+    from barsmith.plans import refresh
+    from barsmith.sources import tables
+    t = lambda n: feeds.read_table(spark, f"{data_dir}/{scale}", n)
+    fa, fb, u, sf, cal = t("feed_a_minute"), t("feed_b_minute"), t("universe_codes"), t("stock_factors"), t("trade_days")
+    last = str(fa.agg(F.max(F.to_date("datetime"))).first()[0])
+    cut = "2024-06-14"
+    early_a = fa.where(F.to_date("datetime") <= F.lit(cut).cast("date"))
+    early_b = fb.where(F.to_date("time") <= F.lit(cut).cast("date"))
+
+    raw = tables.new_table_name(spark, "raw_daily")
+    tables.create_series_table(spark, raw, schemas.RAW_BARS, tables.BAR_PARTITIONS)
+    s1, s2 = tables.new_table_name(spark, "adj_daily"), tables.new_table_name(spark, "adj2_daily")
+    tables.create_bars_table(spark, s1)
+    tables.create_series_table(spark, s2, refresh.ADJUSTED_STORE2, ["month", "bucket"])
+    refresh.refresh_raw_bars(spark, raw, early_a, u, sf)
+    refresh.refresh_adjusted_bars(spark, s1, s2, raw, sf, cut)
+    refresh.refresh_raw_bars(spark, raw, fa, u, sf)
+    refresh.refresh_adjusted_bars(spark, s1, s2, raw, sf, last)
+    built = tables.read_bars(spark, s1)
+    assert _rows(built) == _rows(stores.adjusted_bars(fa, u, sf, last), built.columns)
+
+    b = tables.new_table_name(spark, "feed_b_daily")
+    tables.create_bars_table(spark, b)
+    refresh.refresh_feed_b_bars(spark, b, early_b, u, sf, cal, cut)
+    refresh.refresh_feed_b_bars(spark, b, fb, u, sf, cal, last)
+    built = tables.read_bars(spark, b)
+    assert _rows(built) == _rows(stores.feed_b_bars(fb, u), built.columns)
