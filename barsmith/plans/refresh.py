@@ -117,10 +117,20 @@ def select_planned(feed: DataFrame, plan: DataFrame, id_col: str, id_expr: F.Col
     """Feed rows of planned loads within each stock's own day range.
 
     The plan has one row per stock and is broadcast; the day range is a
-    residual condition on the equi join by id.
+    residual condition on the equi join by id. The earliest start day of the
+    plan also bounds the scan as a literal, which the parquet reader uses to
+    skip row groups older than any load. A text time column (``yyyy-MM-dd ...``)
+    is bounded by text comparison.
     """
-    loads = F.broadcast(plan.where(F.col("action") != "delete")
-                        .select(id_expr.alias("_id"), "start_date", "end_date"))
+    planned = plan.where(F.col("action") != "delete")
+    lo = planned.agg(F.min("start_date")).first()[0]
+    if lo is None:
+        return feed.where(F.lit(False))
+    if ts_col == "datetime":
+        feed = feed.where(F.col(ts_col) >= F.lit(str(lo)).cast("timestamp_ntz"))
+    else:
+        feed = feed.where(F.col(ts_col) >= F.lit(str(lo)))
+    loads = F.broadcast(planned.select(id_expr.alias("_id"), "start_date", "end_date"))
     day = times.day_of(ts_col) if ts_col == "datetime" else F.to_date(F.col(ts_col))
     cond = ((F.col(id_col) == F.col("_id")) & (day >= F.col("start_date")) & (day <= F.col("end_date")))
     return feed.join(loads, cond, "left_semi")
@@ -177,6 +187,10 @@ def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, univers
                            - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))).alias("_after")))
     feed = feed_a.where(codes.is_stock_feed_a("order_book_id"))
     # The mark is a bar start; a feed row is new when its start is after it.
+    # The earliest mark also bounds the scan as a literal the reader can push.
+    lo = plan.agg(F.min("_after")).first()[0]
+    if lo is not None:
+        feed = feed.where(F.col("datetime") > F.lit(str(lo)).cast("timestamp_ntz"))
     loads = F.broadcast(plan.select("_id", "_after"))
     feed = feed.join(loads, (F.col("order_book_id") == F.col("_id"))
                      & (times.bar_start("datetime") > F.col("_after")), "left_semi")
