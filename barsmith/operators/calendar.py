@@ -25,7 +25,11 @@ def trading_days_between(calendar: DataFrame, sdate: str, edate: str) -> DataFra
 
 
 def neighbours(calendar: DataFrame) -> DataFrame:
-    """Each trading day with the next one (NULL after the last)."""
+    """Each trading day with the next one (NULL after the last).
+
+    The calendar holds one row per trading day (a few thousand, whatever the
+    bar volume), so one ordered window over it is a small single task.
+    """
     days = calendar_days(calendar).select("day")
     w = Window.orderBy("day")
     return days.select("day", F.lead("day").over(w).alias("next_day"))
