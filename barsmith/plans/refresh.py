@@ -158,13 +158,14 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     feed = select_planned(feed_a.where(codes.is_stock_feed_a("order_book_id")), plan, "order_book_id", feed_a_id())
     new = stores.with_open_interest(bar_ops.normalize_stock_bars(bar_ops.latest_feed_a(feed)))
-    new, _ = tables._stage(new)
+    new, staging = tables._stage(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
     tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan), rows_staged=True)
-    summary = load_summary(new)
+    summary = _checkpointed(load_summary(new))
     for r in summary.collect():
         log.info("loaded %s.%s %s: %d bars %s..%s", r["symbol"], r["exchange"], r["interval"], r["bars"],
                  r["first_datetime"], r["last_datetime"])
+    tables.drop_table(spark, staging)
     return summary
 
 
@@ -253,7 +254,7 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
     appended = (tail.select(*bar_cols).join(F.broadcast(kept_marks), STOCK_SERIES)
                 .where(F.col("datetime") > F.col("mark")).drop("mark", "ex_factor"))
     new = stores.with_open_interest(restated_rows.unionByName(appended))
-    new, _ = tables._stage(new)
+    new, staging = tables._stage(new)
     dropped = marks.select(*STOCK_SERIES).join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
     kept = kept_marks.select(*STOCK_SERIES)
@@ -262,6 +263,7 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
                       for c in ADJUSTED_STORE2_COLUMNS])
     tables.rewrite_table(spark, store2, s2, drop.select("symbol"), key=["symbol", "datetime"],
                          series_key=["symbol"], appendable=kept.select("symbol"), rows_staged=True)
+    tables.drop_table(spark, staging)
 
 
 def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) -> DataFrame:
@@ -347,11 +349,12 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
     configured = prods.select(codes.continuous_symbol("product").alias("symbol"), "exchange")
     dropped = (stored.select("symbol", "exchange").distinct().join(configured, ["symbol", "exchange"], "left_anti"))
     drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
-    new, _ = tables._stage(new)
+    new, staging = tables._stage(new)
     # The window starts after the table's last stored day, so the window bars of
     # products not restated lie after everything stored for them.
     kept = configured.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti")
     tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
+    tables.drop_table(spark, staging)
 
 
 def refresh_contract_daily(spark: SparkSession, table: str, daily: DataFrame, listings: DataFrame,

@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    # Checkpoint files of derived tables are removed once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -174,6 +174,11 @@ def _stage(df: DataFrame) -> tuple[DataFrame, str]:
     return spark.table(name), name
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table this run created (staging tables), with its files."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _partition_spec(row, columns: list[str]) -> str:
     def lit(v):
         return f"'{v}'" if isinstance(v, str) else str(v)
