@@ -237,3 +237,18 @@ FROM g WHERE abs(round(gap, 6)) >= 0.01
 
 AUDIT_HISTORY_SQL = " UNION ALL ".join(
     f"({q})" for q in [CHECK_CALENDAR_SQL, CHECK_BAR_COUNT_SQL, CHECK_ZERO_PRICE_SQL, CHECK_PRICE_GAP_SQL])
+
+
+CHECK_SUSPECT_BARS_SQL = _STORE1 + """
+, v AS (SELECT *, last_value(CASE WHEN close_price <> 0 THEN close_price END IGNORE NULLS) OVER (
+          PARTITION BY symbol, exchange ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+        FROM s1)
+SELECT 'zero_volume' AS check_name, symbol, exchange, CAST(strftime(datetime, '%Y%m%d') AS INTEGER) AS date,
+       datetime, 0.0 AS observed, NULL::DOUBLE AS expected
+FROM s1 WHERE volume = 0
+UNION ALL
+SELECT 'price_jump', symbol, exchange, CAST(strftime(datetime, '%Y%m%d') AS INTEGER), datetime,
+       close_price / prev, 1.2
+FROM v WHERE close_price IS NOT NULL AND close_price <> 0 AND prev IS NOT NULL
+         AND (close_price / prev > 1.2 OR close_price / prev < 1.0 / 1.2)
+"""

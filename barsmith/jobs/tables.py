@@ -245,3 +245,64 @@ def create_tables(spark: SparkSession, root: str) -> DataFrame:
     rows = [(label, f"{tables.DATABASE}.{db}_{label}", len(spark.table(f"{tables.DATABASE}.{db}_{label}").columns))
             for label in specs]
     return spark.createDataFrame(rows, "table string, name string, columns int")
+
+
+# Every stored bar dataset together, as SQL: stock and continuous futures
+# minute bars from feed A (repeats kept) and contract daily bars.
+_STORED_UNION = """
+WITH p AS (SELECT DISTINCT product, exchange FROM products),
+u AS (
+  SELECT split_part(order_book_id, '.', 1) AS symbol,
+         CASE WHEN order_book_id LIKE '%.XSHG' THEN 'SSE' ELSE 'SZSE' END AS exchange,
+         datetime - INTERVAL 1 MINUTE AS datetime, '1m' AS interval
+  FROM feed_a_minute WHERE order_book_id LIKE '%.XSHG' OR order_book_id LIKE '%.XSHE'
+  UNION ALL
+  SELECT p.product || '888', p.exchange, f.datetime - INTERVAL 1 MINUTE, '1m'
+  FROM feed_a_minute f JOIN p ON upper(regexp_replace(f.order_book_id, '888$', '')) = upper(p.product)
+  WHERE regexp_matches(f.order_book_id, '^[A-Za-z]+888$')
+  UNION ALL
+  SELECT c.order_book_id, p.exchange, CAST(c.date AS TIMESTAMP), 'd'
+  FROM contract_daily c JOIN p ON upper(regexp_replace(c.order_book_id, '[0-9]', '', 'g')) = upper(p.product))
+"""
+
+HIGH_WATER_MARK_SQL = _STORED_UNION + """
+SELECT symbol, exchange, interval, max(datetime) AS last_datetime, CAST(max(datetime) AS DATE) + 1 AS resume_date
+FROM u GROUP BY 1, 2, 3
+UNION ALL
+SELECT NULL, NULL, NULL, max(datetime), CAST(max(datetime) AS DATE) + 1 FROM u
+"""
+
+STORED_SYMBOLS_SQL = _STORED_UNION + "SELECT DISTINCT symbol, exchange FROM u WHERE interval = '1m'"
+
+LOAD_SUMMARY_SQL = qjobs._STORE1 + """
+SELECT symbol, exchange, interval, count(*) AS bars, min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM s1 GROUP BY 1, 2, 3
+"""
+
+UNIVERSE_DIFF_SQL = """
+WITH s AS (SELECT DISTINCT split_part(order_book_id, '.', 1) || '.'
+                           || CASE WHEN order_book_id LIKE '%.XSHG' THEN 'SSE' ELSE 'SZSE' END AS code
+           FROM feed_a_minute WHERE order_book_id LIKE '%.XSHG' OR order_book_id LIKE '%.XSHE'),
+w AS (SELECT DISTINCT trim(code) AS code FROM universe_codes)
+SELECT coalesce(s.code, w.code) AS code,
+       CASE WHEN s.code IS NOT NULL AND w.code IS NOT NULL THEN 'kept'
+            WHEN s.code IS NOT NULL THEN 'removed' ELSE 'added' END AS status
+FROM s FULL OUTER JOIN w ON s.code = w.code
+"""
+
+SEED_ROLLS_SQL = """
+WITH p AS (SELECT DISTINCT product, exchange FROM products),
+ff AS (SELECT f.*, p.product, p.exchange FROM futures_factors f
+       JOIN p ON upper(regexp_replace(f.underlying_symbol, '[0-9]', '', 'g')) = upper(p.product)
+       WHERE f.ex_date <= DATE '2024-12-31'),
+last AS (SELECT product, max(ex_date) AS ex_date FROM ff GROUP BY 1),
+dom AS (SELECT ff.product, max(ff.dominant) AS to_contract FROM ff JOIN last USING (product, ex_date) GROUP BY 1),
+agg AS (SELECT product, exchange,
+               arg_max(ex_factor, ex_date) FILTER (WHERE adjust_method = 'ratio' AND ex_factor IS NOT NULL) AS ratio,
+               arg_max(ex_factor, ex_date) FILTER (WHERE adjust_method = 'spread' AND ex_factor IS NOT NULL) AS spread,
+               arg_max(ex_cum_factor, ex_date) FILTER (WHERE adjust_method = 'ratio') AS ex_cum_factor
+        FROM ff GROUP BY 1, 2)
+SELECT agg.product || '888.' || agg.exchange AS order_book_id, last.ex_date, last.ex_date AS book_closure_date,
+       ratio AS ex_factor, ratio AS ex_factor_theory, spread, ex_cum_factor, dom.to_contract
+FROM agg JOIN last USING (product) JOIN dom USING (product)
+"""
