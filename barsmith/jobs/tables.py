@@ -306,3 +306,14 @@ SELECT agg.product || '888.' || agg.exchange AS order_book_id, last.ex_date, las
        ratio AS ex_factor, ratio AS ex_factor_theory, spread, ex_cum_factor, dom.to_contract
 FROM agg JOIN last USING (product) JOIN dom USING (product)
 """
+
+REFRESH_CONTRACT_DAILY_SQL = """
+WITH p AS (SELECT DISTINCT product, exchange FROM products),
+c AS (SELECT DISTINCT * FROM contract_daily)
+SELECT c.order_book_id AS symbol, p.exchange, CAST(c.date AS TIMESTAMP) AS datetime, 'd' AS interval, c.volume,
+       c.open AS open_price, c.high AS high_price, c.low AS low_price, c.close AS close_price,
+       c.total_turnover AS turnover, c.open_interest
+FROM c JOIN p ON upper(regexp_replace(c.order_book_id, '[0-9]', '', 'g')) = upper(p.product)
+WHERE EXISTS (SELECT 1 FROM contract_listings l WHERE l.contract = c.order_book_id
+              AND l.listed_date <= c.date AND (l.delisted_date IS NULL OR c.date <= l.delisted_date))
+"""

@@ -131,3 +131,69 @@ def test_daily_refreshes_equal_full_builds(spark, data_dir, scale):
     refresh.refresh_feed_b_bars(spark, b, fb, u, sf, cal, last)
     built = tables.read_bars(spark, b)
     assert _rows(built) == _rows(stores.feed_b_bars(fb, u), built.columns)
+
+
+def _brute_dominant(bars, ledger, cooldown=20):
+    """Per (product, date) of the bars: latest-record-date roll in effect, and eligibility."""
+    out = {}
+    for (p, e), g in bars.groupby(["product", "exchange"]):
+        rolls = ledger[ledger["order_book_id"] == f"{p}888.{e}"]
+        for d in sorted(set(g["date"])):
+            r = rolls[rolls["ex_date"] <= d]
+            if r.empty:
+                out[(p, d)] = (None, None, True)
+            else:
+                top = r.sort_values("book_closure_date").iloc[-1]
+                rd = top["book_closure_date"]
+                out[(p, d)] = (top["to_contract"], rd, (d - rd).days > cooldown)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_roll_views_against_brute_force(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    ledger = fjobs.roll_ledger(spark, root).toPandas()
+    bars = fjobs._contract_bars(spark, root).select(
+        "product", "exchange", "roll_threshold", "order_book_id", "date", "close", "volume", "open_interest").toPandas()
+    dom = _brute_dominant(bars, ledger)
+    got = {(r["product"], r["date"]): (r["contract"], r["last_record_date"], r["eligible"])
+           for r in fjobs.dominant_as_of(spark, root).collect()}
+    assert got == dom
+
+    def ratio(a, b):
+        return None if b == 0 else a / b
+
+    want = []
+    for (p, d), (inc, _, _) in dom.items():
+        day = bars[(bars["product"] == p) & (bars["date"] == d)]
+        mine = day[day["order_book_id"] == inc]
+        if inc is None or mine.empty:
+            continue
+        i = mine.iloc[0]
+        m = float(i["roll_threshold"])
+        for _, c in day.iterrows():
+            if (c["order_book_id"] > inc and c["volume"] >= m * i["volume"]
+                    and c["open_interest"] >= m * i["open_interest"]):
+                want.append((p, d, inc, c["order_book_id"], ratio(c["volume"], i["volume"]),
+                             ratio(c["open_interest"], i["open_interest"])))
+    got = fjobs.roll_candidates(spark, root)
+    assert _rows(got) == sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in want), key=repr)
+
+    want = []
+    for (p, e), g in bars.groupby(["product", "exchange"]):
+        rolls = (ledger[ledger["order_book_id"] == f"{p}888.{e}"]
+                 .sort_values(["ex_date", "book_closure_date"]).reset_index(drop=True))
+        for k, r in rolls.iterrows():
+            nxt = rolls["ex_date"].iloc[k + 1] if k + 1 < len(rolls) else None
+            later = rolls.iloc[k + 1:]
+            f = 1.0
+            for x in later["ex_factor"]:
+                f *= 1.0 if x is None or x != x else x
+            s = sum(0.0 if x is None or x != x else x for x in later["spread"])
+            held = g[(g["order_book_id"] == r["to_contract"]) & (g["date"] >= r["ex_date"])]
+            if nxt is not None:
+                held = held[held["date"] < nxt]
+            for _, b in held.iterrows():
+                want.append((p, b["date"], b["order_book_id"], b["close"], b["close"] / f, b["close"] - s))
+    got = fjobs.continuous_series(spark, root)
+    assert _rows(got) == sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in want), key=repr)

@@ -351,3 +351,40 @@ def test_appendable_rows_leave_stored_files_untouched(spark):
              .select(F.input_file_name()).distinct().collect()}
     stored_001 = {f for f in before if f in after}
     assert stored_001, "the stored rows of an appendable series keep their files"
+
+
+def test_overseas_roll_needs_full_match_and_takes_effect_same_day(spark):
+    products = spark.createDataFrame([("rb", "SHFE", 10, 1.0, 1, 0.5, [(540, 615)])], schemas.FEEDS["products"])
+    day = lambda c, d, v, oi, close: (c, d, close, close, close, close, None, v, oi, v * close)
+    daily = spark.createDataFrame(
+        [day("RB2405", D(2024, 1, 2), 100.0, 100.0, 10.0), day("RB2409", D(2024, 1, 2), 50.0, 50.0, 11.0),
+         day("RB2405", D(2024, 1, 25), 100.0, 100.0, 10.0), day("RB2409", D(2024, 1, 25), 99.0, 150.0, 11.0),
+         day("RB2405", D(2024, 1, 26), 100.0, 100.0, 10.0), day("RB2409", D(2024, 1, 26), 100.0, 100.0, 12.5)],
+        schemas.FEEDS["contract_daily"])
+    cal = spark.createDataFrame([(int(d.strftime("%Y%m%d")), T(d.year, d.month, d.day)) for d in
+                                 [D(2024, 1, 2), D(2024, 1, 25), D(2024, 1, 26), D(2024, 1, 29)]],
+                                schemas.FEEDS["trade_days"])
+    bars = futures.contract_bars(daily, products)
+    got = sorted((r["book_closure_date"], r["ex_date"], r["to_contract"], r["reason"], r["ex_factor"], r["spread"])
+                 for r in rolls.roll_history(bars, cal, same_day=True, threshold=1.0).collect())
+    assert got == [(D(2024, 1, 2), D(2024, 1, 2), "RB2405", "initial", None, None),
+                   (D(2024, 1, 26), D(2024, 1, 26), "RB2409", "liquidity", 0.8, -2.5)]
+    domestic = sorted((r["book_closure_date"], r["ex_date"], r["to_contract"])
+                      for r in rolls.roll_history(bars, cal).collect())
+    assert domestic == [(D(2024, 1, 2), D(2024, 1, 25), "RB2405"), (D(2024, 1, 25), D(2024, 1, 26), "RB2409")]
+
+
+def test_session_counts_assign_night_bars_to_next_trading_day(spark):
+    products = spark.createDataFrame([("rb", "SHFE", 10, 1.0, 1, 0.5, [(540, 615), (1260, 1380)])],
+                                     schemas.FEEDS["products"])
+    cal = spark.createDataFrame([(int(d.strftime("%Y%m%d")), T(d.year, d.month, d.day)) for d in
+                                 [D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 4), D(2024, 1, 5), D(2024, 1, 8)]],
+                                schemas.FEEDS["trade_days"])
+    at = lambda d, m: T(d.year, d.month, d.day) + dt.timedelta(minutes=m)
+    times_ = ([at(D(2024, 1, 3), m) for m in range(540, 615)] + [at(D(2024, 1, 2), m) for m in range(1260, 1380)]
+              + [at(D(2024, 1, 4), m) for m in range(540, 615)] + [at(D(2024, 1, 6), 30)])
+    b = spark.createDataFrame([("rb888", "SHFE", t, "1m", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for t in times_],
+                              schemas.BARS)
+    got = sorted((r["date"], r["observed"], r["expected"])
+                 for r in quality.check_session_counts(b, products, cal).collect())
+    assert got == [(20240104, 75.0, 195.0), (20240108, 1.0, 195.0)]
