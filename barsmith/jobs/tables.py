@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions import codes, times
+from barsmith.jobs import actions as ajobs
 from barsmith.jobs import futures as fjobs
 from barsmith.jobs import quality as qjobs
 from barsmith.operators import bars as bar_ops
@@ -317,3 +318,17 @@ FROM c JOIN p ON upper(regexp_replace(c.order_book_id, '[0-9]', '', 'g')) = uppe
 WHERE EXISTS (SELECT 1 FROM contract_listings l WHERE l.contract = c.order_book_id
               AND l.listed_date <= c.date AND (l.delisted_date IS NULL OR c.date <= l.delisted_date))
 """
+
+
+REFRESH_FACTOR_LEDGER_SQL = ajobs._ACTIONS_CTE + """
+, v AS (SELECT order_book_id, ex_date, book_closure_date, max(ex_factor) AS ex_factor,
+               max(ex_cum_factor) AS ex_cum_factor, max(ex_end_date) AS ex_end_date
+        FROM stock_factors GROUP BY 1, 2, 3)
+SELECT t.ex_date, t.order_book_id, t.book_closure_date, v.ex_cum_factor,
+       coalesce(v.ex_end_date, DATE '2050-01-01') AS ex_end_date, v.ex_factor,
+       CASE WHEN t.p <> 0 THEN t.close / t.p END AS ex_factor_theory, DATE '2024-12-31' AS create_date,
+       t.cash, t.round_lot, t.split_coefficient_from, t.split_coefficient_to, t.close - t.p AS spread, t.close,
+       NULL::VARCHAR AS remarks
+FROM t JOIN v USING (order_book_id, ex_date, book_closure_date)
+WHERE t.book_closure_date <= DATE '2024-12-31'
+"""

@@ -197,3 +197,12 @@ def test_roll_views_against_brute_force(spark, data_dir, scale):
                 want.append((p, b["date"], b["order_book_id"], b["close"], b["close"] / f, b["close"] - s))
     got = fjobs.continuous_series(spark, root)
     assert _rows(got) == sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in want), key=repr)
+
+
+def test_second_store_holds_the_adjusted_bars_in_its_columns(spark, sf001):
+    from barsmith.functions import times
+    from barsmith.plans import refresh
+    first = tjobs.refresh_adjusted_bars(spark, sf001)
+    projected = first.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
+                               for c in refresh.ADJUSTED_STORE2_COLUMNS])
+    assert _rows(tjobs.dual_write(spark, sf001)) == _rows(projected)

@@ -388,3 +388,11 @@ def test_session_counts_assign_night_bars_to_next_trading_day(spark):
     got = sorted((r["date"], r["observed"], r["expected"])
                  for r in quality.check_session_counts(b, products, cal).collect())
     assert got == [(20240104, 75.0, 195.0), (20240108, 1.0, 195.0)]
+
+
+def test_create_table_keeps_an_existing_table(spark):
+    name = tables.new_table_name(spark, "keep_case")
+    tables.create_table(spark, name, schemas.CALENDAR)
+    spark.createDataFrame([(20240102, T(2024, 1, 2))], schemas.CALENDAR).write.insertInto(name)
+    tables.create_table(spark, name, schemas.FINDINGS)
+    assert spark.table(name).columns == ["date", "datetime"] and spark.table(name).count() == 1
