@@ -252,3 +252,24 @@ SELECT 'price_jump', symbol, exchange, CAST(strftime(datetime, '%Y%m%d') AS INTE
 FROM v WHERE close_price IS NOT NULL AND close_price <> 0 AND prev IS NOT NULL
          AND (close_price / prev > 1.2 OR close_price / prev < 1.0 / 1.2)
 """
+
+
+def _reconcile_sql() -> str:
+    """Reconciliation of the two stores as SQL, one line per field of ``RECONCILE_FIELDS``."""
+    cols = [c for c, _ in quality.RECONCILE_FIELDS]
+    pairs = ", ".join(f"a.{c} AS l_{c}, b.{c} AS r_{c}" for c in cols)
+    lines = [f"""SELECT symbol, exchange, datetime, '{c}' AS field, l_{c} AS "left", r_{c} AS "right" FROM j
+WHERE NOT one_sided AND ((l_{c} IS NULL) <> (r_{c} IS NULL) OR abs(l_{c} - r_{c}) > {tol})"""
+             for c, tol in quality.RECONCILE_FIELDS]
+    return _STORES + f"""
+, j AS (SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.exchange, b.exchange) AS exchange,
+               coalesce(a.datetime, b.datetime) AS datetime, a.symbol IS NULL OR b.symbol IS NULL AS one_sided, {pairs}
+        FROM s1 a FULL OUTER JOIN s2 b ON a.symbol = b.symbol AND a.exchange = b.exchange
+             AND a.datetime = b.datetime AND a.interval = b.interval)
+SELECT symbol, exchange, datetime, 'row' AS field, l_close_price AS "left", r_close_price AS "right" FROM j
+WHERE one_sided
+UNION ALL
+""" + "\nUNION ALL\n".join(lines)
+
+
+RECONCILE_BARS_SQL = _reconcile_sql()
