@@ -29,12 +29,32 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+# On a cluster shuffles start with this many partitions and adaptive execution
+# merges them up to the advisory size; it can merge but never split, so the
+# start is generous (about 1 GB each for 8 TB of shuffle input; raise it for
+# larger shuffles). Scan splits use the same target size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "barsmith", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` defaults to 8 in local mode and to ``CLUSTER_CONF``'s
+    count otherwise; ``extra`` settings override everything.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if not master.startswith("local"):
+        conf.update(CLUSTER_CONF)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    elif master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = "8"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
