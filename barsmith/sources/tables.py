@@ -110,9 +110,21 @@ def bars_layout(bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return layout(bars.select(*schemas.BAR_COLUMNS), SERIES_KEY, buckets)
 
 
+def _ordered(rows: DataFrame, parts: list[str]) -> DataFrame:
+    """Rows sorted inside each write task by partition, then series and time.
+
+    The writer sorts by partition columns anyway; extending the order makes
+    each file's row groups cover narrow symbol and time ranges, so their
+    statistics let pushed filters skip most of a partition.
+    """
+    order = [c for c in (*parts, "symbol", "exchange", "datetime") if c in rows.columns]
+    return rows.sortWithinPartitions(*order)
+
+
 def append_bars(spark: SparkSession, name: str, bars: DataFrame) -> None:
     """Append bars to a bar table, laid out into its partitions (no key check)."""
-    bars_layout(bars, table_buckets(spark, name)).select(*spark.table(name).columns).write.insertInto(name)
+    rows = bars_layout(bars, table_buckets(spark, name)).select(*spark.table(name).columns)
+    _ordered(rows, _partition_columns(spark, name)).write.insertInto(name)
 
 
 def read_bars(spark: SparkSession, name: str) -> DataFrame:
@@ -247,7 +259,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
                 out = survivors.join(new.select(*key), key, "left_anti").unionByName(new)
             staged, staging_name = _stage(out.select(*columns))
             with _dynamic_overwrite(spark):
-                staged.write.insertInto(name, overwrite=True)
+                _ordered(staged, parts).write.insertInto(name, overwrite=True)
             emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
             specs = [_partition_spec(r, parts) for r in emptied.collect()]
             if specs:
@@ -255,7 +267,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
             spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
         spark.sql(f"DROP TABLE IF EXISTS {touched_name}")
     if added is not None:
-        layout(added, series_key, buckets).select(*columns).write.insertInto(name)
+        _ordered(layout(added, series_key, buckets).select(*columns), parts).write.insertInto(name)
     if staged_rows is not None:
         spark.sql(f"DROP TABLE IF EXISTS {staged_rows}")
 
