@@ -218,3 +218,103 @@ def roll_remarks(spark: SparkSession, root: str, sdate: str = "2024-12-31") -> D
                        codes.remark_date("remarks").alias("remark_date"),
                        codes.remark_from("remarks").alias("from_contract"),
                        codes.remark_to("remarks").alias("to_contract"))
+
+
+def roll_history_sql(threshold: float | None = None, same_day: bool = False, cooldown: int = 20,
+                      then: str | None = None) -> str:
+    """The roll replay as SQL: for every product, day and possible incumbent the
+    decision rules 4 and 5 would take, then a recursive walk from each roll to
+    the first later day past the cooldown where the incumbent is replaced.
+
+    With ``then``, the replayed ledger is the CTE ``ledger`` (with the contract
+    bars ``ball``, one row per contract-day of configured products) and
+    ``then`` is the statement's final query."""
+    m = "p.roll_threshold" if threshold is None else str(float(threshold))
+    ex = "ev.d" if same_day else "(SELECT min(c.d) FROM cal c WHERE c.d > ev.d)"
+    return f"""
+WITH RECURSIVE
+p AS (SELECT DISTINCT product, exchange, roll_threshold FROM products),
+cal AS (SELECT strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS d FROM trade_days),
+bt AS (SELECT p.product, p.exchange, {m} AS m, cd.order_book_id AS c, cd.date AS d, cd.volume AS v,
+              cd.open_interest AS oi, cd.close AS cl
+       FROM (SELECT DISTINCT * FROM contract_daily) cd
+       JOIN p ON upper(regexp_replace(cd.order_book_id, '[0-9]', '', 'g')) = upper(p.product)
+       WHERE cd.date IN (SELECT d FROM cal)),
+top AS (SELECT product, d, c AS top FROM bt
+        QUALIFY row_number() OVER (PARTITION BY product, d ORDER BY v DESC, c) = 1),
+liq AS (SELECT i.product, i.d, i.c AS inc, i.cl AS oc, x.c AS new, x.cl AS nc,
+               row_number() OVER (PARTITION BY i.product, i.d, i.c ORDER BY
+                 CASE WHEN regexp_matches(right(x.c, 4), '^[0-9]{{4}}$') THEN 200000 + CAST(right(x.c, 4) AS INTEGER) END
+                 NULLS LAST, x.c) AS rk
+        FROM bt i JOIN bt x ON x.product = i.product AND x.d = i.d AND x.c > i.c
+             AND x.v >= i.m * i.v AND x.oi >= i.m * i.oi),
+step AS (SELECT product, d, inc, new, 'liquidity' AS reason, oc, nc FROM liq WHERE rk = 1
+         UNION ALL
+         SELECT t.product, t.d, ic.inc, t.top, 'missing', NULL, NULL
+         FROM top t JOIN (SELECT DISTINCT product, c AS inc FROM bt) ic ON ic.product = t.product
+         WHERE NOT EXISTS (SELECT 1 FROM bt WHERE bt.product = t.product AND bt.d = t.d AND bt.c = ic.inc)),
+ev AS (SELECT t.product, t.d, NULL::VARCHAR AS old, t.top AS new, 'initial' AS reason,
+              NULL::DOUBLE AS oc, NULL::DOUBLE AS nc
+       FROM top t WHERE t.d = (SELECT min(t2.d) FROM top t2 WHERE t2.product = t.product)
+       UNION ALL
+       SELECT s.product, s.d, s.inc, s.new, s.reason, s.oc, s.nc
+       FROM ev e JOIN step s ON s.product = e.product AND s.inc = e.new
+       WHERE s.d = (SELECT min(s2.d) FROM step s2 WHERE s2.product = e.product AND s2.inc = e.new
+                    AND s2.d > e.d + {cooldown})),
+ball AS (SELECT p.product, p.exchange, p.roll_threshold AS m, cd.order_book_id AS c, cd.date AS d,
+                cd.volume AS v, cd.open_interest AS oi, cd.close AS cl
+         FROM (SELECT DISTINCT * FROM contract_daily) cd
+         JOIN p ON upper(regexp_replace(cd.order_book_id, '[0-9]', '', 'g')) = upper(p.product)),
+ledger AS (
+SELECT p.product || '888.' || p.exchange AS order_book_id, ev.d AS book_closure_date, {ex} AS ex_date,
+       ev.d AS create_date, CASE WHEN ev.nc <> 0 THEN ev.oc / ev.nc END AS ex_factor, ev.oc - ev.nc AS spread,
+       ev.oc AS close, strftime(ev.d, '%Y%m%d') || ' switch ' || coalesce(ev.old, 'None') || ' to ' || ev.new AS remarks,
+       ev.old AS from_contract, ev.new AS to_contract, ev.reason
+FROM ev JOIN p USING (product))
+""" + (then or "SELECT * FROM ledger")
+
+
+# Each product-day's dominant contract, on top of the replayed ledger.
+_DOMINANT_CTE = """
+, dom AS (SELECT dy.product, dy.d AS date, arg_max(l.to_contract, l.book_closure_date) AS contract,
+                 max(l.book_closure_date) AS last_record_date
+          FROM (SELECT DISTINCT product, exchange, d FROM ball) dy
+          LEFT JOIN ledger l ON l.order_book_id = dy.product || '888.' || dy.exchange AND l.ex_date <= dy.d
+          GROUP BY 1, 2)
+"""
+
+DOMINANT_AS_OF_SQL = roll_history_sql(then=_DOMINANT_CTE + """
+SELECT product, date, contract, last_record_date,
+       last_record_date IS NULL OR date - last_record_date > 20 AS eligible FROM dom
+""")
+
+ROLL_CANDIDATES_SQL = roll_history_sql(then=_DOMINANT_CTE + """
+SELECT dm.product, dm.date, dm.contract AS incumbent, x.c AS candidate,
+       CASE WHEN i.v <> 0 THEN x.v / i.v END AS volume_ratio, CASE WHEN i.oi <> 0 THEN x.oi / i.oi END AS oi_ratio
+FROM dom dm
+JOIN ball i ON i.product = dm.product AND i.d = dm.date AND i.c = dm.contract
+JOIN ball x ON x.product = dm.product AND x.d = dm.date AND x.c > i.c AND x.v >= i.m * i.v AND x.oi >= i.m * i.oi
+""")
+
+CONTINUOUS_SERIES_SQL = roll_history_sql(then="""
+, iv AS (SELECT order_book_id, ex_date, to_contract,
+                lead(ex_date) OVER w AS next_ex,
+                coalesce(product(coalesce(ex_factor, 1.0)) OVER later, 1.0) AS later_ratio,
+                coalesce(sum(coalesce(spread, 0.0)) OVER later, 0.0) AS later_spread
+         FROM ledger
+         WINDOW w AS (PARTITION BY order_book_id ORDER BY ex_date, book_closure_date),
+                later AS (PARTITION BY order_book_id ORDER BY ex_date, book_closure_date
+                          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT b.product, b.d AS date, b.c AS contract, b.cl AS close, b.cl / iv.later_ratio AS ratio_close,
+       b.cl - iv.later_spread AS spread_close
+FROM ball b JOIN iv ON iv.order_book_id = b.product || '888.' || b.exchange AND iv.to_contract = b.c
+     AND b.d >= iv.ex_date AND (iv.next_ex IS NULL OR b.d < iv.next_ex)
+""")
+
+ROLL_FACTOR_SQL = roll_history_sql(then="""
+SELECT l.order_book_id, l.book_closure_date, l.from_contract, l.to_contract, o.cl AS old_close, n.cl AS new_close,
+       CASE WHEN n.cl <> 0 THEN o.cl / n.cl END AS ex_factor, o.cl - n.cl AS spread
+FROM ledger l
+LEFT JOIN (SELECT DISTINCT c, d, cl FROM ball) o ON o.c = l.from_contract AND o.d = l.book_closure_date
+LEFT JOIN (SELECT DISTINCT c, d, cl FROM ball) n ON n.c = l.to_contract AND n.d = l.book_closure_date
+""")

@@ -332,3 +332,12 @@ SELECT t.ex_date, t.order_book_id, t.book_closure_date, v.ex_cum_factor,
 FROM t JOIN v USING (order_book_id, ex_date, book_closure_date)
 WHERE t.book_closure_date <= DATE '2024-12-31'
 """
+
+
+ROLL_HISTORY_SQL = fjobs.roll_history_sql()
+
+ROLL_HISTORY_OVERSEAS_SQL = fjobs.roll_history_sql(threshold=1.0, same_day=True)
+
+ROLL_STEP_SQL = fjobs.roll_history_sql(then="""
+SELECT * FROM ledger WHERE book_closure_date = (SELECT max(date) FROM contract_daily)
+""")
