@@ -273,3 +273,62 @@ UNION ALL
 
 
 RECONCILE_BARS_SQL = _reconcile_sql()
+
+
+CHECK_SESSION_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT product, exchange, sessions FROM products),
+f AS (SELECT * FROM feed_a_minute WHERE regexp_matches(order_book_id, '^[A-Za-z]+888$')
+      QUALIFY row_number() OVER (PARTITION BY order_book_id, datetime ORDER BY received_at DESC) = 1),
+b AS (SELECT p.product || '888' AS symbol, p.exchange, f.datetime - INTERVAL 1 MINUTE AS datetime,
+             list_sum(list_transform(p.sessions, lambda s: s.end_minute - s.start_minute)) AS expected
+      FROM f JOIN p ON upper(regexp_replace(f.order_book_id, '888$', '')) = upper(p.product)),
+cal AS (SELECT strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS d FROM trade_days),
+t AS (SELECT *, hour(datetime) * 60 + minute(datetime) AS mod, CAST(datetime AS DATE) AS day FROM b),
+td AS (SELECT symbol, exchange, expected,
+              CASE WHEN mod >= 1200 THEN (SELECT min(d) FROM cal WHERE cal.d > t.day)
+                   WHEN mod < 480 THEN (SELECT min(d) FROM cal WHERE cal.d > t.day - 1)
+                   ELSE day END AS trading_day
+       FROM t)
+SELECT 'session_count' AS check_name, symbol, exchange, CAST(strftime(trading_day, '%Y%m%d') AS INTEGER) AS date,
+       NULL::TIMESTAMP AS datetime, CAST(count(*) AS DOUBLE) AS observed, CAST(any_value(expected) AS DOUBLE) AS expected
+FROM td GROUP BY symbol, exchange, trading_day HAVING count(*) <> any_value(expected)
+"""
+
+
+AUDIT_DAILY_SQL = _STORES + """
+, prev AS (SELECT max(strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE) AS d FROM trade_days
+           WHERE strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE < DATE '2024-12-31'),
+day1 AS (SELECT * FROM s1 WHERE CAST(datetime AS DATE) = (SELECT d FROM prev)),
+day2 AS (SELECT * FROM s2 WHERE CAST(datetime AS DATE) = (SELECT d FROM prev)),
+k AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS key FROM prev),
+cnt AS (SELECT count(*) AS n FROM day1),
+wu AS (SELECT DISTINCT split_part(code, '.', 1) AS symbol,
+              CASE WHEN instr(code, '.') > 0 THEN substr(code, instr(code, '.') + 1) ELSE '' END AS exchange
+       FROM (SELECT DISTINCT trim(code) AS code FROM universe_codes)),
+g AS (SELECT day1.symbol, day1.exchange, day1.datetime,
+             coalesce(day1.open_price - day2.open_price, 0) + coalesce(day1.high_price - day2.high_price, 0)
+             + coalesce(day1.low_price - day2.low_price, 0) + coalesce(day1.close_price - day2.close_price, 0) AS gap
+      FROM day1 JOIN day2 USING (symbol, exchange, datetime, interval))
+SELECT 'not_updated' AS check_name, NULL AS symbol, NULL AS exchange, (SELECT key FROM k) AS date,
+       NULL::TIMESTAMP AS datetime, 0.0 AS observed, NULL::DOUBLE AS expected
+FROM cnt WHERE n = 0
+UNION ALL
+SELECT 'missing_symbol', symbol, exchange, (SELECT key FROM k), NULL, 0.0, 240.0 FROM wu
+WHERE (SELECT n FROM cnt) > 0
+  AND NOT EXISTS (SELECT 1 FROM day1 WHERE day1.symbol = wu.symbol AND day1.exchange = wu.exchange)
+UNION ALL
+SELECT 'bar_count', symbol, exchange, CAST(strftime(CAST(datetime AS DATE), '%Y%m%d') AS INTEGER), NULL,
+       count(*), 240.0
+FROM day1 GROUP BY symbol, exchange, CAST(datetime AS DATE) HAVING count(*) <> 240
+UNION ALL
+SELECT 'zero_price', NULL, NULL, (SELECT key FROM k), NULL, z, 0.0
+FROM (SELECT count(*) FILTER (WHERE open_price IS NULL OR open_price = 0 OR high_price IS NULL OR high_price = 0
+                              OR low_price IS NULL OR low_price = 0 OR close_price IS NULL OR close_price = 0) AS z
+      FROM day1) WHERE z > 0
+UNION ALL
+SELECT 'price_gap', symbol, exchange, CAST(strftime(datetime, '%Y%m%d') AS INTEGER), datetime, gap, 0.0
+FROM g WHERE abs(round(gap, 6)) >= 0.01
+"""
+
+AUDIT_REPORT_SQL = (f"SELECT 'daily' AS scope, * FROM ({AUDIT_DAILY_SQL}) d UNION ALL "
+                    f"SELECT 'history' AS scope, * FROM ({AUDIT_HISTORY_SQL}) h")
