@@ -289,9 +289,11 @@ def check_ticks(ticks: DataFrame, calendar: DataFrame, expected: int = 1) -> Dat
     missing = span_days.select("symbol", "exchange", "day").join(
         tick_days, ["symbol", "exchange", "day"], "left_anti").select(
         *finding("missing_day", F.col("symbol"), F.col("exchange"), times.date_int("day"), None, 0, expected))
-    minutes = F.explode(F.array(*[times.at_time(F.col("day"), 0) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(m))
-                                  for lo, hi in SESSION_MINUTES for m in range(lo, hi)]))
-    grid = span_days.select("symbol", "exchange", "day", minutes.alias("minute"))
+    session_minutes = F.concat(*[F.sequence(F.lit(lo), F.lit(hi - 1)) for lo, hi in SESSION_MINUTES])
+    grid = (span_days.select("symbol", "exchange", "day", F.explode(session_minutes).alias("_m"))
+            .select("symbol", "exchange", "day",
+                    (times.at_time(F.col("day"), 0) + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_m")))
+                    .alias("minute")))
     few = (grid.join(counts, ["symbol", "exchange", "minute"], "left")
            .withColumn("n", F.coalesce("n", F.lit(0))).where(F.col("n") < expected)
            .select(*finding("few_ticks", F.col("symbol"), F.col("exchange"), times.date_int("day"),
