@@ -158,7 +158,7 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     feed = select_planned(feed_a.where(codes.is_stock_feed_a("order_book_id")), plan, "order_book_id", feed_a_id())
     new = stores.with_open_interest(bar_ops.normalize_stock_bars(bar_ops.latest_feed_a(feed)))
-    new, staging = tables._stage(new)
+    new, staging = tables.stage(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
     tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan), rows_staged=True)
     summary = _checkpointed(load_summary(new))
@@ -254,7 +254,7 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
     appended = (tail.select(*bar_cols).join(F.broadcast(kept_marks), STOCK_SERIES)
                 .where(F.col("datetime") > F.col("mark")).drop("mark", "ex_factor"))
     new = stores.with_open_interest(restated_rows.unionByName(appended))
-    new, staging = tables._stage(new)
+    new, staging = tables.stage(new)
     dropped = marks.select(*STOCK_SERIES).join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
     kept = kept_marks.select(*STOCK_SERIES)
@@ -349,7 +349,7 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
     configured = prods.select(codes.continuous_symbol("product").alias("symbol"), "exchange")
     dropped = (stored.select("symbol", "exchange").distinct().join(configured, ["symbol", "exchange"], "left_anti"))
     drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
-    new, staging = tables._stage(new)
+    new, staging = tables.stage(new)
     # The window starts after the table's last stored day, so the window bars of
     # products not restated lie after everything stored for them.
     kept = configured.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti")
@@ -387,7 +387,7 @@ def extend_calendar(spark: SparkSession, stores_: list[str], feed: DataFrame, to
     Returns the appended rows (computed once from the first store and staged).
     """
     rows = cal.calendar_extension(spark.table(stores_[0]), feed, today, history_start)
-    staged, _ = tables._stage(rows)
+    staged, _ = tables.stage(rows)
     for name in stores_:
         staged.select(*spark.table(name).columns).write.insertInto(name)
     return staged

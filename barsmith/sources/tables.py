@@ -178,7 +178,7 @@ def _dynamic_overwrite(spark: SparkSession):
             spark.conf.set(key, old)
 
 
-def _stage(df: DataFrame) -> tuple[DataFrame, str]:
+def stage(df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` to a staging table in the shared folder and read it back."""
     spark = df.sparkSession
     name = new_table_name(spark, "staging")
@@ -230,7 +230,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
     if new_rows is not None:
         rows = new_rows.dropDuplicates(key)
         if not rows_staged:
-            rows, staged_rows = _stage(rows)
+            rows, staged_rows = stage(rows)
         if appendable is not None:
             keys = [c for c in series_key if c in appendable.columns]
             safe = F.broadcast(appendable.select(*keys).distinct())
@@ -249,7 +249,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
         touched = pieces[0]
         for p in pieces[1:]:
             touched = touched.unionByName(p)
-        touched, touched_name = _stage(touched.distinct())
+        touched, touched_name = stage(touched.distinct())
         if touched.limit(1).count() > 0:
             survivors = stored.join(touched, parts, "left_semi")
             if drop_series is not None:
@@ -257,7 +257,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
             out = survivors
             if new is not None:
                 out = survivors.join(new.select(*key), key, "left_anti").unionByName(new)
-            staged, staging_name = _stage(out.select(*columns))
+            staged, staging_name = stage(out.select(*columns))
             with _dynamic_overwrite(spark):
                 _ordered(staged, parts).write.insertInto(name, overwrite=True)
             emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
@@ -312,14 +312,14 @@ def append_new_rows(df: DataFrame, name: str, key: list[str]) -> DataFrame:
         c = df[k].eqNullSafe(stored[k])
         cond = c if cond is None else cond & c
     fresh = df.join(stored, cond, "left_anti")
-    staged, _ = _stage(fresh)
+    staged, _ = stage(fresh)
     staged.select(*spark.table(name).columns).write.insertInto(name)
     return staged
 
 
 def truncate_reload(df: DataFrame, name: str) -> None:
     """Replace the whole contents of an unpartitioned table with a snapshot."""
-    staged, staging = _stage(df.select(*df.sparkSession.table(name).columns))
+    staged, staging = stage(df.select(*df.sparkSession.table(name).columns))
     staged.write.insertInto(name, overwrite=True)
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging}")
 
@@ -330,7 +330,7 @@ def dual_write(df: DataFrame, store1: str, store2: str, store2_columns: list[str
     The result is staged once in the shared folder, so both writes read the
     same rows and it is computed a single time.
     """
-    staged, staging = _stage(df)
+    staged, staging = stage(df)
     staged.select(*df.sparkSession.table(store1).columns).write.insertInto(store1)
     staged.select(*store2_columns).write.insertInto(store2)
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging}")

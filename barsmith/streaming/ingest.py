@@ -43,7 +43,7 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     newer = (keyed.join(stored, on, "left")
              .where(F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at")))
              .select(*INGEST_COLUMNS))
-    staged, staging = tables._stage(newer)
+    staged, staging = tables.stage(newer)
     tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY, rows_staged=True)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
