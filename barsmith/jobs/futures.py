@@ -318,3 +318,23 @@ FROM ledger l
 LEFT JOIN (SELECT DISTINCT c, d, cl FROM ball) o ON o.c = l.from_contract AND o.d = l.book_closure_date
 LEFT JOIN (SELECT DISTINCT c, d, cl FROM ball) n ON n.c = l.to_contract AND n.d = l.book_closure_date
 """)
+
+ROLL_REMARKS_SQL = roll_history_sql(then=r"""
+, ff AS (SELECT f.*, p.product, p.exchange FROM futures_factors f
+         JOIN p ON upper(regexp_replace(f.underlying_symbol, '[0-9]', '', 'g')) = upper(p.product)
+         WHERE f.ex_date <= DATE '2024-12-31'),
+lastff AS (SELECT product, exchange, max(ex_date) AS ex_date FROM ff GROUP BY 1, 2),
+seed AS (SELECT l.product || '888.' || l.exchange AS order_book_id, l.ex_date AS book_closure_date,
+                'switch None to ' || max(ff.dominant) AS remarks
+         FROM lastff l JOIN ff USING (product, exchange, ex_date) GROUP BY 1, 2),
+r AS (SELECT 'replay' AS source, order_book_id, book_closure_date, remarks FROM ledger
+      UNION ALL SELECT 'seed', order_book_id, book_closure_date, remarks FROM seed)
+SELECT source, order_book_id, book_closure_date, remarks,
+       CASE WHEN regexp_extract(remarks, '^(?:([0-9]{8}) )?switch (\S+) to (\S+)$', 1) <> ''
+            THEN strptime(regexp_extract(remarks, '^(?:([0-9]{8}) )?switch (\S+) to (\S+)$', 1), '%Y%m%d')::DATE
+       END AS remark_date,
+       nullif(nullif(regexp_extract(remarks, '^(?:([0-9]{8}) )?switch (\S+) to (\S+)$', 2), ''), 'None')
+         AS from_contract,
+       regexp_extract(remarks, '(\S+)$', 1) AS to_contract
+FROM r
+""")
