@@ -132,7 +132,8 @@ def check_session_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_suspect_bars(spark: SparkSession, root: str, max_ratio: float = 1.2) -> DataFrame:
     """Zero-volume stock bars and closes jumping beyond a ratio from the previous close."""
-    return quality.check_suspect_bars(vendor_store(spark, root), max_ratio)
+    bars = stores.vendor_bars_by_day(_t(spark, root, "feed_a_minute"), _t(spark, root, "universe_codes"))
+    return quality.check_suspect_bars(bars, max_ratio)
 
 
 def reconcile_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,8 @@ def universe_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def order_bars(spark: SparkSession, root: str) -> DataFrame:
     """The stored stock bars with each bar's position in its series' time order."""
-    return bar_ops.sequence_bars(qjobs.vendor_store(spark, root))
+    bars = stores.vendor_bars_by_day(_t(spark, root, "feed_a_minute"), _t(spark, root, "universe_codes"))
+    return bar_ops.sequence_bars(bars).drop(bar_ops.DAY)
 
 
 ORDER_BARS_SQL = qjobs._STORE1 + """

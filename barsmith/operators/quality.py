@@ -193,7 +193,8 @@ def check_suspect_bars(bars: DataFrame, max_ratio: float = 1.2) -> DataFrame:
     zero = bars.where(F.col("volume") == 0).select(
         *finding("zero_volume", F.col("symbol"), F.col("exchange"), times.date_int("datetime"),
                  F.col("datetime"), 0, None))
-    valid = bars.select("symbol", "exchange", "datetime", "close_price",
+    day = [bar_ops.DAY] if bar_ops.DAY in bars.columns else []
+    valid = bars.select("symbol", "exchange", "datetime", "close_price", *day,
                         F.when(F.col("close_price") != 0, F.col("close_price")).alias("_valid"))
     prev = bar_ops.carry_forward(valid, ["_valid"], include_current=False, prefix="_p").withColumnRenamed(
         "_p_valid", "_prev")

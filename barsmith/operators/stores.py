@@ -41,6 +41,17 @@ def vendor_bars(feed_a: DataFrame, universe: DataFrame) -> DataFrame:
     return with_open_interest(bar_ops.normalize_stock_bars(latest))
 
 
+def vendor_bars_by_day(feed_a: DataFrame, universe: DataFrame) -> DataFrame:
+    """``vendor_bars`` plus the day column, hash-partitioned by (symbol,
+    exchange, day): the latest delivery is picked inside that partitioning, so
+    series-day windows downstream (previous close, bar order, fills) need no
+    further shuffle of the bars."""
+    rows = bar_ops.by_series_day(bar_ops.normalize_stock_bars(wanted_feed_a(feed_a, universe),
+                                                              extra=("received_at",)))
+    latest = bar_ops.dedupe_latest(rows, ["symbol", "exchange", bar_ops.DAY, "datetime"])
+    return latest.withColumn("open_interest", F.lit(0.0)).select(*schemas.BAR_COLUMNS, bar_ops.DAY)
+
+
 def raw_bars_with_factors(feed_a: DataFrame, universe: DataFrame, stock_factors: DataFrame) -> DataFrame:
     """Unadjusted wanted stock bars with their factor products attached."""
     wanted = wanted_feed_a(feed_a, universe)
