@@ -206,3 +206,11 @@ def test_second_store_holds_the_adjusted_bars_in_its_columns(spark, sf001):
     projected = first.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
                                for c in refresh.ADJUSTED_STORE2_COLUMNS])
     assert _rows(tjobs.dual_write(spark, sf001)) == _rows(projected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_day_partitioned_store_equals_store(spark, data_dir, scale):
+    from barsmith.operators import bars as bar_ops
+    t = lambda n: feeds.read_table(spark, f"{data_dir}/{scale}", n)
+    by_day = stores.vendor_bars_by_day(t("feed_a_minute"), t("universe_codes"))
+    assert _rows(by_day.drop(bar_ops.DAY)) == _rows(stores.vendor_bars(t("feed_a_minute"), t("universe_codes")))
