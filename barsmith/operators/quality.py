@@ -75,8 +75,12 @@ def calendar_findings(counts: DataFrame, calendar: DataFrame, expected: int = BA
 
 def check_calendar(bars: DataFrame, calendar: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
     """Within each series' own first and last bar day: bars on non-trading days,
-    and trading days without bars."""
-    return calendar_findings(day_counts(bars), calendar, expected)
+    and trading days without bars.
+
+    The per-series-day counts feed three branches, so they are checkpointed
+    (one row per series-day) and the bars are read and deduplicated once.
+    """
+    return calendar_findings(materialise(day_counts(bars)), calendar, expected)
 
 
 def count_findings(counts: DataFrame, expected: int = BARS_PER_DAY) -> DataFrame:
