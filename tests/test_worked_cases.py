@@ -297,6 +297,8 @@ def test_scan_bars_prunes_partitions_and_matches_filter(spark):
 
 
 def test_factor_drift_flags_revisions_and_unverifiable_events(spark):
+    # Made-up events: the second delivery of 600000's factor is deliberately off,
+    # and 000001 has no bar on its record date.
     factors = spark.createDataFrame(
         [("600000.XSHG", D(2024, 1, 5), D(2024, 1, 4), D(2024, 1, 1), None, 1.052632, 1.052632),
          ("600000.XSHG", D(2024, 1, 5), D(2024, 1, 4), D(2024, 1, 1), None, 1.07, 1.07),
