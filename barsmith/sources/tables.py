@@ -127,6 +127,13 @@ def append_bars(spark: SparkSession, name: str, bars: DataFrame) -> None:
     _ordered(rows, _partition_columns(spark, name)).write.insertInto(name)
 
 
+def append_rows_laid_out(spark: SparkSession, name: str, rows: DataFrame,
+                         series_key: list[str] = SERIES_KEY) -> None:
+    """Append per-series rows to a partitioned table as new files (no key check)."""
+    laid = layout(rows, series_key, table_buckets(spark, name)).select(*spark.table(name).columns)
+    _ordered(laid, _partition_columns(spark, name)).write.insertInto(name)
+
+
 def read_bars(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*schemas.BAR_COLUMNS)
 

@@ -30,7 +30,12 @@ def create_ingest_table(spark: SparkSession, name: str) -> None:
 
 
 def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
-    """Upsert one batch of raw feed rows, the latest delivery winning across batches."""
+    """Upsert one batch of raw feed rows, the latest delivery winning across batches.
+
+    Rows whose key is not stored yet are appended as new files; only late
+    corrections and repeats of stored keys go through a partition rewrite, so
+    a batch of fresh bars does not rewrite the month it lands in.
+    """
     spark = batch.sparkSession
     latest = bar_ops.latest_feed_a(stores.wanted_feed_a(batch, universe))
     rows = (bar_ops.normalize_stock_bars(latest, extra=("received_at",))
@@ -42,10 +47,14 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     stored = spark.table(table).select(*on, F.col("received_at").alias("_stored_at"))
     newer = (keyed.join(stored, on, "left")
              .where(F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at")))
-             .select(*INGEST_COLUMNS))
+             .select(*INGEST_COLUMNS, F.col("_stored_at").isNull().alias("_fresh")))
     staged, staging = tables.stage(newer)
-    tables.rewrite_table(spark, table, staged, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY, rows_staged=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    corrections = staged.where(~F.col("_fresh")).drop("_fresh")
+    if corrections.limit(1).count() > 0:
+        tables.rewrite_table(spark, table, corrections, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY,
+                             rows_staged=True)
+    tables.append_rows_laid_out(spark, table, staged.where(F.col("_fresh")).drop("_fresh"), tables.SERIES_KEY)
+    tables.drop_table(spark, staging)
 
 
 def run_bar_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
