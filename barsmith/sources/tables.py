@@ -219,14 +219,16 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
     ``drop_series`` (``series_key`` columns) lose every stored row. Only the
     partitions involved are rewritten; partitions left empty are dropped.
 
-    ``appendable`` lists series (any of the ``series_key`` columns) whose new
-    rows all lie after everything stored for them, such as a daily load
-    resuming after each series' high-water mark. Their rows cannot replace
-    anything, so they are appended as new files instead of rewriting the
-    partitions they land in; only the remaining rows and dropped series go
-    through the rewrite. New rows are staged in the shared folder first (unless
-    ``rows_staged`` says they already are), so nothing is recomputed against
-    the table while it changes; the rewrite runs before the append.
+    Rows that cannot replace anything are appended as new files instead of
+    rewriting the partitions they land in: rows whose key is not stored (found
+    by reading the stored keys of those partitions only), and all rows of the
+    series in ``appendable`` (any of the ``series_key`` columns), whose new rows
+    lie after everything stored for them, such as a daily load resuming after
+    each series' high-water mark, so they skip even the key check. Only rows
+    replacing stored keys and dropped series go through the rewrite. New rows
+    are staged in the shared folder first (unless ``rows_staged`` says they
+    already are), so nothing is recomputed against the table while it
+    changes; the rewrite runs before the append.
     """
     stored = spark.table(name)
     columns = stored.columns
@@ -243,7 +245,16 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
             safe = F.broadcast(appendable.select(*keys).distinct())
             added = rows.join(safe, keys, "left_semi")
             rows = rows.join(safe, keys, "left_anti")
-        new_rows = rows
+        # Of the rest, rows whose key is not stored are appended as well; the
+        # stored keys are read from the partitions the rows land in only.
+        laid = layout(rows, series_key, buckets)
+        on = list(dict.fromkeys([*key, *parts]))
+        landing = F.broadcast(laid.select(*parts).distinct())
+        stored_keys = stored.join(landing, parts, "left_semi").select(*on)
+        matched, matched_name = stage(laid.select(*on).join(stored_keys, on, "left_semi"))
+        fresh = laid.join(matched, on, "left_anti").select(*rows.columns)
+        added = fresh if added is None else added.unionByName(fresh)
+        new_rows = laid.join(matched, on, "left_semi").select(*rows.columns)
     pieces = []
     new = None
     if new_rows is not None:
@@ -275,6 +286,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
         spark.sql(f"DROP TABLE IF EXISTS {touched_name}")
     if added is not None:
         _ordered(layout(added, series_key, buckets).select(*columns), parts).write.insertInto(name)
+        drop_table(spark, matched_name)
     if staged_rows is not None:
         spark.sql(f"DROP TABLE IF EXISTS {staged_rows}")
 
