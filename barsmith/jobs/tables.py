@@ -342,3 +342,16 @@ ROLL_HISTORY_OVERSEAS_SQL = fjobs.roll_history_sql(threshold=1.0, same_day=True)
 ROLL_STEP_SQL = fjobs.roll_history_sql(then="""
 SELECT * FROM ledger WHERE book_closure_date = (SELECT max(date) FROM contract_daily)
 """)
+
+# Built from empty through the last feed day, the feed B table is store 2.
+REFRESH_FEED_B_BARS_SQL = qjobs._STORES + "SELECT * FROM s2"
+
+REFRESH_FUTURES_BARS_SQL = """
+WITH p AS (SELECT DISTINCT product, exchange FROM products),
+f AS (SELECT * FROM feed_a_minute WHERE regexp_matches(order_book_id, '^[A-Za-z]+888$')
+      QUALIFY row_number() OVER (PARTITION BY order_book_id, datetime ORDER BY received_at DESC) = 1)
+SELECT p.product || '888' AS symbol, p.exchange, f.datetime - INTERVAL 1 MINUTE AS datetime, '1m' AS interval,
+       f.volume, f.open AS open_price, f.high AS high_price, f.low AS low_price, f.close AS close_price,
+       f.total_turnover AS turnover, f.open_interest
+FROM f JOIN p ON upper(regexp_replace(f.order_book_id, '888$', '')) = upper(p.product)
+"""
