@@ -355,3 +355,21 @@ SELECT p.product || '888' AS symbol, p.exchange, f.datetime - INTERVAL 1 MINUTE
        f.total_turnover AS turnover, f.open_interest
 FROM f JOIN p ON upper(regexp_replace(f.order_book_id, '888$', '')) = upper(p.product)
 """
+
+REFRESH_RAW_BARS_SQL = """
+WITH u AS (SELECT DISTINCT trim(code) AS code FROM universe_codes),
+w AS (SELECT replace(replace(code, '.SSE', '.XSHG'), '.SZSE', '.XSHE') AS id FROM u),
+latest AS (SELECT * FROM feed_a_minute
+           WHERE (order_book_id LIKE '%.XSHG' OR order_book_id LIKE '%.XSHE') AND order_book_id IN (SELECT id FROM w)
+           QUALIFY row_number() OVER (PARTITION BY order_book_id, datetime ORDER BY received_at DESC) = 1),
+ev AS (SELECT order_book_id, CAST(ex_date AS TIMESTAMP) + INTERVAL '9 hours 30 minutes' AS ex_dt,
+              max(ex_factor) AS ex_factor
+       FROM stock_factors GROUP BY 1, 2)
+SELECT l.datetime - INTERVAL 1 MINUTE AS datetime,
+       CAST(strftime(l.datetime - INTERVAL 1 MINUTE, '%Y%m%d') AS INTEGER) AS date,
+       split_part(l.order_book_id, '.', 1) AS symbol,
+       CASE WHEN l.order_book_id LIKE '%.XSHG' THEN 'SSE' ELSE 'SZSE' END AS exchange, '1m' AS interval,
+       l.open AS open_price, l.high AS high_price, l.low AS low_price, l.close AS close_price,
+       l.total_turnover AS turnover, l.volume, coalesce(ev.ex_factor, 1.0) AS ex_factor
+FROM latest l LEFT JOIN ev ON l.order_book_id = ev.order_book_id AND l.datetime - INTERVAL 1 MINUTE = ev.ex_dt
+"""
