@@ -373,3 +373,53 @@ SELECT l.datetime - INTERVAL 1 MINUTE AS datetime,
        l.total_turnover AS turnover, l.volume, coalesce(ev.ex_factor, 1.0) AS ex_factor
 FROM latest l LEFT JOIN ev ON l.order_book_id = ev.order_book_id AND l.datetime - INTERVAL 1 MINUTE = ev.ex_dt
 """
+
+# Forward-adjusted wanted stock bars as of the last feed day, as SQL: running
+# and total factor products per series, and the product of announced events
+# whose ex-date lies after the series' last bar.
+_ADJUSTED = """
+WITH run_day AS (SELECT max(CAST(datetime AS DATE)) AS d FROM feed_a_minute),
+u AS (SELECT DISTINCT trim(code) AS code FROM universe_codes),
+w AS (SELECT replace(replace(code, '.SSE', '.XSHG'), '.SZSE', '.XSHE') AS id FROM u),
+latest AS (SELECT * FROM feed_a_minute
+           WHERE (order_book_id LIKE '%.XSHG' OR order_book_id LIKE '%.XSHE') AND order_book_id IN (SELECT id FROM w)
+           QUALIFY row_number() OVER (PARTITION BY order_book_id, datetime ORDER BY received_at DESC) = 1),
+ev AS (SELECT order_book_id, CAST(ex_date AS TIMESTAMP) + INTERVAL '9 hours 30 minutes' AS ex_dt,
+              max(ex_factor) AS ex_factor
+       FROM stock_factors GROUP BY 1, 2),
+f AS (SELECT split_part(l.order_book_id, '.', 1) AS symbol,
+             CASE WHEN l.order_book_id LIKE '%.XSHG' THEN 'SSE' ELSE 'SZSE' END AS exchange,
+             l.datetime - INTERVAL 1 MINUTE AS datetime, l.volume, l.open AS open_price, l.high AS high_price,
+             l.low AS low_price, l.close AS close_price, l.total_turnover AS turnover,
+             coalesce(ev.ex_factor, 1.0) AS ex_factor
+      FROM latest l LEFT JOIN ev ON l.order_book_id = ev.order_book_id AND l.datetime - INTERVAL 1 MINUTE = ev.ex_dt),
+c AS (SELECT *, product(ex_factor) OVER (PARTITION BY symbol, exchange ORDER BY datetime
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             product(ex_factor) OVER (PARTITION BY symbol, exchange) AS total
+      FROM f),
+pend AS (SELECT e.symbol, e.exchange, product(e.ex_factor) AS ex_f
+         FROM (SELECT split_part(order_book_id, '.', 1) AS symbol,
+                      CASE split_part(order_book_id, '.', 2) WHEN 'XSHG' THEN 'SSE' WHEN 'SH' THEN 'SSE'
+                           WHEN 'XSHE' THEN 'SZSE' WHEN 'SZ' THEN 'SZSE' ELSE '' END AS exchange,
+                      ex_date, max(ex_factor) AS ex_factor
+               FROM stock_factors WHERE book_closure_date <= (SELECT d FROM run_day) GROUP BY 1, 2, 3) e
+         JOIN (SELECT symbol, exchange, max(datetime) AS last_dt FROM f GROUP BY 1, 2) lb USING (symbol, exchange)
+         WHERE CAST(e.ex_date AS TIMESTAMP) + INTERVAL '9 hours 30 minutes' > lb.last_dt
+         GROUP BY 1, 2),
+adj AS (SELECT c.*, c.cum / c.total / coalesce(pend.ex_f, 1.0) AS factor
+        FROM c LEFT JOIN pend USING (symbol, exchange))
+"""
+
+REFRESH_ADJUSTED_BARS_SQL = _ADJUSTED + """
+SELECT symbol, exchange, datetime, '1m' AS interval, volume, open_price * factor AS open_price,
+       high_price * factor AS high_price, low_price * factor AS low_price, close_price * factor AS close_price,
+       turnover, 0.0 AS open_interest
+FROM adj
+"""
+
+DUAL_WRITE_SQL = _ADJUSTED + """
+SELECT datetime, CAST(strftime(datetime, '%Y%m%d') AS INTEGER) AS date, symbol, open_price * factor AS open_price,
+       high_price * factor AS high_price, low_price * factor AS low_price, close_price * factor AS close_price,
+       turnover, volume
+FROM adj
+"""
