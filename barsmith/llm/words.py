@@ -54,16 +54,21 @@ def text_blocks(texts, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[byt
 
 class WordSpans:
     """The words of a block of texts: byte spans, hashes, and the range of
-    words that belongs to each text."""
+    words that belongs to each text. With ``letters``, words are runs of
+    letters instead, and A-Z count as a-z; every non-ASCII character is a letter."""
 
-    def __init__(self, block: list[bytes]):
+    def __init__(self, block: list[bytes], letters: bool = False):
         raw = np.frombuffer(b"\n".join(block) + b"\n", np.uint8)
-        space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+        if letters:
+            raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
+            space = (raw < 97) | ((raw > 122) & (raw < 128))
+        else:
+            space = (raw == 32) | ((raw >= 9) & (raw <= 13))
         edges = np.flatnonzero(np.diff(space, prepend=True))
         self.raw, self.starts, self.ends = raw, edges[0::2], edges[1::2]
         lengths = np.fromiter(map(len, block), np.int64, len(block)) + 1
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
-        self.offsets = np.searchsorted(self.starts, bounds)
+        self.text_starts = np.concatenate([[0], np.cumsum(lengths)])
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
         up, _ = _power_tables(len(raw) + 1)
         self._sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=self._sums[1:])
