@@ -126,12 +126,14 @@ def _last_copy(queue: DataFrame, budget: float, cells: int) -> tuple:
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
-    """The documents that a mix takes, whole, with its columns; rows that repeat
-    one document each get its largest ``taken``."""
-    results = ["size", "source_size", "target", "taken"]
-    mix = (mix.filter("taken > 0").groupBy("doc_id", "place", *results[:3]).agg(F.max("taken").alias("taken")))
-    docs = docs.drop("place", *results).withColumns({"place": _place(seed), "size": word_count(F.col("text"))})
-    return docs.join(mix, ["doc_id", "place", "size"]).drop("place")
+    """The documents that a mix takes, whole, with all their columns and the
+    number of ``copies`` that the mix holds; of rows that repeat doc_id and
+    length each gets the largest number."""
+    copies = F.max(F.expr("taken div size")).alias("copies")
+    mix = mix.filter("taken > 0").groupBy("doc_id", "place", "size").agg(copies)
+    rows = docs.select(F.struct("*").alias("row"), _place(seed).alias("place"), word_count(F.col("text")).alias("size"))
+    same = (rows["place"] == mix["place"]) & (rows["size"] == mix["size"]) & rows["row.doc_id"].eqNullSafe(mix["doc_id"])
+    return rows.join(mix, same).select("row.*", "copies")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 LEVELS = ((4, 20, 3), (8, 64, 64), (16, 256, 256))
 #: Texts that share a sketch are compared in cells of about so many.
 CELL = 4
+#: Stands for a null doc_id.
+NO_ID = 2**63 - 1
 
 
 def shingle_series(block: list[bytes]) -> list[np.ndarray]:
@@ -43,14 +45,14 @@ def sketch(series: np.ndarray, length: int, count: int) -> np.ndarray:
     length = min(length, len(series))
     if not length:
         return np.zeros(0, np.int64)
-    keys = np.empty(count, np.uint64)
-    for i in range(count):
-        values = mix(series + np.uint64(i + 1) * np.uint64(0xA24BAED4963EE407))
-        lowest = np.sort(np.argpartition(values, length - 1)[:length])
-        key = np.uint64(i)
-        for value in series[lowest]:
-            key = key * np.uint64(0xD6E8FEB86659FD93) + value
-        keys[i] = key
+    salts = np.arange(1, count + 1, dtype=np.uint64)
+    lowest = np.empty((count, length), np.uint64)
+    for i, salt in enumerate(mix(salts)):
+        at = np.argpartition(mix(series + salt), length - 1)[:length]
+        lowest[i] = series[np.sort(at)]
+    keys = salts
+    for column in lowest.T:
+        keys = keys * np.uint64(0xD6E8FEB86659FD93) + column
     return mix(keys).view(np.int64)
 
 
@@ -84,7 +86,7 @@ def _sketches(batches, length: int, count: int):
     for batch in batches:
         for start, block in text_blocks(batch["text"]):
             part = batch.iloc[start : start + len(block)]
-            yield pd.DataFrame({"doc": part["doc"], "digest": part["digest"],
+            yield pd.DataFrame({"doc": part["doc"], "doc_id": part["doc_id"],
                                 "keys": [sketch(s, length, count) for s in shingle_series(block)]})
 
 
@@ -125,26 +127,28 @@ def find_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` whose texts are at least ``least`` similar."""
     pairs = materialise(pairs)
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    series = materialise(texts.join(wanted, "doc").select("doc", "text").mapInPandas(_series, "doc long, series binary"))
+    series = texts.join(wanted, "doc").select("doc", "text").mapInPandas(_series, "doc long, series binary")
+    series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
     side = lambda x: series.select(F.col("doc").alias(x), F.col("series").alias(f"series_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(partial(_compare, least=least), "a long, b long")
 
 
-def group_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """doc_id and ``group`` of every document: the smallest doc_id among the
-    documents that are linked to it, directly or through others.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The texts that aren't null, each under the hash of its text as ``doc``."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return docs.select(F.xxhash64("text").alias("doc"), doc_id.alias("doc_id"), "text").filter("text is not null")
 
-    Equal texts are linked, and so are texts whose shingles are at least
-    ``least`` similar in order. A text of less than five words has one shingle.
-    Null texts and texts without words are alone. Rows that repeat a doc_id
-    fall in the group of one of them.
-    """
-    texts = docs.select(F.col("doc_id").alias("doc"), "text", F.md5(F.col("text").cast("binary")).alias("digest")).filter("text is not null")
-    length, count, first = LEVELS[0]
-    sketched = texts.mapInPandas(partial(_sketches, length=length, count=count), "doc long, digest string, keys array<long>")
-    sketched = materialise(sketched.filter(F.size("keys") > 0))
+
+def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Every different text that has words, as ``doc`` (the hash of the text), with
+    the smallest doc_id that has it and its ``group``, which is one of the group's texts."""
+    texts = _numbered(docs)
+    schema = "doc long, doc_id long, keys array<long>"
+    length, count, _ = LEVELS[0]
+    sketched = texts.mapInPandas(partial(_sketches, length=length, count=count), schema).filter(F.size("keys") > 0)
     # Of equal texts one stands for all from here on.
-    kept = materialise(sketched.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("keys").alias("keys")))
+    kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")))
+    texts = texts.join(kept.select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
     groups = kept.sparkSession.createDataFrame([], "doc long, group long")
     links = kept.sparkSession.createDataFrame([], "a long, b long")
     members = kept.select("doc", F.posexplode("keys").alias("place", "key"))
@@ -153,7 +157,7 @@ def group_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             crowds = _mixed_crowds(members, groups)
             if crowds.isEmpty():
                 break
-            again = texts.join(crowds, "doc").mapInPandas(partial(_sketches, length=length, count=count), "doc long, digest string, keys array<long>")
+            again = texts.join(crowds, "doc").mapInPandas(partial(_sketches, length=length, count=count), schema)
             members = materialise(again.select("doc", F.posexplode("keys").alias("place", "key")))
         for part in [F.col("place") < first] + ([F.col("place") >= first] if first < count else []):
             found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), texts, least)
@@ -168,10 +172,36 @@ def group_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             pairs = rest.join(other, "key").filter("doc < other and group <> other_group")
             found = find_links(pairs.select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct(), texts, least)
             groups = materialise(connected_components(links.union(found)).toDF("doc", "group"))
+    return kept.select("doc", "doc_id").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+
 
-    classes = kept.join(groups, "doc", "left").select("digest", F.coalesce("group", "doc").alias("group"))
-    grouped = sketched.select(F.col("doc").alias("doc_id"), "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("group").alias("group"))
-    return docs.select("doc_id").join(grouped, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+def group_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """doc_id and ``group`` of every row: the smallest doc_id among the
+    documents that are linked to it, directly or through others.
+
+    Equal texts are linked, and so are texts whose shingles are at least
+    ``least`` similar in order. A text of less than five words has one shingle.
+    Null texts and texts without words are alone. Rows that repeat a doc_id
+    belong each to the group of their own text.
+    """
+    grouped = materialise(group_texts(docs, least))
+    first = grouped.groupBy("group").agg(F.min("doc_id").alias("first"))
+    classes = grouped.join(first, "group").select("doc", "first")
+    rows = docs.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("doc"))
+    return rows.join(classes, "doc", "left").select("doc_id", F.coalesce(F.nullif("first", F.lit(NO_ID)), "doc_id").alias("group"))
+
+
+def drop_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One document of each group of ``group_copies``, that with the smallest
+    doc_id, with all its columns. Null texts and texts without words stay; of
+    rows that repeat doc_id and text one stays."""
+    chosen = group_texts(docs, least).groupBy("group").agg(F.min(F.struct("doc_id", "doc")).alias("first")).select("first.*", F.lit(True).alias("chosen"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), F.xxhash64("text").alias("doc"))
+    # Joined by id and text, so that the copies of one text are spread over many tasks.
+    rows = rows.join(chosen, ["doc_id", "doc"], "left")
+    has_words = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return rows.filter(F.col("chosen") | ~has_words).dropDuplicates(["doc_id", "doc"]).select("row.*")
 
 
 def _mixed_crowds(members: DataFrame, groups: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ before it has an embedding of its own, so filters can see repetition.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.examples import in_fold, sample_examples
@@ -129,28 +129,29 @@ class ByteNetwork:
         }
 
 
-def _score(batches, network, constant):
-    for batch in batches:
-        parts = [network.value.scores(block) if constant is None else np.full(len(block), constant)
-                 for _, block in text_blocks(batch["text"])]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "score": np.concatenate(parts or [[]])})
-
-
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and the chance, from 0 to 1, that a whole text is of quality, by
-    what documents in ``labels`` (doc_id, label) teach.
+def quality_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to the chance, from 0 to 1, that a whole
+    text is of quality, by what documents in ``labels`` (doc_id, label) teach.
 
     Null and empty texts get the score of an empty chunk. Where only one label
     was seen, every text gets it; with no labels at all, 1.
     """
     sample, shares = sample_examples(docs, labels, PER_LABEL)
-    network, constant = ByteNetwork(), None
-    if sample["label"].nunique() == 2:
-        network.fit(list(sample["text"]), sample["label"].to_numpy(float), shares[1] / (shares[0] + shares[1]))
-    else:
-        constant = float(next(iter(shares), 1))
+    network = ByteNetwork()
+    if sample["label"].nunique() < 2:
+        return lambda text: F.lit(float(next(iter(shares), 1)))
+    network.fit(list(sample["text"]), sample["label"].to_numpy(float), shares[1] / (shares[0] + shares[1]))
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    return docs.select("doc_id", "text").mapInPandas(partial(_score, network=shared, constant=constant), "doc_id long, score double")
+
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([shared.value.scores(block) for _, block in text_blocks(texts)] or [np.zeros(0)]))
+
+    return F.pandas_udf(score, "double")
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and quality score of every document; see ``quality_scorer``."""
+    return docs.select("doc_id", quality_scorer(docs, labels)(F.col("text")).alias("score"))
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,11 @@ its chance to be part of a toxic span.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.examples import in_fold, sample_examples
@@ -184,27 +184,30 @@ class ToxicSpanModel:
         return scores, found
 
 
-def _score(batches, model):
-    for batch in batches:
-        scores, spans = [], []
-        for _, block in text_blocks(batch["text"]):
-            one = model.value.score(block)
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to each whole text's score from 0 to 1 and
+    its toxic spans, by what documents in ``labels`` (doc_id, label) teach.
+
+    Null and empty texts get the score of a text without toxic words. Without
+    examples of both labels, every text gets the one label there is, or 0.
+    """
+    sample, _ = sample_examples(docs, labels, PER_LABEL)
+    shared = docs.sparkSession.sparkContext.broadcast(ToxicSpanModel(list(sample["text"]), sample["label"].to_numpy(float)))
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        scores, spans = [np.zeros(0)], []
+        for _, block in text_blocks(texts):
+            one = shared.value.score(block)
             scores.append(one[0])
             spans += one[1]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "score": np.concatenate(scores or [[]]), "spans": spans})
+        return pd.DataFrame({"score": np.concatenate(scores), "spans": spans})
 
+    return F.pandas_udf(score, f"score double, spans {SPAN}")
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, score from 0 to 1 and toxic spans (character offsets) of every
-    whole text, by what documents in ``labels`` (doc_id, label) teach.
 
-    Null and empty texts get the score of a text without toxic words. Without
-    examples of both labels, every text gets the one label there is, or 0.
-    """
-    sample, shares = sample_examples(docs, labels, PER_LABEL)
-    model = ToxicSpanModel(list(sample["text"]), sample["label"].to_numpy(float))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInPandas(partial(_score, model=shared), f"doc_id long, score double, spans {SPAN}")
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, score and toxic spans (character offsets) of every document; see ``toxicity_scorer``."""
+    return docs.select("doc_id", toxicity_scorer(docs, labels)(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def learned_labels(spark: SparkSession, folder: str, name: str, folds: int = 5, kept_back: int = 0) -> DataFrame:
