@@ -1,10 +1,10 @@
 """Count the tokens of documents, and keep the counts right while documents are edited.
 
 A tokenizer never joins what stands before white space to what follows it, so a
-text falls into pieces that are encoded apart from each other. Runs of pieces are
-the leaves of a tree, whose nodes hold the characters and tokens below them. An
-edit encodes only the leaves that it touches, with the characters next to it, and
-adds up the nodes above them.
+text can be cut there into segments that are encoded apart from each other. The
+segments are the leaves of a tree, whose nodes hold the characters and tokens below
+them. An edit encodes only the leaves that it touches, with the characters next to
+it, and adds up the nodes above them.
 """
 
 from __future__ import annotations
@@ -24,43 +24,32 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space to the tokenizer; Python also counts the four separators from 0x1C on.
 _SPACE = re.escape("".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 0x1C <= ord(c) <= 0x1F))
-PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: A leaf begins with the first piece in each stretch of so many characters.
+#: A leaf ends where the text can be cut first after so many characters.
 LEAF_CHARS = 512
-#: Counts of so many short pieces are remembered at once.
-REMEMBERED, SHORT = 500_000, 40
 
 EDITS = "array<struct<position:int,removed:int,inserted:string>>"
 COUNTED = "doc_id long, text string, tokens long, tree array<int>"
 
 
 class TokenCounter:
-    """Token counts of pieces of text; frequent pieces are encoded once."""
+    """Token counts of the segments of a text."""
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-        self.known: dict[str, int] = {}
-
-    def _count(self, piece: str) -> int:
-        tokens = len(self.encoding.encode_ordinary(piece))
-        if len(piece) <= SHORT:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[piece] = tokens
-        return tokens
 
     def leaves(self, text: str) -> np.ndarray:
         """Characters and tokens of each leaf of a text."""
-        pieces = PIECE.findall(text)
-        if not pieces:
-            return np.zeros((0, 2), np.int64)
-        counts = [self._count(p) if n is None else n for p, n in zip(pieces, map(self.known.get, pieces))]
-        both = np.array([list(map(len, pieces)), counts], np.int64).T
-        stretch = (np.cumsum(both[:, 0]) - both[:, 0]) // LEAF_CHARS
-        return np.add.reduceat(both, np.flatnonzero(np.diff(stretch, prepend=-1)))
+        leaves, start = [], 0
+        while start < len(text):
+            cut = CUT.search(text, start + LEAF_CHARS)
+            end = cut.start() if cut else len(text)
+            leaves.append((end - start, len(self.encoding.encode_ordinary(text[start:end]))))
+            start = end
+        return np.array(leaves, np.int64).reshape(-1, 2)
 
 
 @lru_cache(maxsize=2)
