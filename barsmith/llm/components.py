@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.session import materialise
+from barsmith.session import fresh_dir, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,23 +14,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each round every node joins the neighbour of lowest rank, and links are
     then drawn between what is left. Ranks are random and new in every round, so
     the number of rounds grows with the logarithm of the longest chain. All
-    tables stay distributed, and each round is a checkpoint.
+    tables stay distributed.
     """
-    links = materialise(links.filter("a <> b").select("a", "b").distinct())
+    spark = links.sparkSession
+    folder, written = fresh_dir(spark, "components"), 0
+
+    def stored(table: DataFrame) -> DataFrame:
+        # Written and read again, a table has its true size. A checkpoint keeps the
+        # estimate, which is a product over all joins before and soon takes long to compute.
+        nonlocal written
+        written += 1
+        table.write.parquet(f"{folder}/{written}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{written}")
+
+    links = stored(links.filter("a <> b").select("a", "b").distinct())
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
         turn += 1
         both = links.union(links.select("b", "a"))
         rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c), F.col(c))
-        moves = (both.groupBy("a").agg(F.min(rank("b")).alias("least"))
-                 .filter(F.col("least") < rank("a")).select(F.col("a").alias("was"), F.col(f"least.b").alias("now")))
-        moves = materialise(moves)
-        nodes = materialise(nodes.join(moves, nodes["root"] == moves["was"], "left")
-                            .select("node", F.coalesce("now", "root").alias("root")))
+        moves = stored(both.groupBy("a").agg(F.min(rank("b")).alias("least"))
+                       .filter(F.col("least") < rank("a")).select(F.col("a").alias("was"), F.col("least.b").alias("now")))
+        nodes = stored(nodes.join(moves, nodes["root"] == moves["was"], "left")
+                       .select("node", F.coalesce("now", "root").alias("root")))
         for end in ("a", "b"):
             links = (links.join(moves, links[end] == moves["was"], "left")
                      .withColumn(end, F.coalesce("now", end)).select("a", "b"))
-        links = materialise(links.filter("a <> b").distinct())
+        links = stored(links.filter("a <> b").distinct())
     least = nodes.groupBy("root").agg(F.min("node").alias("component"))
-    return nodes.join(least, "root").select("node", "component")
+    found = materialise(nodes.join(least, "root").select("node", "component"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return found

@@ -162,7 +162,7 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         for part in [F.col("place") < first] + ([F.col("place") >= first] if first < count else []):
             found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), texts, least)
             links = materialise(links.union(found))
-            groups = materialise(connected_components(links).toDF("doc", "group"))
+            groups = connected_components(links).toDF("doc", "group")
     else:
         # What even the longest sketches leave together is compared pair by pair.
         crowds = _mixed_crowds(members, groups)
@@ -171,7 +171,7 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             other = rest.toDF("key", "other", "other_group")
             pairs = rest.join(other, "key").filter("doc < other and group <> other_group")
             found = find_links(pairs.select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct(), texts, least)
-            groups = materialise(connected_components(links.union(found)).toDF("doc", "group"))
+            groups = connected_components(links.union(found)).toDF("doc", "group")
     return kept.select("doc", "doc_id").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
 
