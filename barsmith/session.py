@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -112,8 +111,5 @@ def bounded_broadcast(df, limit: int = BROADCAST_ROW_LIMIT):
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared folder, one per run."""
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path of its own under the shared folder, for the writer to create."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
