@@ -148,10 +148,13 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     sketched = texts.mapInPandas(partial(_sketches, length=length, count=count), schema).filter(F.size("keys") > 0)
     # Of equal texts one stands for all from here on.
     kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")))
-    texts = texts.join(kept.select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
     groups = kept.sparkSession.createDataFrame([], "doc long, group long")
     links = kept.sparkSession.createDataFrame([], "a long, b long")
     members = kept.select("doc", F.posexplode("keys").alias("place", "key"))
+    # Only texts that share a sketch are read again; most share none.
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    sharing = members.join(shared, "key").select("doc").distinct()
+    texts = materialise(texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi"))
     for level, (length, count, first) in enumerate(LEVELS):
         if level:
             crowds = _mixed_crowds(members, groups)
