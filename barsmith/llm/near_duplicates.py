@@ -90,6 +90,11 @@ def _sketches(batches, length: int, count: int):
                                 "keys": [sketch(s, length, count) for s in shingle_series(block)]})
 
 
+def _longer_sketches(batches, length: int, count: int):
+    for batch in batches:
+        yield pd.DataFrame({"doc": batch["doc"], "keys": [sketch(np.frombuffer(s, np.uint64), length, count) for s in batch["series"]]})
+
+
 def _series(batches):
     for batch in batches:
         for start, block in text_blocks(batch["text"]):
@@ -123,12 +128,8 @@ def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     return pair.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
 
 
-def find_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def find_links(pairs: DataFrame, series: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` whose texts are at least ``least`` similar."""
-    pairs = materialise(pairs)
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    series = texts.join(wanted, "doc").select("doc", "text").mapInPandas(_series, "doc long, series binary")
-    series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
     side = lambda x: series.select(F.col("doc").alias(x), F.col("series").alias(f"series_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(partial(_compare, least=least), "a long, b long")
 
@@ -154,26 +155,25 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     # Only texts that share a sketch are read again; most share none.
     shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     sharing = members.join(shared, "key").select("doc").distinct()
-    texts = materialise(texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi"))
+    texts = texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
+    series = texts.select("doc", "text").mapInPandas(_series, "doc long, series binary")
+    series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
     for level, (length, count, first) in enumerate(LEVELS):
         if level:
             crowds = _mixed_crowds(members, groups)
             if crowds.isEmpty():
                 break
-            again = texts.join(crowds, "doc").mapInPandas(partial(_sketches, length=length, count=count), schema)
+            again = series.join(crowds.select("doc").distinct(), "doc").mapInPandas(partial(_longer_sketches, length=length, count=count), "doc long, keys array<long>")
             members = materialise(again.select("doc", F.posexplode("keys").alias("place", "key")))
         for part in [F.col("place") < first] + ([F.col("place") >= first] if first < count else []):
-            found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), texts, least)
+            found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), series, least)
             links = materialise(links.union(found))
             groups = connected_components(links).toDF("doc", "group")
     else:
         # What even the longest sketches leave together is compared pair by pair.
         crowds = _mixed_crowds(members, groups)
         if not crowds.isEmpty():
-            rest = members.join(crowds, "doc").join(groups, "doc", "left").select("key", "doc", F.coalesce("group", "doc").alias("group"))
-            other = rest.toDF("key", "other", "other_group")
-            pairs = rest.join(other, "key").filter("doc < other and group <> other_group")
-            found = find_links(pairs.select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct(), texts, least)
+            found = find_links(_pairs_between_groups(crowds), series, least)
             groups = connected_components(links.union(found)).toDF("doc", "group")
     return kept.select("doc", "doc_id").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
@@ -208,12 +208,22 @@ def drop_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 
 def _mixed_crowds(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Texts that share a key with so many others that not all were compared,
-    where these aren't all of one group."""
-    grouped = members.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    """key, doc and group of texts that share a key with so many others that not
+    all were compared, where these aren't all of one group."""
+    grouped = members.select("key", "doc").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
     crowds = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     crowds = crowds.filter((F.col("n") > 2 * CELL) & (F.col("low") < F.col("high"))).select("key")
-    return materialise(members.join(crowds, "key").select("doc").distinct())
+    return materialise(grouped.join(crowds, "key").select("key", "doc", "group"))
+
+
+def _pairs_between_groups(crowds: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts that share a key but no group. Of any such pair
+    one text is outside the key's largest group, so that group never meets itself."""
+    sizes = crowds.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    outside = crowds.join(largest, "key").filter("group <> largest").select("key", F.col("doc").alias("other"), F.col("group").alias("other_group"))
+    pairs = crowds.join(outside, "key").filter("group <> other_group")
+    return pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
