@@ -132,10 +132,10 @@ def calibrate(held_out: DataFrame, counts: np.ndarray) -> float:
     good, bad = steps["good"].sum(), steps["bad"].sum()
     if not good or not bad:
         return 0.0
-    # Balanced accuracy of a threshold just above each step; of equally good ones, the middle.
+    # Balanced accuracy of a threshold between each step and the next one that occurs.
     right = (steps["bad"].cumsum() / bad - steps["good"].cumsum() / good).to_numpy()
-    best = steps["step"].to_numpy()[np.isclose(right, right.max())]
-    return float((best[0] + best[-1] + 1) / 2 / SCORE_STEPS)
+    places, best = steps["step"].to_numpy(), int(right.argmax())
+    return float((places[best] + places[min(best + 1, len(places) - 1)]) / 2 / SCORE_STEPS)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
