@@ -126,22 +126,21 @@ def roll_step(spark: SparkSession, root: str, d: str | None = None) -> DataFrame
 
 def seed_rolls(spark: SparkSession, root: str, sdate: str = "2024-12-31") -> DataFrame:
     """Seed an empty roll ledger from the vendor's roll factors; returns the seed rows."""
-    name = tables.new_table_name(spark, "ex_factors")
-    tables.create_table(spark, name, schemas.EX_FACTORS)
-    seeds = fut.seed_rolls(_t(spark, root, "futures_factors"), _t(spark, root, "products"), sdate)
-    ledger_rows = seeds.select(
-        "ex_date", "order_book_id", "book_closure_date", "ex_cum_factor",
-        F.lit(None).cast("date").alias("ex_end_date"), "ex_factor", "ex_factor_theory",
-        F.lit(sdate).cast("date").alias("create_date"), F.lit(None).cast("double").alias("cash"),
-        F.lit(None).cast("int").alias("round_lot"), F.lit(None).cast("double").alias("split_coefficient_from"),
-        F.lit(None).cast("double").alias("split_coefficient_to"), "spread",
-        F.lit(None).cast("double").alias("close"),
-        codes.roll_remark(None, F.lit(None).cast("string"), "to_contract").alias("remarks"))
-    tables.append_new_rows(ledger_rows, name, ["order_book_id", "book_closure_date"])
-    stored = spark.table(name)
-    return stored.select("order_book_id", "ex_date", "book_closure_date", "ex_factor", "ex_factor_theory",
-                         "spread", "ex_cum_factor",
-                         codes.remark_to("remarks").alias("to_contract"))
+    return seed_ledger(_ledger_table(spark), _t(spark, root, "futures_factors"), _t(spark, root, "products"), sdate)
+
+
+def seed_ledger(ledger: str, futures_factors: DataFrame, products: DataFrame, sdate: str) -> DataFrame:
+    """Append a starting event per product to the ledger that roll decisions
+    read, unless it is there; returns the seeds with the vendor's cumulative factor."""
+    seeds = fut.seed_rolls(futures_factors, products, sdate)
+    own = {"create_date": F.lit(sdate).cast("date"), "close": F.lit(None).cast("double"),
+           "from_contract": F.lit(None).cast("string"), "reason": F.lit("seed"),
+           "remarks": codes.roll_remark(None, F.lit(None).cast("string"), "to_contract")}
+    tables.append_new_rows(seeds.withColumns(own).select(*schemas.ROLL_COLUMNS), ledger, ["order_book_id", "book_closure_date"])
+    stored = seeds.sparkSession.table(ledger).where(F.col("reason") == "seed")
+    return (stored.join(seeds.select("order_book_id", "book_closure_date", "ex_cum_factor"), ["order_book_id", "book_closure_date"])
+            .select("order_book_id", "ex_date", "book_closure_date", "ex_factor", F.col("ex_factor").alias("ex_factor_theory"),
+                    "spread", "ex_cum_factor", "to_contract"))
 
 
 def _bars_table(spark: SparkSession, label: str) -> str:

@@ -107,6 +107,11 @@ def refresh_plan(stored: DataFrame, universe: DataFrame, stock_factors: DataFram
     return j.select(*STOCK_SERIES, "action", start_date.alias("start_date"), end_date.alias("end_date"))
 
 
+def first_day(feed: DataFrame, ts_col: str = "datetime") -> str:
+    """The earliest day of a feed, from which whole histories are loaded."""
+    return str(feed.agg(F.min(F.col(ts_col)).cast("date")).first()[0] or "1970-01-01")
+
+
 def feed_a_id(symbol: str = "symbol", exchange: str = "exchange") -> F.Column:
     suffix = F.when(F.col(exchange) == "SSE", ".XSHG").when(F.col(exchange) == "SZSE", ".XSHE")
     return F.concat(F.col(symbol), suffix)
@@ -148,12 +153,14 @@ def _resuming(plan: DataFrame) -> DataFrame:
 
 def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,
                         stock_factors: DataFrame, calendar: DataFrame, as_of: str,
-                        history_start: str = "2022-01-01") -> DataFrame:
+                        history_start: str | None = None) -> DataFrame:
     """Daily run of the vendor-adjusted stock bar table; returns the load summary.
 
     Appends each kept stock's new days, restates stocks going ex from the
     feed, backfills added stocks and deletes dropped ones, in one rewrite.
+    Whole histories start at the feed's first day unless ``history_start`` is given.
     """
+    history_start = history_start or first_day(feed_a)
     stored = tables.read_bars(spark, table).where(F.col("interval") == "1m")
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     feed = select_planned(feed_a.where(codes.is_stock_feed_a("order_book_id")), plan, "order_book_id", feed_a_id())
@@ -170,16 +177,16 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
 
 
 def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, universe: DataFrame,
-                     stock_factors: DataFrame, history_start: str = "2005-01-01") -> None:
+                     stock_factors: DataFrame, history_start: str | None = None) -> None:
     """Maintain the unadjusted stock bar table with factors.
 
     Each kept series resumes after its own stored high-water mark; added
-    stocks load from the history start; dropped ones are deleted. A bar's
+    stocks load from ``history_start``, by default the feed's first day; dropped ones are deleted. A bar's
     factor depends only on an event landing on that bar, so new rows get
     theirs from the new slice alone.
     """
-    stored = spark.table(table)
-    marks = stored.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark"))
+    history_start = history_start or first_day(feed_a)
+    marks = _checkpointed(spark.table(table).groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark")))
     wanted = wanted_series(universe)
     plan = _checkpointed(
         wanted.join(marks, STOCK_SERIES, "left")
@@ -208,8 +215,9 @@ def refresh_raw_bars(spark: SparkSession, table: str, feed_a: DataFrame, univers
 
 ADJUSTED_STORE2_COLUMNS = ["datetime", "date", "symbol", "open_price", "high_price", "low_price",
                            "close_price", "turnover", "volume"]
+# The exchange is kept too, as two exchanges may use the same symbol.
 ADJUSTED_STORE2 = schemas._struct(
-    ("datetime", schemas.TS), ("date", schemas.I), ("symbol", schemas.S), ("open_price", schemas.D),
+    ("datetime", schemas.TS), ("date", schemas.I), ("symbol", schemas.S), ("exchange", schemas.S), ("open_price", schemas.D),
     ("high_price", schemas.D), ("low_price", schemas.D), ("close_price", schemas.D), ("turnover", schemas.D),
     ("volume", schemas.D))
 
@@ -260,9 +268,9 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
     kept = kept_marks.select(*STOCK_SERIES)
     tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
     s2 = new.select(*[times.date_int("datetime").alias("date") if c == "date" else F.col(c)
-                      for c in ADJUSTED_STORE2_COLUMNS])
-    tables.rewrite_table(spark, store2, s2, drop.select("symbol"), key=["symbol", "datetime"],
-                         series_key=["symbol"], appendable=kept.select("symbol"), rows_staged=True)
+                      for c in ADJUSTED_STORE2.fieldNames()])
+    tables.rewrite_table(spark, store2, s2, drop.select(*STOCK_SERIES), key=[*STOCK_SERIES, "datetime"],
+                         series_key=STOCK_SERIES, appendable=kept, rows_staged=True)
     tables.drop_table(spark, staging)
 
 
@@ -285,13 +293,15 @@ def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) ->
 
 def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, universe: DataFrame,
                         stock_factors: DataFrame, calendar: DataFrame, as_of: str,
-                        history_start: str = "2021-01-01") -> None:
+                        history_start: str | None = None) -> None:
     """Maintain feed B stock bars: merge auction bars, forward-fill, shift to bar start.
 
     Appended days are filled across the gap from the stored last bar of the
     series (already filled, so it carries every column's latest value).
-    Restated, backfilled and deleted stocks follow the shared plan.
+    Restated, backfilled and deleted stocks follow the shared plan; whole
+    histories start at the feed's first day unless ``history_start`` is given.
     """
+    history_start = history_start or first_day(feed_b, "time")
     stored = tables.read_bars(spark, table).where(F.col("interval") == "1m")
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     b_id = F.concat("symbol", F.when(F.col("exchange") == "SSE", ".SH").when(F.col("exchange") == "SZSE", ".SZ"))
@@ -320,18 +330,21 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
 
 
 def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, products: DataFrame,
-                         futures_factors: DataFrame, calendar: DataFrame, now: str,
-                         history_start: str = "2019-01-01") -> None:
+                         futures_factors: DataFrame, calendar: DataFrame, now: str) -> None:
     """Maintain continuous futures minute bars.
 
     The window starts after the table's high-water mark and ends per the
     15:02 cutoff; products whose vendor roll ex-date falls in the window are
-    restated whole (the vendor rebuilt their history); the rest get the
-    window's bars upserted; products no longer configured are deleted.
+    restated whole (the vendor rebuilt their history). Every other product
+    resumes after its own last stored bar, so evening and weekend bars that came
+    after the last run are loaded, and an added product gets its whole history.
+    Products no longer configured are deleted.
     """
     stored = tables.read_bars(spark, table)
-    mark = stored.agg(F.max("datetime").alias("m")).select(F.to_date("m").alias("mark"))
-    case = mark.select(F.coalesce("mark", F.date_sub(F.lit(history_start).cast("date"), 1)).alias("mark"),
+    marks = _checkpointed(stored.groupBy("symbol", "exchange").agg(F.max("datetime").alias("mark")))
+    mark = marks.agg(F.max("mark").alias("m")).select(F.to_date("m").alias("mark"))
+    start = F.date_sub(F.lit(first_day(feed_a)).cast("date"), 1)
+    case = mark.select(F.coalesce("mark", start).alias("mark"),
                        F.lit(now).cast("timestamp_ntz").alias("now"))
     window = _checkpointed(cal.refresh_window(case, calendar))
     ws, we = window.select("start_date").scalar(), window.select("end_date").scalar()
@@ -342,16 +355,16 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
               .select(codes.continuous_symbol("product").alias("symbol"), "exchange"))
     rolled = _checkpointed(rolled)
     all_bars = stores.futures_bars(feed_a, products)
-    in_window = all_bars.where(times.day_of(F.col("datetime") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1)))
-                               .between(ws, we))
+    resumed = (all_bars.where(times.day_of(F.col("datetime") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))) <= we)
+               .join(F.broadcast(marks), ["symbol", "exchange"], "left")
+               .where(F.col("mark").isNull() | (F.col("datetime") > F.col("mark"))).drop("mark"))
     restated = all_bars.join(F.broadcast(rolled), ["symbol", "exchange"], "left_semi")
-    new = in_window.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti").unionByName(restated)
+    new = resumed.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti").unionByName(restated)
     configured = prods.select(codes.continuous_symbol("product").alias("symbol"), "exchange")
-    dropped = (stored.select("symbol", "exchange").distinct().join(configured, ["symbol", "exchange"], "left_anti"))
+    dropped = (marks.select("symbol", "exchange").join(configured, ["symbol", "exchange"], "left_anti"))
     drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
     new, staging = tables.stage(new)
-    # The window starts after the table's last stored day, so the window bars of
-    # products not restated lie after everything stored for them.
+    # The new bars of products not restated lie after everything stored for them.
     kept = configured.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti")
     tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
     tables.drop_table(spark, staging)
@@ -384,10 +397,10 @@ def extend_calendar(spark: SparkSession, stores_: list[str], feed: DataFrame, to
                     history_start: str = "2005-01-01") -> DataFrame:
     """Append feed days after the stored last day to each calendar store.
 
-    Returns the appended rows (computed once from the first store and staged).
+    Returns the appended rows (computed once, from the first store).
     """
     rows = cal.calendar_extension(spark.table(stores_[0]), feed, today, history_start)
-    staged, _ = tables.stage(rows)
+    staged = materialise(rows)
     for name in stores_:
         staged.select(*spark.table(name).columns).write.insertInto(name)
     return staged

@@ -64,28 +64,29 @@ def import_csv_bars(spark: SparkSession, path: str, exchange: str = "LOCAL",
                     interval: str = "1m") -> DataFrame:
     """Load a bar CSV into the common bar schema without shifting time.
 
-    Every column is read as text under the file's own header, then selected by
-    name and cast, so the column order of the file does not matter and empty
-    fields become NULL.
+    The schema is declared in the order of the file's own header, so the column
+    order of the file does not matter: prices and volumes are numbers, all else
+    is text. Empty fields become NULL.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
-    missing = [c for c in CSV_BAR_COLUMNS if c not in raw.columns]
+    header = spark.read.option("header", True).csv(path).columns
+    numbers = set(CSV_BAR_COLUMNS) - {"symbol", "datetime"}
+    declared = ", ".join(f"`{c}` {'double' if c in numbers else 'string'}" for c in header)
+    raw = (spark.read.schema(declared).option("header", True).option("enforceSchema", False)
+           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path))
+    missing = [c for c in CSV_BAR_COLUMNS if c not in header]
     if missing:
         raise ValueError(f"bar CSV lacks columns {missing}")
 
-    def num(c: str):
-        return F.when(F.trim(F.col(c)) == "", None).otherwise(F.col(c)).cast("double")
-
     return raw.select(
         F.col("symbol").alias("symbol"),
         F.lit(exchange).alias("exchange"),
         times.parse_wall_time("datetime").alias("datetime"),
         F.lit(interval).alias("interval"),
-        num("volume").alias("volume"),
-        num("open_price").alias("open_price"),
-        num("high_price").alias("high_price"),
-        num("low_price").alias("low_price"),
-        num("close_price").alias("close_price"),
-        num("turnover").alias("turnover"),
-        num("open_interest").alias("open_interest"),
+        "volume",
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        "turnover",
+        "open_interest",
     )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith import schemas
-from barsmith.session import shared_dir
+from barsmith.session import materialise, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -321,8 +321,7 @@ def append_rows(df: DataFrame, name: str, columns: list[str]) -> None:
 def append_new_rows(df: DataFrame, name: str, key: list[str]) -> DataFrame:
     """Append only rows whose natural key is not stored yet (NULL-safe).
 
-    Returns the rows appended (staged first, so the check and the write see
-    the same rows).
+    Returns the rows appended; without any, nothing is written.
     """
     spark = df.sparkSession
     stored = spark.table(name).select(*key)
@@ -331,9 +330,10 @@ def append_new_rows(df: DataFrame, name: str, key: list[str]) -> DataFrame:
         c = df[k].eqNullSafe(stored[k])
         cond = c if cond is None else cond & c
     fresh = df.join(stored, cond, "left_anti")
-    staged, _ = stage(fresh)
-    staged.select(*spark.table(name).columns).write.insertInto(name)
-    return staged
+    fresh = materialise(fresh)
+    if not fresh.isEmpty():
+        fresh.select(*spark.table(name).columns).write.insertInto(name)
+    return fresh
 
 
 def truncate_reload(df: DataFrame, name: str) -> None:
@@ -341,15 +341,3 @@ def truncate_reload(df: DataFrame, name: str) -> None:
     staged, staging = stage(df.select(*df.sparkSession.table(name).columns))
     staged.write.insertInto(name, overwrite=True)
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging}")
-
-
-def dual_write(df: DataFrame, store1: str, store2: str, store2_columns: list[str]) -> None:
-    """Write one result to two stores, each with its own column set.
-
-    The result is staged once in the shared folder, so both writes read the
-    same rows and it is computed a single time.
-    """
-    staged, staging = stage(df)
-    staged.select(*df.sparkSession.table(store1).columns).write.insertInto(store1)
-    staged.select(*store2_columns).write.insertInto(store2)
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging}")
