@@ -34,10 +34,6 @@ def finding(name: str | Column, symbol, exchange, date, datetime, observed, expe
             lit(expected, "double").alias("expected")]
 
 
-def empty_findings(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.FINDINGS)
-
-
 def day_counts(bars: DataFrame) -> DataFrame:
     """Bars per (symbol, exchange, day), and how many have a zero or missing price."""
     return (bars.groupBy("symbol", "exchange", times.day_of("datetime").alias("day"))
@@ -141,41 +137,51 @@ def check_price_gap(left: DataFrame, right: DataFrame, tolerance: float = PRICE_
 def resample_bars(bars: DataFrame) -> DataFrame:
     """Hourly, daily and weekly bars from start-labelled minute bars.
 
-    Each minute bar is tagged with its three bucket starts and aggregated once;
-    the map side pre-aggregates, so the shuffle carries about one row per
-    bucket per input partition. Open is the earliest non-null open, close the
-    latest non-null close.
+    Minute bars are aggregated to hours once; days are built from the hours and
+    weeks from the days, so the longer bars cost next to nothing. Open is the
+    earliest non-null open, close the latest non-null close.
     """
     day = times.day_of("datetime")
     hour = times.at_time(day, 0) + F.make_dt_interval(F.lit(0), F.hour("datetime"))
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7).cast("timestamp_ntz")
-    tagged = bars.select("*", F.explode(F.array(
-        F.struct(F.lit("1h").alias("interval_"), hour.alias("bucket")),
-        F.struct(F.lit("d").alias("interval_"), times.midnight(day).alias("bucket")),
-        F.struct(F.lit("w").alias("interval_"), monday.alias("bucket")))).alias("b"))
-    return (tagged.groupBy("symbol", "exchange", F.col("b.interval_").alias("interval"),
-                           F.col("b.bucket").alias("datetime"))
-            .agg(F.min_by("open_price", F.when(F.col("open_price").isNotNull(), F.col("datetime"))).alias("open_price"),
+    hours = _longer_bars(bars.withColumn("bars", F.lit(1)), "1h", hour)
+    days = _longer_bars(hours, "d", times.midnight(day))
+    return hours.unionByName(days).unionByName(_longer_bars(days, "w", monday))
+
+
+def _longer_bars(bars: DataFrame, interval: str, start: Column) -> DataFrame:
+    """Combine bars with the same ``start`` into one; ``bars`` counts minute bars."""
+    known = lambda price: F.when(F.col(price).isNotNull(), F.col("datetime"))
+    return (bars.groupBy("symbol", "exchange", start.alias("start"))
+            .agg(F.min_by("open_price", known("open_price")).alias("open_price"),
                  F.max("high_price").alias("high_price"),
                  F.min("low_price").alias("low_price"),
-                 F.max_by("close_price", F.when(F.col("close_price").isNotNull(), F.col("datetime"))).alias("close_price"),
+                 F.max_by("close_price", known("close_price")).alias("close_price"),
                  F.sum("volume").alias("volume"),
                  F.sum("turnover").alias("turnover"),
-                 F.count(F.lit(1)).alias("bars")))
+                 F.sum("bars").alias("bars"))
+            .select("symbol", "exchange", F.lit(interval).alias("interval"), F.col("start").alias("datetime"),
+                    "open_price", "high_price", "low_price", "close_price", "volume", "turnover", "bars"))
 
 
-def futures_trading_day(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach each futures bar's trading day: the calendar date for day
+def futures_day_counts(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Bars per futures series and trading day: the calendar date for day
     sessions (08:00-20:00 starts); the next trading day after the date for
     evening bars (from 20:00); the next trading day after the previous date
-    for bars after midnight (before 08:00)."""
-    mod = times.minute_of_day("datetime")
-    day = times.day_of("datetime")
-    anchor = F.when(mod >= 20 * 60, day).when(mod < 8 * 60, F.date_sub(day, 1))
-    tagged = bars.withColumn("_anchor", anchor)
-    night = cal.next_trading_day(tagged.where(F.col("_anchor").isNotNull()), calendar, "_anchor", "trading_day")
-    daytime = tagged.where(F.col("_anchor").isNull()).withColumn("trading_day", day)
-    return night.unionByName(daytime).drop("_anchor")
+    for bars after midnight (before 08:00).
+
+    Bars are counted per date and part of the day first, so only the few
+    distinct dates are looked up in the calendar.
+    """
+    mod, day = times.minute_of_day("datetime"), times.day_of("datetime")
+    evening = F.when(mod >= 20 * 60, day).when(mod < 8 * 60, F.date_sub(day, 1))
+    parts = (bars.groupBy("symbol", "exchange", day.alias("day"), evening.alias("evening"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    evenings = parts.select("evening").where(F.col("evening").isNotNull()).distinct()
+    mornings = cal.next_trading_day(evenings, calendar, "evening", "morning")
+    trading_day = F.when(F.col("evening").isNull(), F.col("day")).otherwise(F.col("morning"))
+    return (parts.join(F.broadcast(mornings), "evening", "left")
+            .groupBy("symbol", "exchange", trading_day.alias("trading_day")).agg(F.sum("n").alias("n")))
 
 
 def check_session_counts(bars: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -184,9 +190,8 @@ def check_session_counts(bars: DataFrame, products: DataFrame, calendar: DataFra
     prods = products.dropDuplicates(["product"]).select(
         codes.continuous_symbol("product").alias("symbol"),
         F.aggregate("sessions", F.lit(0), lambda acc, s: acc + (s["end_minute"] - s["start_minute"])).alias("expected"))
-    counts = (futures_trading_day(bars, calendar).groupBy("symbol", "exchange", "trading_day")
-              .agg(F.count(F.lit(1)).alias("n")))
-    j = counts.join(F.broadcast(prods), "symbol").where(F.col("n") != F.col("expected"))
+    j = (futures_day_counts(bars, calendar).join(F.broadcast(prods), "symbol")
+         .where(F.col("n") != F.col("expected")))
     return j.select(*finding("session_count", F.col("symbol"), F.col("exchange"), times.date_int("trading_day"),
                              None, F.col("n"), F.col("expected")))
 

@@ -27,7 +27,7 @@ from barsmith.functions import codes, times
 from barsmith.operators import adjust, stores
 from barsmith.operators import bars as bar_ops
 from barsmith.operators import calendar as cal
-from barsmith.session import materialise
+from barsmith.session import bounded_broadcast, materialise
 from barsmith.sources import tables
 
 log = logging.getLogger(__name__)
@@ -220,50 +220,61 @@ ADJUSTED_STORE2 = schemas._struct(
     ("datetime", schemas.TS), ("date", schemas.I), ("symbol", schemas.S), ("exchange", schemas.S), ("open_price", schemas.D),
     ("high_price", schemas.D), ("low_price", schemas.D), ("close_price", schemas.D), ("turnover", schemas.D),
     ("volume", schemas.D))
+# What both adjusted stores were last brought to: each series' last bar and pending factor.
+ADJUSTED_STATE = schemas._struct(("symbol", schemas.S), ("exchange", schemas.S), ("mark", schemas.TS), ("ex_f", schemas.D))
+SAME_FACTOR = 1e-12
 
 
 def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_table: str,
                           stock_factors: DataFrame, as_of: str) -> None:
     """Build or refresh forward-adjusted bars from the stored raw bar table.
 
-    Series whose history changes are restated whole: new stocks, stocks with
-    an event landing after their stored mark, and stocks with an announced
-    event still pending (its ex-date after the last bar). Other stocks only
-    append their new bars, whose factor is 1. Stocks no longer in the raw
-    table are deleted. Both stores receive the same change, each with its own
-    columns.
+    A small table beside the first store (``<table>_state``) holds, per series,
+    the last bar that both stores have and the pending factor their prices
+    carry: the product of announced events whose ex-date lies after that bar.
+    It is written last. A series only appends its new bars, on the same pending
+    factor, while both stores agree with that state, the pending factor is
+    unchanged and no event landed on a new bar. Every other series is restated
+    whole in both stores: new ones, those whose event landed, was announced or
+    passed without a bar to land on, and those that an interrupted run left in
+    one store only. Stocks no longer in the raw table are deleted.
 
     The raw table is read narrowly: the per-series marks and last bars are
     small checkpointed tables; restated stocks are matched on their bucket
     too, so dynamic pruning skips other buckets; appended rows are read only
     from the months on or after the earliest mark of the stocks appending.
     """
-    stored = tables.read_bars(spark, table)
-    marks = _checkpointed(stored.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark")))
+    state = f"{table}_state"
+    tables.create_table(spark, state, ADJUSTED_STATE)
+    last_bars = lambda name: _checkpointed(spark.table(name).groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("mark")))
+    marks, marks2, raw_last = last_bars(table), last_bars(store2), last_bars(raw_table)
     raw = spark.table(raw_table)
     bar_cols = ["symbol", "exchange", "datetime", "interval", "volume", "open_price", "high_price",
                 "low_price", "close_price", "turnover", "ex_factor"]
-    raw_last = _checkpointed(raw.groupBy(*STOCK_SERIES).agg(F.max("datetime").alias("datetime")))
-    events_after = (raw.where(F.col("ex_factor") != 1.0).select(*STOCK_SERIES, "datetime")
-                    .join(marks, STOCK_SERIES, "left")
-                    .where(F.col("mark").isNull() | (F.col("datetime") > F.col("mark")))
-                    .select(*STOCK_SERIES))
-    pending = adjust.pending_ex_factor(raw_last, stock_factors, as_of).select(*STOCK_SERIES)
-    fresh = raw_last.select(*STOCK_SERIES).join(marks, STOCK_SERIES, "left_anti")
-    restate = _checkpointed(events_after.unionByName(pending).unionByName(fresh).distinct())
+    pending = adjust.pending_ex_factor(raw_last.withColumnRenamed("mark", "datetime"), stock_factors, as_of)
+    wanted = _checkpointed(raw_last.join(pending, STOCK_SERIES, "left")
+                           .select(*STOCK_SERIES, "mark", F.coalesce("ex_f", F.lit(1.0)).alias("ex_f")))
+    landed = (raw.where(F.col("ex_factor") != 1.0).select(*STOCK_SERIES, "datetime")
+              .join(marks, STOCK_SERIES).where(F.col("datetime") > F.col("mark")))
+    in_step = (spark.table(state).withColumnRenamed("ex_f", "applied")
+               .join(marks, [*STOCK_SERIES, "mark"], "left_semi").join(marks2, [*STOCK_SERIES, "mark"], "left_semi"))
+    kept_marks = _checkpointed(
+        in_step.join(wanted.drop("mark"), STOCK_SERIES)
+        .where(F.abs(F.col("ex_f") / F.col("applied") - 1) < SAME_FACTOR)
+        .join(landed, STOCK_SERIES, "left_anti").select(*STOCK_SERIES, "mark", "ex_f"))
+    restate = _checkpointed(wanted.select(*STOCK_SERIES).join(kept_marks, STOCK_SERIES, "left_anti"))
     restate_keys = tables.layout(restate.withColumn("datetime", F.lit(None).cast("timestamp_ntz")),
                                  STOCK_SERIES, tables.table_buckets(spark, raw_table)).select(*STOCK_SERIES, "bucket")
     full = raw.join(F.broadcast(restate_keys), [*STOCK_SERIES, "bucket"], "left_semi").select(*bar_cols)
-    restated_rows = _adjust_series(full, stock_factors, as_of)
-    kept_marks = (marks.join(F.broadcast(restate), STOCK_SERIES, "left_anti")
-                  .join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_semi"))
+    restated_rows = _adjust_series(full, wanted.select(*STOCK_SERIES, "ex_f"))
     lo = kept_marks.agg(F.min("mark")).first()[0]
     tail = raw.where(F.lit(False)) if lo is None else raw.where(F.col("month") >= lo.year * 100 + lo.month)
     appended = (tail.select(*bar_cols).join(F.broadcast(kept_marks), STOCK_SERIES)
-                .where(F.col("datetime") > F.col("mark")).drop("mark", "ex_factor"))
+                .where(F.col("datetime") > F.col("mark")))
+    appended = adjust.apply_factor(appended, 1.0 / F.col("ex_f")).drop("mark", "ex_f", "ex_factor")
     new = stores.with_open_interest(restated_rows.unionByName(appended))
     new, staging = tables.stage(new)
-    dropped = marks.select(*STOCK_SERIES).join(raw_last.select(*STOCK_SERIES), STOCK_SERIES, "left_anti")
+    dropped = marks.union(marks2).select(*STOCK_SERIES).distinct().join(raw_last, STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
     kept = kept_marks.select(*STOCK_SERIES)
     tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
@@ -271,23 +282,22 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
                       for c in ADJUSTED_STORE2.fieldNames()])
     tables.rewrite_table(spark, store2, s2, drop.select(*STOCK_SERIES), key=[*STOCK_SERIES, "datetime"],
                          series_key=STOCK_SERIES, appendable=kept, rows_staged=True)
+    tables.truncate_reload(wanted, state)
     tables.drop_table(spark, staging)
 
 
-def _adjust_series(raw_rows: DataFrame, stock_factors: DataFrame, as_of: str) -> DataFrame:
-    """Forward-adjust raw rows (with their ``ex_factor``) of whole series."""
+def _adjust_series(raw_rows: DataFrame, pending: DataFrame) -> DataFrame:
+    """Forward-adjust raw rows (with their ``ex_factor``) of whole series, whose
+    pending factors are given."""
     events = (raw_rows.where(F.col("ex_factor") != 1.0)
               .select(*STOCK_SERIES, F.col("datetime").alias("ex_datetime"), "ex_factor"))
-    intervals = adjust.factor_intervals(events)
-    b = raw_rows.drop("ex_factor").alias("b")
-    i = F.broadcast(intervals).alias("i")
+    b, i = raw_rows.drop("ex_factor").alias("b"), bounded_broadcast(adjust.factor_intervals(events)).alias("i")
     cond = ((F.col("b.symbol") == F.col("i.symbol")) & (F.col("b.exchange") == F.col("i.exchange"))
             & (F.col("i.start").isNull() | (F.col("b.datetime") >= F.col("i.start")))
             & (F.col("i.end").isNull() | (F.col("b.datetime") < F.col("i.end"))))
     j = b.join(i, cond, "left").select(
         "b.*", F.coalesce("i.cum", F.lit(1.0)).alias("cum_factor"),
         F.coalesce("i.last_cum", F.lit(1.0)).alias("last_cum"))
-    pending = adjust.pending_ex_factor(raw_rows, stock_factors, as_of)
     return adjust.forward_adjust(j, pending).select(*[c for c in schemas.BAR_COLUMNS if c != "open_interest"])
 
 

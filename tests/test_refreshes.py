@@ -1,10 +1,13 @@
 """Stored tables that are refreshed in steps equal those built at once."""
 
+from datetime import date, datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.jobs import tables as jobs
-from barsmith.operators import rolls
+from barsmith.operators import rolls, stores
 from barsmith.plans import refresh
 from barsmith.sources import tables
 
@@ -73,3 +76,83 @@ def test_nothing_is_written_without_new_rows(spark):
     assert tables.append_new_rows(rows, name, ["order_book_id", "ex_date"]).count() == 0
     spark.catalog.refreshTable(name)
     assert spark.table(name).inputFiles() == files
+
+
+class AdjustedStores:
+    """Raw bars and both adjusted stores, fed with a few made-up bars a day."""
+
+    def __init__(self, spark):
+        self.spark, self.bars, self.events = spark, [], []
+        self.raw, self.one, self.two = (tables.new_table_name(spark, n) for n in ("raw", "one", "two"))
+        tables.create_series_table(spark, self.raw, schemas.RAW_BARS, tables.BAR_PARTITIONS)
+        tables.create_bars_table(spark, self.one)
+        tables.create_series_table(spark, self.two, refresh.ADJUSTED_STORE2, ["month", "bucket"])
+
+    def trade(self, stock, day, price):
+        for minute in (31, 32):
+            at = datetime(2024, 3, day, 9, minute)
+            self.bars.append((stock, at, price, price, price, price, 100.0, 1000.0, None, at))
+
+    def frames(self, stocks):
+        feed = self.spark.createDataFrame(self.bars, schemas.FEEDS["feed_a_minute"])
+        universe = self.spark.createDataFrame([(s,) for s in stocks], "code string")
+        factors = self.spark.createDataFrame(self.events, "order_book_id string, book_closure_date date, ex_date date, ex_factor double")
+        return feed, universe, factors
+
+    def refresh(self, day, stocks=("000001.SZSE", "000001.SSE")):
+        feed, universe, factors = self.frames(stocks)
+        refresh.refresh_raw_bars(self.spark, self.raw, feed, universe, factors)
+        refresh.refresh_adjusted_bars(self.spark, self.one, self.two, self.raw, factors, f"2024-03-{day:02}")
+
+    def check(self, day, stocks=("000001.SZSE", "000001.SSE")):
+        whole = stores.adjusted_bars(*self.frames(stocks), f"2024-03-{day:02}")
+        columns = ["symbol", "exchange", "datetime", "close_price"]
+        expected = sorted(map(tuple, whole.select(columns).collect()))
+        assert sorted(map(tuple, self.spark.table(self.one).select(columns).collect())) == expected
+        assert sorted(map(tuple, self.spark.table(self.two).select(columns).collect())) == expected
+        return [row[-1] for row in expected if row[1] == "SZSE"]
+
+
+def test_adjusted_prices_follow_an_event_without_a_bar(spark):
+    kept = AdjustedStores(spark)
+    kept.trade("000001.XSHE", 4, 10.0)
+    kept.trade("000001.XSHG", 4, 30.0)  # another stock with the same symbol
+    kept.events.append(("000001.XSHE", date(2024, 3, 5), date(2024, 3, 7), 2.0))
+    kept.refresh(4)
+    assert kept.check(4) == [10.0, 10.0]
+    kept.trade("000001.XSHE", 5, 12.0)
+    kept.refresh(5)
+    assert kept.check(5) == [5.0, 5.0, 6.0, 6.0]
+    old = set(spark.table(kept.one).inputFiles())
+    kept.trade("000001.XSHE", 6, 14.0)
+    kept.refresh(6)
+    assert kept.check(6) == [5.0, 5.0, 6.0, 6.0, 7.0, 7.0]
+    spark.catalog.refreshTable(kept.one)
+    assert old < set(spark.table(kept.one).inputFiles())  # an unchanged pending event only appends
+    kept.trade("000001.XSHE", 8, 14.0)  # suspended on the ex-date
+    kept.refresh(8)
+    assert kept.check(8) == [10.0, 10.0, 12.0, 12.0, 14.0, 14.0, 14.0, 14.0]
+    kept.refresh(8, ["000001.SZSE"])
+    kept.check(8, ["000001.SZSE"])
+
+
+def test_a_stop_between_both_adjusted_stores_is_repaired(spark, monkeypatch):
+    kept = AdjustedStores(spark)
+    kept.trade("000001.XSHE", 4, 10.0)
+    kept.trade("000001.XSHG", 4, 30.0)
+    kept.refresh(4)
+    kept.trade("000001.XSHE", 5, 12.0)
+    kept.events.append(("000001.XSHG", date(2024, 3, 5), date(2024, 3, 7), 2.0))
+    write = tables.rewrite_table
+
+    def stop_at_second(session, name, *args, **kwargs):
+        if name == kept.two:
+            raise RuntimeError("stopped")
+        write(session, name, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "rewrite_table", stop_at_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            kept.refresh(5)
+    kept.refresh(5)
+    kept.check(5)
