@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 LEVELS = ((4, 20, 3), (8, 64, 64), (16, 256, 256))
 #: Texts that share a sketch are compared in cells of about so many.
 CELL = 4
+#: Texts in a block when pairs are compared; a task holds two blocks at a time.
+BLOCK = 1000
 #: Stands for a null doc_id.
 NO_ID = 2**63 - 1
 
@@ -103,10 +105,27 @@ def _series(batches):
 
 
 def _compare(batches, least: float):
+    """Similar pairs (a, b) out of rows sorted by cell, in which a cell's texts,
+    with ``a`` and ``b`` the same, come before its pairs."""
+    cell, series = None, {}
     for batch in batches:
-        similar = [aligned_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) > 0
-                   for a, b in zip(batch["series_a"], batch["series_b"])]
-        yield batch.loc[np.array(similar, bool), ["a", "b"]]
+        similar = np.zeros(len(batch), bool)
+        for i, (at, a, b, text) in enumerate(zip(batch["cell"], batch["a"], batch["b"], batch["series"])):
+            if at != cell:
+                cell, series = at, {}
+            if a == b:
+                series[a] = np.frombuffer(text, np.uint64)
+            else:
+                similar[i] = aligned_similarity(series[a], series[b], least) > 0
+        yield batch.loc[similar, ["a", "b"]]
+
+
+def shared_sketches(sketched: DataFrame) -> DataFrame:
+    """doc, place and key of each sketch that other texts have too, out of
+    ``sketched`` (doc, keys). Most sketches are one text's alone."""
+    each = sketched.select("doc", F.posexplode("keys").alias("place", "key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    return materialise(each.join(shared, "key", "left_semi"))
 
 
 def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -129,9 +148,19 @@ def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def find_links(pairs: DataFrame, series: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` whose texts are at least ``least`` similar."""
-    side = lambda x: series.select(F.col("doc").alias(x), F.col("series").alias(f"series_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(partial(_compare, least=least), "a long, b long")
+    """Those of ``pairs`` whose texts are at least ``least`` similar.
+
+    Texts are dealt into blocks, and each two blocks have a cell for their pairs.
+    A text is sent once to every cell that needs it, not with each of its pairs.
+    """
+    blocks = series.count() // BLOCK + 1
+    in_a, in_b = (F.pmod(F.xxhash64(F.lit("block"), end), F.lit(blocks)) for end in ("a", "b"))
+    pairs = materialise(pairs.select((F.least(in_a, in_b) * blocks + F.greatest(in_a, in_b)).alias("cell"), "a", "b"))
+    needed = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc")).distinct()
+    texts = needed.join(series, "doc").select("cell", F.col("doc").alias("a"), F.col("doc").alias("b"), "series")
+    rows = texts.union(pairs.select("cell", "a", "b", F.lit(None).cast("binary")))
+    rows = rows.repartition("cell").sortWithinPartitions("cell", F.col("a") != F.col("b"))
+    return rows.mapInPandas(partial(_compare, least=least), "a long, b long")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -151,10 +180,9 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")))
     groups = kept.sparkSession.createDataFrame([], "doc long, group long")
     links = kept.sparkSession.createDataFrame([], "a long, b long")
-    members = kept.select("doc", F.posexplode("keys").alias("place", "key"))
+    members = shared_sketches(kept)
     # Only texts that share a sketch are read again; most share none.
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    sharing = members.join(shared, "key").select("doc").distinct()
+    sharing = members.select("doc").distinct()
     texts = texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
     series = texts.select("doc", "text").mapInPandas(_series, "doc long, series binary")
     series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
@@ -164,7 +192,7 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             if crowds.isEmpty():
                 break
             again = series.join(crowds.select("doc").distinct(), "doc").mapInPandas(partial(_longer_sketches, length=length, count=count), "doc long, keys array<long>")
-            members = materialise(again.select("doc", F.posexplode("keys").alias("place", "key")))
+            members = shared_sketches(materialise(again))
         for part in [F.col("place") < first] + ([F.col("place") >= first] if first < count else []):
             found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), series, least)
             links = materialise(links.union(found))
