@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.session import materialise
+
 ALLOW, BLOCK = "allow", "block"
 RULES = {
     "org/": ALLOW,
@@ -23,8 +25,10 @@ RULES = {
 }
 
 MAX_ORDER = 4
-#: Contexts are counted in a table of fixed size, so that the model has the same bound for any corpus.
-SLOTS = 1 << 16
+#: Bytes that no UTF-8 text has stand before its first byte and after its last one.
+START, END = b"\xff", b"\xfe"
+#: Up to 2 ** BLOCK_BITS URLs look up their contexts together.
+BLOCK_BITS = 10
 CALIBRATION_FOLDS = 5
 SCORE_STEPS = 200
 
@@ -57,78 +61,78 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return found
 
 
-def _spelling(urls: pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each character of each URL, its row and the slots of its contexts
-    of 0 to ``MAX_ORDER`` characters together with it; then those of the contexts alone."""
-    raw = [("\x02" * MAX_ORDER + u).encode("utf-8", "replace") + b"\x03" for u in urls]
-    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
+def _contexts(urls: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of each URL and for its end, its row and its context: the
+    ``MAX_ORDER`` bytes before it and itself, as the digits of one number."""
+    raw = [START * MAX_ORDER + u.encode("utf-8", "replace") + END for u in urls.fillna("")]
+    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, raw), np.int64, len(raw))
     inside = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     at = np.flatnonzero(inside >= MAX_ORDER)
-    row = np.repeat(np.arange(len(raw)), lengths)[at]
-    context, slots = np.zeros(len(at), np.uint64), []
-    for order in range(MAX_ORDER + 1):
-        if order:
-            context = context * np.uint64(257) + data[at - order] + np.uint64(1)
-        pair = (context * np.uint64(257) + data[at] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        alone = (context + np.uint64(7)) * np.uint64(0xD6E8FEB86659FD93)
-        base = 2 * order * SLOTS
-        slots += [(base + (pair >> np.uint64(48))).astype(np.int64), (base + SLOTS + (alone >> np.uint64(48))).astype(np.int64)]
-    return row, at, slots
-
-
-def count_spellings(labelled: DataFrame) -> np.ndarray:
-    """Counts of every context and character over all rows of ``labelled``
-    (url, accepted), as a table of fixed size with a column for each label."""
-    def count(batches):
-        totals = np.zeros((2, 2 * (MAX_ORDER + 1) * SLOTS), np.int64)
-        for batch in batches:
-            for label in (0, 1):
-                urls = batch.loc[batch["accepted"] == label, "url"]
-                if len(urls):
-                    for slots in _spelling(urls)[2]:
-                        totals[label] += np.bincount(slots, minlength=totals.shape[1])
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pd.DataFrame({"slot": used, "rejected": totals[0, used], "accepted": totals[1, used]})
-
-    counted = (labelled.mapInPandas(count, "slot long, rejected long, accepted long")
-               .groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas())
-    table = np.zeros((2, 2 * (MAX_ORDER + 1) * SLOTS))
-    table[:, counted["slot"]] = counted[["rejected", "accepted"]].to_numpy().T
-    return table
-
-
-def score_urls(urls: pd.Series, counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood per character under the accepted URLs' model less that
-    under the rejected ones'. Each order's estimate is smoothed by the next
-    shorter one, and weighs more the more often its context was seen."""
-    row, at, slots = _spelling(urls)
-    difference = np.zeros(len(at))
-    for sign, table in ((-1, counts[0]), (1, counts[1])):
-        chance = np.full(len(at), 1 / 256)
-        for order in range(MAX_ORDER + 1):
-            pair, alone = table[slots[2 * order]], table[slots[2 * order + 1]]
-            chance = (np.minimum(pair, alone) + 2 * chance) / (alone + 2)
-        difference += sign * np.log(chance)
-    return np.bincount(row, difference, len(urls)) / np.bincount(row, minlength=len(urls))
-
-
-def _scored(urls: DataFrame, counts: np.ndarray, schema: str) -> DataFrame:
-    shared = urls.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches):
-        for batch in batches:
-            yield batch.assign(score=score_urls(batch["url"].fillna(""), shared.value) if len(batch) else [])
-
-    return urls.mapInPandas(score, schema)
-
-
-def calibrate(held_out: DataFrame, counts: np.ndarray) -> float:
-    """The score that best parts accepted from rejected URLs among those the
-    counts haven't seen; 0 if either kind is missing."""
-    scored = _scored(held_out.select("url", "accepted"), counts, "url string, accepted int, score double")
-    steps = (scored.groupBy(F.round(F.greatest(F.lit(-5), F.least(F.lit(5), "score")) * SCORE_STEPS).alias("step"))
-             .agg(F.sum("accepted").alias("good"), F.sum(1 - F.col("accepted")).alias("bad")).toPandas().sort_values("step"))
+    context = np.zeros(len(at), np.int64)
+    for back in range(MAX_ORDER + 1):
+        context |= data[at - back] << (8 * back)
+    return np.repeat(np.arange(len(raw)), lengths)[at], context
+
+
+def _count(batches):
+    for batch in batches:
+        row, context = _contexts(batch["url"])
+        seen = batch[["block", "rejected", "accepted"]].iloc[row].assign(context=context)
+        yield seen.groupby(["block", "context"], as_index=False).sum()
+
+
+def context_odds(counts: DataFrame) -> DataFrame:
+    """context and odds: the log of how much likelier its last byte is after the
+    others in accepted URLs than in rejected ones, out of ``counts`` (context,
+    rejected, accepted). Each order's estimate is smoothed by the next shorter
+    one, and weighs more the more often its context was seen."""
+    orders = [materialise(counts)]
+    for order in reversed(range(MAX_ORDER)):
+        ending = F.col("context").bitwiseAND(F.lit(256 ** (order + 1) - 1)).alias("context")
+        orders.insert(0, materialise(orders[0].groupBy(ending).agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted"))))
+    # At most 256 contexts differ only in the first or only in the last byte, so no key is crowded.
+    before = Window.partitionBy(F.shiftright("context", 8))
+    chances = counts.sparkSession.createDataFrame([(0, 1 / 256, 1 / 256)], "ending long, in_rejected double, in_accepted double")
+    for order, seen in enumerate(orders):
+        both = seen.withColumn("ending", F.col("context").bitwiseAND(F.lit(256**order - 1))).join(chances, "ending")
+        chances = both.select(F.col("context").alias("ending"), *[
+            ((F.col(label) + 2 * F.col(f"in_{label}")) / (F.sum(label).over(before) + 2)).alias(f"in_{label}") for label in ("rejected", "accepted")])
+    return chances.select(F.col("ending").alias("context"), (F.log("in_accepted") - F.log("in_rejected")).alias("odds"))
+
+
+def _score(urls: pd.DataFrame, odds: pd.DataFrame) -> pd.DataFrame:
+    row, context = _contexts(urls["url"])
+    odds = odds.sort_values("context")
+    each = odds["odds"].to_numpy()[np.searchsorted(odds["context"].to_numpy(), context)]
+    score = np.bincount(row, each, len(urls)) / np.bincount(row, minlength=len(urls))
+    return urls.drop(columns=["block", "rejected", "accepted"]).assign(score=score)
+
+
+def score_urls(urls: DataFrame) -> tuple[DataFrame, bool]:
+    """``urls`` with the score of each: its log-likelihood per byte under the
+    model of the URLs marked ``accepted`` less that under the model of those
+    marked ``rejected``; and whether there are URLs of both kinds.
+
+    The contexts of all URLs are counted exactly, in a table that grows with
+    them. A block of URLs asks it for each of its contexts once, not for each URL.
+    """
+    # Numbered by place, so a block is read by one task; kept, so the numbers stay.
+    urls = materialise(urls.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)))
+    asked = urls.select("block", "url", "rejected", "accepted").mapInPandas(_count, "block long, context long, rejected long, accepted long")
+    odds = context_odds(asked.groupBy("context").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")))
+    answers = asked.select("block", "context").join(odds, "context")
+    kept = ", ".join(f"{name} {kind}" for name, kind in urls.dtypes if name not in ("block", "rejected", "accepted"))
+    scored = urls.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score, f"{kept}, score double")
+    kinds = urls.agg(F.max("rejected"), F.max("accepted")).first()
+    return materialise(scored), all(kinds)
+
+
+def calibrate(held_out: DataFrame) -> float:
+    """The score that best parts accepted from rejected URLs among ``held_out``
+    (score, good), which the model hasn't learned from; 0 if either kind is missing."""
+    steps = (held_out.groupBy(F.round(F.greatest(F.lit(-5), F.least(F.lit(5), "score")) * SCORE_STEPS).alias("step"))
+             .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")).toPandas().sort_values("step"))
     good, bad = steps["good"].sum(), steps["bad"].sum()
     if not good or not bad:
         return 0.0
@@ -147,18 +151,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     no example of that kind, and the model lets every URL pass.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    judged = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), path.alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")]
-    labelled = judged.filter("rule is not null").select("url", (by_rule == ALLOW).cast("int").alias("accepted"))
-    fold = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS))
-    counts = count_spellings(labelled.filter(fold != 0))
-    one_sided = not counts[0].any() or not counts[1].any()
-    threshold = float("-inf") if one_sided else calibrate(labelled.filter(fold == 0), counts)
-    scored = _scored(judged, counts, "page_id long, url string, host string, path string, rule string, score double")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
+    learned = {label: F.coalesce((~held_out & (by_rule == verdict)).cast("long"), F.lit(0)) for label, verdict in (("rejected", BLOCK), ("accepted", ALLOW))}
+    scored, both_kinds = score_urls(judged.withColumns(learned))
+    examples = scored.filter(held_out & F.col("rule").isNotNull()).select("score", (by_rule == ALLOW).cast("int").alias("good"))
+    threshold = calibrate(examples) if both_kinds else float("-inf")
     by_model = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK)
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_model).alias("verdict"),
-                         F.when(F.col("rule").isNull(), F.col("score") - (0.0 if one_sided else threshold)).alias("score"))
+                         F.when(F.col("rule").isNull(), F.col("score") - (threshold if both_kinds else 0.0)).alias("score"))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

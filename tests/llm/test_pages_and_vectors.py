@@ -1,9 +1,12 @@
 """Jobs on pages and vectors, with small rows that the tests invent."""
 
+from collections import Counter
+from math import log
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from barsmith.llm.url_filter import judge_urls
+from barsmith.llm.url_filter import CALIBRATION_FOLDS, MAX_ORDER, judge_urls
 from barsmith.llm.vector_search import integer_vectors, top_matches
 from barsmith.llm.web_archive import payload_digest, read_archives, write_archives
 from barsmith.session import fresh_dir
@@ -49,3 +52,34 @@ def test_urls_are_judged_by_the_longest_rule_or_the_model(spark):
     assert [(rows[i]["host"], rows[i]["path"]) for i in (0, 5, 6, 8)] == [("example.org", "/es/x"), ("", ""), ("", ""), ("a.com", "")]
     assert [rows[i]["verdict"] for i in (0, 1, 2, 209, 210)] == ["block", "block", "allow", "allow", "block"]
     assert judge_urls(pages.filter(F.col("page_id") < 0)).count() == 0
+
+
+def test_urls_are_scored_by_exact_counts_of_all_their_contexts(spark):
+    draw = np.random.default_rng(2)
+    word = lambda: "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 30))
+    urls = [f"http://{('a.com/fr', 'a.com/de', 'b.net')[i % 3]}/{word()}" for i in range(4500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    learned = {r[0] for r in pages.filter(F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) != 0).select("page_id").collect()}
+    spelled = lambda url: [("^" * MAX_ORDER + url + "$")[i : i + MAX_ORDER + 1] for i in range(len(url) + 1)]
+    seen = [Counter(), Counter()]
+    for i in learned:
+        if i % 3 < 2:
+            for text in spelled(urls[i]):
+                for order in range(MAX_ORDER + 1):
+                    seen[i % 3].update([text[-order - 1 :], (text[-order - 1 : -1], "any")])
+
+    def likelihood(url, counts):
+        total = 0
+        for text in spelled(url):
+            chance = 1 / 256
+            for order in range(MAX_ORDER + 1):
+                chance = (counts[text[-order - 1 :]] + 2 * chance) / (counts[text[-order - 1 : -1], "any"] + 2)
+            total += log(chance)
+        return total / (len(url) + 1)
+
+    found = {r["page_id"]: r["score"] for r in judge_urls(pages).collect() if r["rule"] is None}
+    expected = {i: likelihood(urls[i], seen[0]) - likelihood(urls[i], seen[1]) for i in range(2, 4500, 3)}
+    assert found.keys() == expected.keys()
+    # The threshold is taken off every score alike.
+    offsets = [expected[i] - found[i] for i in found]
+    assert max(offsets) - min(offsets) < 1e-9
