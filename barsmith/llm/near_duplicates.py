@@ -5,6 +5,9 @@ the few shingles with the lowest hashes and keeps the order in which they stand,
 so two texts get the same sketch mostly if one can be edited into the other in a
 few places. Texts that share a sketch are compared by aligning their shingles in
 a band around the diagonal, and those that are similar enough form groups.
+
+A short text has too few shingles for sketches to differ, so short texts are also
+compared wherever they share one of the rare shingles that similar ones must share.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
@@ -26,6 +29,8 @@ SIMILARITY = 0.8
 #: first. Texts in crowds that the first level can't part go to the next one,
 #: whose longer sketches only closer texts share.
 LEVELS = ((4, 20, 3), (8, 64, 64), (16, 256, 256))
+#: Similar texts of up to so many shingles are all found, whatever their sketches.
+SHORT = 50
 #: Texts that share a sketch are compared in cells of about so many.
 CELL = 4
 #: Texts in a block when pairs are compared; a task holds two blocks at a time.
@@ -87,9 +92,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def _sketches(batches, length: int, count: int):
     for batch in batches:
         for start, block in text_blocks(batch["text"]):
-            part = batch.iloc[start : start + len(block)]
-            yield pd.DataFrame({"doc": part["doc"], "doc_id": part["doc_id"],
-                                "keys": [sketch(s, length, count) for s in shingle_series(block)]})
+            part, series = batch.iloc[start : start + len(block)], shingle_series(block)
+            yield pd.DataFrame({"doc": part["doc"], "doc_id": part["doc_id"], "size": [len(s) for s in series],
+                                "keys": [sketch(s, length, count) for s in series]})
 
 
 def _longer_sketches(batches, length: int, count: int):
@@ -104,6 +109,13 @@ def _series(batches):
             yield pd.DataFrame({"doc": part["doc"], "series": [s.tobytes() for s in shingle_series(block)]})
 
 
+def _each_shingle(batches):
+    for batch in batches:
+        sizes = batch["series"].str.len().to_numpy(np.int64) // 8
+        shingle = np.frombuffer(b"".join(batch["series"]), np.int64)
+        yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), sizes), "size": np.repeat(sizes, sizes), "shingle": shingle})
+
+
 def _compare(batches, least: float):
     """Similar pairs (a, b) out of rows sorted by cell, in which a cell's texts,
     with ``a`` and ``b`` the same, come before its pairs."""
@@ -147,6 +159,27 @@ def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     return pair.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
 
 
+def short_pairs(series: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts of up to ``SHORT`` shingles that no group has both of,
+    with all that are at least ``least`` similar.
+
+    Similar texts of given sizes share so many shingles that one of these is among
+    the first few of each, in order of rarity. How few depends on both sizes, so
+    texts meet by shingle and sizes.
+    """
+    each = series.filter(F.length("series") <= 8 * SHORT).mapInPandas(_each_shingle, "doc long, size long, shingle long")
+    seen = each.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("doc").orderBy("n", "shingle")
+    ranked = each.join(seen, "shingle").withColumn("rank", F.row_number().over(rarest)).filter("n > 1")
+    size, partner = F.col("size"), F.col("partner")
+    sizes = F.sequence(F.ceil(size * least - 1e-9), F.least(F.lit(SHORT).cast("long"), F.floor(size / least + 1e-9)))
+    needed = F.ceil((size + partner) * (least / (1 + least)) - 1e-9)
+    first = ranked.withColumn("partner", F.explode(sizes)).filter(F.col("rank") <= size - needed + 1)
+    key = F.xxhash64("shingle", F.least(size, partner), F.greatest(size, partner))
+    members = first.select(key.alias("key"), "doc", "size", "partner").join(groups, "doc", "left")
+    return _pairs_between_groups(materialise(members.withColumn("group", F.coalesce("group", "doc"))))
+
+
 def find_links(pairs: DataFrame, series: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` whose texts are at least ``least`` similar.
 
@@ -173,16 +206,16 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Every different text that has words, as ``doc`` (the hash of the text), with
     the smallest doc_id that has it and its ``group``, which is one of the group's texts."""
     texts = _numbered(docs)
-    schema = "doc long, doc_id long, keys array<long>"
+    schema = "doc long, doc_id long, size long, keys array<long>"
     length, count, _ = LEVELS[0]
     sketched = texts.mapInPandas(partial(_sketches, length=length, count=count), schema).filter(F.size("keys") > 0)
     # Of equal texts one stands for all from here on.
-    kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("keys").alias("keys")))
+    kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.min("keys").alias("keys")))
     groups = kept.sparkSession.createDataFrame([], "doc long, group long")
     links = kept.sparkSession.createDataFrame([], "a long, b long")
-    members = shared_sketches(kept)
-    # Only texts that share a sketch are read again; most share none.
-    sharing = members.select("doc").distinct()
+    members = shared_sketches(kept.select("doc", "keys"))
+    # Only short texts and those that share a sketch are read again; most are neither.
+    sharing = members.select("doc").union(kept.filter(F.col("size") <= SHORT).select("doc")).distinct()
     texts = texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
     series = texts.select("doc", "text").mapInPandas(_series, "doc long, series binary")
     series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
@@ -201,8 +234,12 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         # What even the longest sketches leave together is compared pair by pair.
         crowds = _mixed_crowds(members, groups)
         if not crowds.isEmpty():
-            found = find_links(_pairs_between_groups(crowds), series, least)
-            groups = connected_components(links.union(found)).toDF("doc", "group")
+            alike = crowds.withColumns({"size": F.lit(0), "partner": F.lit(0)})
+            links = materialise(links.union(find_links(_pairs_between_groups(alike), series, least)))
+            groups = connected_components(links).toDF("doc", "group")
+    found = materialise(find_links(short_pairs(series, groups, least), series, least))
+    if not found.isEmpty():
+        groups = connected_components(links.union(found)).toDF("doc", "group")
     return kept.select("doc", "doc_id").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
 
@@ -245,12 +282,14 @@ def _mixed_crowds(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pairs_between_groups(crowds: DataFrame) -> DataFrame:
-    """All pairs (a, b) of texts that share a key but no group. Of any such pair
-    one text is outside the key's largest group, so that group never meets itself."""
+    """All pairs (a, b) of texts that share a key but no group, where each has the
+    ``size`` that the other wants of its ``partner``. Of any such pair one text is
+    outside the key's largest group, so that group never meets itself."""
     sizes = crowds.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outside = crowds.join(largest, "key").filter("group <> largest").select("key", F.col("doc").alias("other"), F.col("group").alias("other_group"))
-    pairs = crowds.join(outside, "key").filter("group <> other_group")
+    outside = crowds.join(largest, "key").filter("group <> largest").select("key", F.col("doc").alias("other"), F.col("group").alias("other_group"),
+                                                                                           F.col("size").alias("partner"), F.col("partner").alias("size"))
+    pairs = crowds.join(outside, ["key", "size", "partner"]).filter("group <> other_group")
     return pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 

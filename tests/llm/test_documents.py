@@ -72,6 +72,18 @@ def test_a_crowd_with_a_shared_passage_keeps_its_groups_apart(spark):
     assert groups == {i: i - i % 2 for i in range(80)}
 
 
+def test_short_near_copies_are_all_found(spark):
+    texts = []
+    for pair in range(600):
+        longer = words(1_000 + pair, 9 + pair % 3)
+        texts += [" ".join(longer[:-1]), " ".join(longer)]
+    # Alike but for a word in the middle, which leaves 35 of 45 shingles: too few.
+    frame = words(12, 44)
+    texts += [" ".join([*frame[:20], word, *frame[21:]]) for word in words(13, 60)]
+    groups = {r["doc_id"]: r["group"] for r in group_copies(documents(spark, texts)).collect()}
+    assert groups == {i: i - i % 2 if i < 1_200 else i for i in range(len(texts))}
+
+
 def test_repeated_and_missing_ids_lose_no_text(spark):
     a, b, c = (" ".join(words(i, 60)) for i in (21, 22, 23))
     docs = documents(spark, [a, a, b, b, c, None], ids=[1, 1, 1, None, None, None])
