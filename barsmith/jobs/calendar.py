@@ -54,16 +54,21 @@ SELECT day, (SELECT min(d) FROM c WHERE d > q.day) AS next_day FROM q
 """
 
 
-def lookahead_date(spark: SparkSession, root: str, sdate: str = "2015-01-01",
-                   edate: str = "2025-12-31") -> DataFrame:
-    """Each calendar day with the same day a year later (29 February to 28 February)."""
-    days = cal.date_range(spark, sdate, edate)
+def lookahead_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each day from the first to the last year of the trading calendar with the
+    same day a year later (29 February to 28 February)."""
+    year = F.floor(F.col("date") / 10000).cast("int")
+    years = _calendar(spark, root).agg(F.min(year).alias("first"), F.max(year).alias("last"))
+    days = years.select(F.explode(F.sequence(F.make_date("first", F.lit(1), F.lit(1)),
+                                             F.make_date("last", F.lit(12), F.lit(31)))).alias("day"))
     return days.select("day", times.same_day_next_year("day").alias("ahead"))
 
 
 LOOKAHEAD_DATE_SQL = """
-SELECT CAST(range AS DATE) AS day, CAST(range + INTERVAL 1 YEAR AS DATE) AS ahead
-FROM range(DATE '2015-01-01', DATE '2026-01-01', INTERVAL 1 DAY)
+SELECT CAST(d AS DATE) AS day, CAST(d + INTERVAL 1 YEAR AS DATE) AS ahead
+FROM (SELECT unnest(generate_series(CAST(make_date(min(date) // 10000, 1, 1) AS TIMESTAMP),
+                                    CAST(make_date(max(date) // 10000, 12, 31) AS TIMESTAMP),
+                                    INTERVAL 1 DAY)) AS d FROM trade_days)
 """
 
 

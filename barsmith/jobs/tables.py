@@ -231,8 +231,9 @@ def refresh_factor_ledger(spark: SparkSession, root: str, as_of: str = "2024-12-
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create every stored table if absent (twice, to show existing ones are kept)
-    and list them with their column counts."""
+    """Create every stored table if absent, load it from the landed tables, and list
+    them with their column and row counts. They are created again after the load,
+    to show that existing ones are kept."""
     db = tables.new_table_name(spark, "schema").split(".")[1]
     specs = {
         "bars": (tables.BARS_TABLE, tables.BAR_PARTITIONS),
@@ -240,12 +241,24 @@ def create_tables(spark: SparkSession, root: str) -> DataFrame:
         "ex_factors": (schemas.EX_FACTORS, None), "rolls": (schemas.ROLLS, None),
         "findings": (schemas.FINDINGS, None),
     }
-    for _ in range(2):
+    names = {label: f"{tables.DATABASE}.{db}_{label}" for label in specs}
+
+    def create() -> None:
         for label, (schema, parts) in specs.items():
-            tables.create_table(spark, f"{tables.DATABASE}.{db}_{label}", schema, parts)
-    rows = [(label, f"{tables.DATABASE}.{db}_{label}", len(spark.table(f"{tables.DATABASE}.{db}_{label}").columns))
-            for label in specs]
-    return spark.createDataFrame(rows, "table string, name string, columns int")
+            tables.create_table(spark, names[label], schema, parts)
+
+    create()
+    tables.append_bars(spark, names["bars"], stores.vendor_bars(_t(spark, root, "feed_a_minute"),
+                                                                _t(spark, root, "universe_codes")))
+    loads = {
+        "raw_bars": refresh_raw_bars, "calendar": lambda s, r: _t(s, r, "trade_days"),
+        "ex_factors": refresh_factor_ledger, "rolls": roll_history, "findings": qjobs.audit_history,
+    }
+    for label, load in loads.items():
+        tables.append_rows(load(spark, root), names[label], specs[label][0].fieldNames())
+    create()
+    rows = [(label, name, len(spark.table(name).columns), spark.table(name).count()) for label, name in names.items()]
+    return spark.createDataFrame(rows, "table string, name string, columns int, rows long")
 
 
 # Every stored bar dataset together, as SQL: stock and continuous futures

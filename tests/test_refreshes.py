@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
+from barsmith.jobs import quality
 from barsmith.jobs import tables as jobs
+from barsmith.jobs.calendar import lookahead_date
 from barsmith.operators import rolls, stores
 from barsmith.plans import refresh
 from barsmith.sources import tables
@@ -156,3 +158,20 @@ def test_a_stop_between_both_adjusted_stores_is_repaired(spark, monkeypatch):
             kept.refresh(5)
     kept.refresh(5)
     kept.check(5)
+
+
+def test_created_tables_hold_the_landed_rows(spark, sf001):
+    rows = {r["table"]: r["rows"] for r in jobs.create_tables(spark, sf001).collect()}
+    wanted = {"bars": quality.vendor_store(spark, sf001), "calendar": landed(spark, sf001, "trade_days"),
+              "rolls": jobs.roll_history(spark, sf001)}
+    assert {label: rows[label] for label in wanted} == {label: df.count() for label, df in wanted.items()}
+    assert min(rows["raw_bars"], rows["ex_factors"], rows["bars"], rows["rolls"]) > 0
+
+
+def test_lookahead_covers_the_years_of_the_calendar(spark, tmp_path):
+    days = spark.sql("SELECT d AS date, CAST(to_date(CAST(d AS STRING), 'yyyyMMdd') AS TIMESTAMP_NTZ) AS datetime "
+                     "FROM VALUES (20190603), (20200302) AS t(d)")
+    days.write.parquet(f"{tmp_path}/trade_days.parquet")
+    found = {str(r["day"]): str(r["ahead"]) for r in lookahead_date(spark, str(tmp_path)).collect()}
+    assert len(found) == 731 and (min(found), max(found)) == ("2019-01-01", "2020-12-31")
+    assert found["2020-02-29"] == "2021-02-28"
