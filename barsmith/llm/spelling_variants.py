@@ -13,12 +13,12 @@ of the words read backwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.session import fresh_dir, materialise
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = r"[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Ends every word in the trie; sorts before all letters.
 END = "$"
@@ -27,11 +27,13 @@ END = "$"
 TRIE_LETTERS = 32
 
 
-def letter_runs(docs: DataFrame) -> DataFrame:
-    """doc_id and word, one row for each run of Latin letters in ``docs``, with A-Z in lower
-    case. Null texts have none."""
-    runs = F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.translate("word", UPPER, LOWER))
+def letter_runs(docs: DataFrame, min_letters: int = 5) -> DataFrame:
+    """doc_id and word, one row for each run of at least ``min_letters`` Latin letters in
+    ``docs``, with A-Z in lower case. Null texts have none."""
+    runs = F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{min_letters},}}"), F.lit(0))
+    plain = F.octet_length("word") == F.length("word")  # all ASCII, for which lower() is fast
+    return (docs.select("doc_id", F.explode(runs).alias("word"))
+            .withColumn("word", F.when(plain, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER))))
 
 
 def frequent_words(words: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:
@@ -40,55 +42,44 @@ def frequent_words(words: DataFrame, min_letters: int = 5, min_count: int = 3) -
             .groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= min_count))
 
 
-def _letter(text: Column, position: Column) -> Column:
-    return F.substring(text, position + 1, F.lit(1))
-
-
-def _steps() -> Column:
-    """Where a walker at a node with ``children`` goes next: node and skipped.
-
-    At most one edit is made, where the paths part: a walker takes another letter than its
-    own, or skips its own letter. Of two words of one length only the one with the smaller
-    letter walks to the other, and of two lengths only the longer one, so each
-    pair is found from one side."""
-    own, after = _letter(F.col("text"), F.col("at")), _letter(F.col("text"), F.col("at") + 1)
-    to = lambda letter, skipped: F.struct(F.concat("node", letter).alias("node"), skipped.cast("int").alias("skipped"))
-    has = lambda letter: F.array_contains("children", letter)
-    none = F.array().cast("array<struct<node string, skipped int>>")
-    replaced = F.transform(F.filter("children", lambda c: c > own), lambda c: to(c, F.lit(0)))
-    dropped = F.when((after != own) & has(after), F.array(to(after, F.lit(1)))).otherwise(none)
-    return (F.when(~F.col("edited"), F.concat(replaced, dropped))
-            .when(has(own), F.array(to(own, F.col("skipped")))).otherwise(none))
-
-
 def _trie_pairs(words: DataFrame) -> DataFrame:
-    """Pairs (a, b) of words of up to ``TRIE_LETTERS`` letters that are one edit apart."""
+    """Pairs (a, b) of words of up to ``TRIE_LETTERS`` letters that are one edit apart.
+
+    Words of each length have a trie of their own. At most one edit is made, where the paths
+    part: a walker takes another letter than its own in its trie, or skips its own letter and
+    goes on in the trie of shorter words. Of two words of one length only the one with the
+    smaller letter walks to the other, so each pair is found from one side.
+    """
     spark, folder = words.sparkSession, fresh_dir(words.sparkSession, "trie")
     length = F.length("word")
     words = words.filter(length <= TRIE_LETTERS)
-    both = materialise(
-        words.select(F.lit(False).alias("backward"), F.concat("word", F.lit(END)).alias("text"), F.floor(length / 2).alias("half"))
-        .union(words.select(F.lit(True), F.concat(F.reverse("word"), F.lit(END)), F.ceil(length / 2))))
-    first, last = both.agg(F.min("half"), F.max(F.length("text"))).first()
-    if first is None:
-        return spark.createDataFrame([], "a string, b string")
-    walking, levels = "backward boolean, text string, node string, skipped int", []
-    for depth in range(first, last):
-        passing = (both.filter((F.col("half") <= depth) & (F.length("text") > depth))
-                   .select("backward", "text", F.substring("text", 1, depth).alias("node")))
-        edges = passing.groupBy("backward", "node").agg(F.collect_set(_letter(F.col("text"), F.lit(depth))).alias("children"))
-        # The end mark is no letter to replace or skip.
-        walkers = (passing.filter(F.length("text") > depth + 1)
-                   .select("*", F.lit(0).alias("skipped"), F.lit(False).alias("edited")))
-        if levels:
-            edited = spark.read.schema(walking).parquet(levels[-1]).filter(~F.endswith("node", F.lit(END)))
-            walkers = walkers.union(edited.select("*", F.lit(True)))
-        moved = (walkers.join(edges, ["backward", "node"]).withColumn("at", F.lit(depth) + F.col("skipped"))
-                 .select("backward", "text", F.explode(_steps()).alias("next")).select("backward", "text", "next.*"))
-        levels.append(f"{folder}/{depth}")
-        moved.write.parquet(levels[-1])
+    both = (words.select(F.lit(False).alias("backward"), length.alias("size"), F.concat("word", F.lit(END)).alias("text"), F.floor(length / 2).alias("half"))
+            .union(words.select(F.lit(True), length, F.concat(F.reverse("word"), F.lit(END)), F.ceil(length / 2))))
+    letter = lambda position: F.substring(F.col("text"), position, F.lit(1))
+    trie, depth = ["backward", "size"], F.length("node")
+    passing = (both.select(*trie, "text", F.explode(F.sequence(F.col("half").cast("int"), "size")).alias("depth"))
+               .select(*trie, "text", F.substring("text", F.lit(1), F.col("depth")).alias("node")))
+    passing.select(*trie, F.concat("node", letter(depth + 1)).alias("child")).distinct().write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+
+    parents = edges.withColumn("node", F.substring("child", F.lit(1), F.length("child") - 1))
+    replaced = (passing.join(parents, [*trie, "node"]).filter(F.col("child") > F.concat("node", letter(depth + 1)))
+                .select(*trie, "text", F.col("child").alias("node"), F.lit(0).alias("skipped")))
+    dropped = (passing.filter((depth < F.col("size")) & (letter(depth + 1) != letter(depth + 2)))
+               .select("backward", F.col("size") - 1, "text", "node", F.lit(1)))
+    replaced.union(dropped).write.parquet(f"{folder}/0")
+    levels = [f"{folder}/0"]
+    while True:
+        # All walkers go down one level. Those whose next edge is missing end here.
+        reached = spark.read.parquet(levels[-1])
+        walking = reached.filter(~F.endswith("node", F.lit(END)))
+        if walking.isEmpty():
+            break
+        step = walking.withColumn("child", F.concat("node", letter(depth + F.col("skipped") + 1)))
+        levels.append(f"{folder}/{len(levels)}")
+        step.join(edges, [*trie, "child"]).select(*trie, "text", F.col("child").alias("node"), "skipped").write.parquet(levels[-1])
     plain = lambda c: F.when(F.col("backward"), F.reverse(F.rtrim(c, F.lit(END)))).otherwise(F.rtrim(c, F.lit(END)))
-    done = spark.read.schema(walking).parquet(*levels).filter(F.endswith("node", F.lit(END)))
+    done = spark.read.parquet(*levels).filter(F.endswith("node", F.lit(END)))
     return done.select(plain(F.col("text")).alias("a"), plain(F.col("node")).alias("b"))
 
 
