@@ -3,11 +3,12 @@
 A text is the series of its five-word shingles, repeats numbered. A sketch takes
 the few shingles with the lowest hashes and keeps the order in which they stand,
 so two texts get the same sketch mostly if one can be edited into the other in a
-few places. Texts that share a sketch are compared by aligning their shingles in
-a band around the diagonal, and those that are similar enough form groups.
+few places. Texts that share a sketch are compared by aligning their words in a band
+around the diagonal, and those that have enough words in common form groups.
 
 A short text has too few shingles for sketches to differ, so short texts are also
-compared wherever they share one of the rare shingles that similar ones must share.
+compared wherever they share one of the rare shingles that texts with similar sets of
+shingles must share.
 """
 
 from __future__ import annotations
@@ -21,29 +22,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
-from barsmith.llm.words import WordSpans, mix, number_repeats, shingles, text_blocks
+from barsmith.llm.words import SHINGLE_WORDS, WordSpans, mix, number_repeats, shingles, text_blocks
 from barsmith.session import materialise
 
 SIMILARITY = 0.8
 #: Shingles in a sketch, sketches of a text, and how many of these are looked at
 #: first. Texts in crowds that the first level can't part go to the next one,
 #: whose longer sketches only closer texts share.
-LEVELS = ((4, 20, 3), (8, 64, 64), (16, 256, 256))
-#: Similar texts of up to so many shingles are all found, whatever their sketches.
+LEVELS = ((2, 20, 3), (6, 48, 48), (16, 256, 256))
+#: Texts of up to so many shingles are found for certain if their shingles are similar.
 SHORT = 50
 #: Texts that share a sketch are compared in cells of about so many.
 CELL = 4
 #: Texts in a block when pairs are compared; a task holds two blocks at a time.
 BLOCK = 1000
+#: Bytes of word hashes in a block when the texts of a crowd are compared with each other.
+CROWD_BYTES = 4 << 20
 #: Stands for a null doc_id.
 NO_ID = 2**63 - 1
 
 
-def shingle_series(block: list[bytes]) -> list[np.ndarray]:
-    """The numbered shingles of each text, in their order."""
+def word_series(block: list[bytes]) -> list[np.ndarray]:
+    """The hashes of each text's words, in 32 bits."""
     spans = WordSpans(block)
-    hashes = spans.hashes()
-    return [number_repeats(shingles(hashes[a:b])) for a, b in zip(spans.offsets[:-1], spans.offsets[1:])]
+    hashes = spans.hashes().astype(np.uint32)
+    return [hashes[a:b] for a, b in zip(spans.offsets[:-1], spans.offsets[1:])]
+
+
+def shingle_series(words: np.ndarray) -> np.ndarray:
+    """The numbered shingles of a series of words, in their order."""
+    return number_repeats(shingles(words.astype(np.uint64)))
 
 
 def sketch(series: np.ndarray, length: int, count: int) -> np.ndarray:
@@ -63,57 +71,81 @@ def sketch(series: np.ndarray, length: int, count: int) -> np.ndarray:
     return mix(keys).view(np.int64)
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shared shingles in the same order, over all shingles of both, or 0 if that
-    is below ``least``. Shingles are only matched within the band that a
-    similarity of ``least`` leaves."""
-    total = len(a) + len(b)
-    needed = least * total / (1 + least)
-    if min(len(a), len(b)) < needed - 1e-9:
+def _words_in_place(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> int:
+    """Words of ``a`` that equal the word of ``b`` beside them, as the last common shingle
+    before them (for the first words, the first one) lays the texts side by side."""
+    position = np.arange(len(a))
+    last = np.maximum(np.searchsorted(at_a, position, "right") - 1, 0)
+    beside = position + (at_b - at_a)[last]
+    inside = (beside >= 0) & (beside < len(b))
+    return int((a[inside] == b[beside[inside]]).sum())
+
+
+def aligned_similarity(a: tuple, b: tuple, least: float = SIMILARITY) -> float:
+    """The share of the longer text's words that the texts have in common in the same
+    order, or 0 if that is below ``least``. Each text is given as its words and shingles.
+
+    Shingles in common, in the same order and within the band that ``least`` leaves, lay
+    the texts side by side; the words between them are compared in place."""
+    (words_a, grams_a), (words_b, grams_b) = a, b
+    longer, shorter = max(len(words_a), len(words_b)), min(len(words_a), len(words_b))
+    if shorter < least * longer - 1e-9:
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, at_a, at_b = np.intersect1d(grams_a, grams_b, assume_unique=True, return_indices=True)
     order = np.argsort(at_a)
+    order = order[np.abs(at_a[order] - at_b[order]) <= (1 - least) * longer + 1e-9]
     at_a, at_b = at_a[order], at_b[order]
-    path = at_b[np.abs(at_a - at_b) <= total - 2 * needed + 1e-9]
-    if len(path) < needed - 1e-9:
+    if not len(at_a):
         return 0.0
-    if (np.diff(path) > 0).all():
-        shared = len(path)
-    else:  # the longest rising series
-        ends: list[int] = []
-        for x in path.tolist():
-            at = bisect_left(ends, x)
-            ends[at : at + 1] = [x]
-        shared = len(ends)
-    similarity = shared / (total - shared)
-    return similarity if similarity >= least - 1e-9 else 0.0
+    if (np.diff(at_b) <= 0).any():
+        rising = _longest_rise(at_b)
+        at_a, at_b = at_a[rising], at_b[rising]
+    common = min(_words_in_place(words_a, words_b, at_a, at_b), _words_in_place(words_b, words_a, at_b, at_a))
+    return common / longer if common >= least * longer - 1e-9 else 0.0
+
+
+def _longest_rise(values: np.ndarray) -> list[int]:
+    """Positions of a longest rising series within ``values``."""
+    ends: list[int] = []
+    last: list[int] = []
+    before = np.full(len(values), -1)
+    for i, value in enumerate(values.tolist()):
+        at = bisect_left(ends, value)
+        ends[at : at + 1], last[at : at + 1] = [value], [i]
+        before[i] = last[at - 1] if at else -1
+    found, i = [], last[-1]
+    while i >= 0:
+        found.append(i)
+        i = int(before[i])
+    return found[::-1]
 
 
 def _sketches(batches, length: int, count: int):
     for batch in batches:
         for start, block in text_blocks(batch["text"]):
-            part, series = batch.iloc[start : start + len(block)], shingle_series(block)
+            part, series = batch.iloc[start : start + len(block)], [shingle_series(words) for words in word_series(block)]
             yield pd.DataFrame({"doc": part["doc"], "doc_id": part["doc_id"], "size": [len(s) for s in series],
                                 "keys": [sketch(s, length, count) for s in series]})
 
 
 def _longer_sketches(batches, length: int, count: int):
     for batch in batches:
-        yield pd.DataFrame({"doc": batch["doc"], "keys": [sketch(np.frombuffer(s, np.uint64), length, count) for s in batch["series"]]})
+        yield pd.DataFrame({"doc": batch["doc"], "keys": [sketch(shingle_series(np.frombuffer(s, np.uint32)), length, count) for s in batch["series"]]})
 
 
 def _series(batches):
     for batch in batches:
         for start, block in text_blocks(batch["text"]):
             part = batch.iloc[start : start + len(block)]
-            yield pd.DataFrame({"doc": part["doc"], "series": [s.tobytes() for s in shingle_series(block)]})
+            yield pd.DataFrame({"doc": part["doc"], "series": [s.tobytes() for s in word_series(block)]})
 
 
 def _each_shingle(batches):
     for batch in batches:
-        sizes = batch["series"].str.len().to_numpy(np.int64) // 8
-        shingle = np.frombuffer(b"".join(batch["series"]), np.int64)
-        yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), sizes), "size": np.repeat(sizes, sizes), "shingle": shingle})
+        if len(batch):
+            series = [shingle_series(np.frombuffer(s, np.uint32)) for s in batch["series"]]
+            sizes = np.array([len(s) for s in series])
+            yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), sizes), "size": np.repeat(sizes, sizes), "shingle": np.concatenate(series).view(np.int64)})
 
 
 def _compare(batches, least: float):
@@ -126,7 +158,8 @@ def _compare(batches, least: float):
             if at != cell:
                 cell, series = at, {}
             if a == b:
-                series[a] = np.frombuffer(text, np.uint64)
+                words = np.frombuffer(text, np.uint32)
+                series[a] = words, shingle_series(words)
             else:
                 similar[i] = aligned_similarity(series[a], series[b], least) > 0
         yield batch.loc[similar, ["a", "b"]]
@@ -161,13 +194,13 @@ def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def short_pairs(series: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of texts of up to ``SHORT`` shingles that no group has both of,
-    with all that are at least ``least`` similar.
+    with all whose sets of shingles are at least ``least`` similar.
 
     Similar texts of given sizes share so many shingles that one of these is among
     the first few of each, in order of rarity. How few depends on both sizes, so
     texts meet by shingle and sizes.
     """
-    each = series.filter(F.length("series") <= 8 * SHORT).mapInPandas(_each_shingle, "doc long, size long, shingle long")
+    each = series.filter(F.length("series") <= 4 * (SHORT + SHINGLE_WORDS - 1)).mapInPandas(_each_shingle, "doc long, size long, shingle long")
     seen = each.groupBy("shingle").agg(F.count("*").alias("n"))
     rarest = Window.partitionBy("doc").orderBy("n", "shingle")
     ranked = each.join(seen, "shingle").withColumn("rank", F.row_number().over(rarest)).filter("n > 1")
@@ -196,6 +229,46 @@ def find_links(pairs: DataFrame, series: DataFrame, least: float) -> DataFrame:
     return rows.mapInPandas(partial(_compare, least=least), "a long, b long")
 
 
+def _compare_blocks(batches, least: float):
+    """Similar pairs (a, b) of texts from the two blocks of each row; a row without
+    ``others`` compares its block with itself."""
+    for batch in batches:
+        for row in batch.itertuples():
+            one = row.texts if row.others is None else np.concatenate([row.texts, row.others])
+            here = len(one) if row.others is None else len(row.texts)
+            sizes = np.array([len(t["series"]) for t in one])
+            groups = np.array([t["group"] for t in one])
+            # A pair that shares a smaller key is compared there.
+            keys = [np.asarray(t["keys"])[np.asarray(t["keys"]) < row.key] for t in one]
+            held = np.zeros((len(one), len(known := np.unique(np.concatenate(keys)))), np.float32)
+            held[np.repeat(np.arange(len(one)), [len(k) for k in keys]), np.searchsorted(known, np.concatenate(keys))] = 1
+            open_pairs = (groups[:, None] != groups) & (np.minimum.outer(sizes, sizes) >= least * np.maximum.outer(sizes, sizes) - 1e-6) & (held @ held.T == 0)
+            open_pairs = np.triu(open_pairs, 1) if row.others is None else open_pairs[:here, here:]
+            words = [np.frombuffer(t["series"], np.uint32) for t in one]
+            texts = [(w, shingle_series(w)) for w in words]
+            skip = 0 if row.others is None else here
+            found = [(one[i]["doc"], one[j + skip]["doc"]) for i, j in np.argwhere(open_pairs) if aligned_similarity(texts[i], texts[j + skip], least)]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def crowd_links(crowds: DataFrame, series: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of similar texts that share a key of ``crowds`` (key, doc, group) but no group.
+
+    The texts of a key are cut into blocks, and every two blocks meet in one task, which
+    returns only the links. So there is no row for each pair."""
+    texts = crowds.groupBy("doc", "group").agg(F.collect_list("key").alias("keys")).join(series, "doc")
+    each = materialise(texts.select(F.explode("keys").alias("key"), F.struct("doc", "group", "keys", "series").alias("text")))
+    sizes = each.groupBy("key").agg(F.ceil(F.sum(F.length("text.series")) / CROWD_BYTES).cast("int").alias("blocks"))
+    dealt = each.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("text.doc"), "blocks").cast("int"))
+    blocks = dealt.groupBy("key", "blocks", "block").agg(F.collect_list("text").alias("texts"))
+    alone = blocks.select("key", "texts", F.lit(None).cast(blocks.schema["texts"].dataType).alias("others"))
+    split = blocks.filter("blocks > 1")
+    first = split.filter("block < blocks - 1").withColumn("other", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)))
+    second = split.filter("block > 0").select("key", F.col("block").alias("other"), F.col("texts").alias("others"), F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"))
+    met = first.join(second, ["key", "block", "other"]).select("key", "texts", "others")
+    return alone.union(met).mapInPandas(partial(_compare_blocks, least=least), "a long, b long")
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """The texts that aren't null, each under the hash of its text as ``doc``."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
@@ -231,11 +304,10 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             links = materialise(links.union(found))
             groups = connected_components(links).toDF("doc", "group")
     else:
-        # What even the longest sketches leave together is compared pair by pair.
+        # What even the longest sketches leave together is compared block by block.
         crowds = _mixed_crowds(members, groups)
         if not crowds.isEmpty():
-            alike = crowds.withColumns({"size": F.lit(0), "partner": F.lit(0)})
-            links = materialise(links.union(find_links(_pairs_between_groups(alike), series, least)))
+            links = materialise(links.union(crowd_links(crowds, series, least)))
             groups = connected_components(links).toDF("doc", "group")
     found = materialise(find_links(short_pairs(series, groups, least), series, least))
     if not found.isEmpty():
@@ -247,8 +319,8 @@ def group_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """doc_id and ``group`` of every row: the smallest doc_id among the
     documents that are linked to it, directly or through others.
 
-    Equal texts are linked, and so are texts whose shingles are at least
-    ``least`` similar in order. A text of less than five words has one shingle.
+    Equal texts are linked, and so are texts that share a shingle and have at least
+    ``least`` of the longer one's words in common, in order. A text of less than five words has one shingle.
     Null texts and texts without words are alone. Rows that repeat a doc_id
     belong each to the group of their own text.
     """
