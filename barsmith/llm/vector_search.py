@@ -1,10 +1,11 @@
 """Exact search for the vectors with the highest inner product.
 
-Distances to a few pivot vectors are computed once per vector. By the triangle
-inequality they bound each distance between a query and a candidate from below,
-and so the inner product from above. Candidates are scored in the order of their
-bounds until no bound left can reach the results found. Queries and candidates
-meet in blocks of fixed size, so memory doesn't grow with either.
+Distances to many pivots are computed once per vector. The pivots stand at right angles to
+each other, so the distances tell where a vector lies in the space that the pivots span, and
+how far outside. For a query and a candidate this bounds their distance from below, and so
+their inner product from above. Candidates with the highest bounds are scored first, then only
+those whose bound can still reach the results found. Queries and candidates meet in
+blocks of fixed size, so memory doesn't grow with either.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql.window import Window as W
 
 from barsmith.session import materialise
 
-PIVOTS = 24
+PIVOTS = 48
 PIVOT_SAMPLE = 2_000
 QUERY_BLOCK, CANDIDATE_BLOCK = 1_024, 4_096
-SCORED_AT_ONCE = 256
+#: Candidates of a block that are scored before any is ruled out.
+SCORED_FIRST = 32
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -35,18 +37,14 @@ def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Vectors far from each other, out of a sample of ``PIVOT_SAMPLE``; each is
-    the farthest from those before it. Any pivots give exact results."""
+    """Pivots of length 1 at right angles to each other, in the directions in which a
+    sample of ``PIVOT_SAMPLE`` vectors is longest. Any pivots give exact results."""
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toPandas()["vector"]
-    rows = np.zeros((len(sample), width))
-    for i, vector in enumerate(sample):
-        rows[i, : len(vector)] = vector
-    chosen, nearest = [], np.full(len(rows), np.inf)
-    while len(chosen) < min(count, len(rows)):
-        chosen.append(int(np.argmax(nearest)))
-        nearest = np.minimum(nearest, np.linalg.norm(rows - rows[chosen[-1]], axis=1))
-    return rows[chosen]
+    if not len(sample):
+        return np.zeros((0, width))
+    rows = _padded(sample, width).astype(float)
+    return np.linalg.eigh(rows.T @ rows)[1].T[::-1][:count]
 
 
 def _padded(vectors, width: int) -> np.ndarray:
@@ -63,10 +61,18 @@ def _with_pivot_distances(batches, pivots: np.ndarray):
     for batch in batches:
         if len(batch):
             rows = _padded(batch["vector"], pivots.shape[1])
-            far = np.stack([np.linalg.norm(rows - p, axis=1) for p in pivots], axis=1)
+            square = (rows.astype(float) ** 2).sum(axis=1)
+            far = np.sqrt(np.maximum(square[:, None] + 1 - 2 * (rows @ pivots.T), 0))
             yield batch.assign(vector=list(rows), distances=list(far))
 
 
+def _located(rows: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Where rows lie in the space of the pivots, by their distances, and last how far outside."""
+    square = (rows**2).sum(axis=1)
+    along = (square[:, None] + 1 - distances**2) / 2
+    return np.column_stack([along, np.sqrt(np.maximum(square - (along**2).sum(axis=1), 0))])
+
+
 def _blocks(table: DataFrame, rows: int, size: int, name: str) -> tuple[DataFrame, int]:
     """Rows packed into blocks of about ``size``, and how many there are."""
     count = max(1, -(-rows // size))
@@ -76,39 +82,40 @@ def _blocks(table: DataFrame, rows: int, size: int, name: str) -> tuple[DataFram
                          F.flatten("items.distances").alias(f"{name}_distances")), count
 
 
-def best_in_block(query: np.ndarray, own_id: int, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
-    """Ids and scores of one query's ``k`` best candidates of a block, and how
-    many were scored. ``bounds``: no candidate's score is above its own."""
-    order = np.argsort(-bounds)
-    found_ids, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for start in range(0, len(order), SCORED_AT_ONCE):
-        if len(found) == k and bounds[order[start]] < found[-1]:
-            return found_ids, found, start
-        part = order[start : start + SCORED_AT_ONCE]
-        part = part[ids[part] != own_id]
-        found_ids = np.concatenate([found_ids, ids[part]])
-        found = np.concatenate([found, vectors[part] @ query])
-        best = np.lexsort((found_ids, -found))[:k]
-        found_ids, found = found_ids[best], found[best]
-    return found_ids, found, len(order)
+def best_in_block(query: np.ndarray, own_id: int, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floor: float) -> tuple:
+    """Ids and scores of one query's ``k`` best candidates of a block that reach ``floor``, and
+    how many were scored. ``bounds``: no candidate's score is above its own."""
+    first = np.argpartition(-bounds, SCORED_FIRST)[:SCORED_FIRST] if len(bounds) > SCORED_FIRST else np.arange(len(bounds))
+    scores = np.sort((vectors[first] @ query)[ids[first] != own_id])
+    if len(scores) >= k:
+        floor = max(floor, scores[-k])
+    left = np.flatnonzero((bounds >= floor) & (ids != own_id))
+    found = vectors[left] @ query
+    best = np.lexsort((ids[left], -found))[:k]
+    return ids[left[best]], found[best], len(left)
 
 
 def _search(batches, k: int):
+    floors: dict[int, np.ndarray] = {}  # for each block of queries, scores that k candidates reach
     for batch in batches:
         for pair in batch.itertuples():
             queries, ids = np.asarray(pair.queries_ids), np.asarray(pair.candidates_ids)
             q = np.asarray(pair.queries_vectors).reshape(len(queries), -1)
             x = np.asarray(pair.candidates_vectors).reshape(len(ids), -1)
-            q_far = np.asarray(pair.queries_distances).reshape(len(queries), -1)
-            x_far = np.asarray(pair.candidates_distances).reshape(len(ids), -1).T.copy()
-            q_square, x_square = (q.astype(float) ** 2).sum(axis=1), (x.astype(float) ** 2).sum(axis=1)
+            at_q = _located(q.astype(float), np.asarray(pair.queries_distances).reshape(len(queries), -1))
+            at_x = _located(x.astype(float), np.asarray(pair.candidates_distances).reshape(len(ids), -1))
+            lengths = np.linalg.norm(at_q, axis=1)[:, None] * np.linalg.norm(at_x, axis=1)
+            # A little more than the exact bound, for rounding.
+            bounds = at_q @ at_x.T + 1e-6 * (lengths + 1)
+            if lengths.max() < 2**52:  # whole numbers of this size are exact as doubles, and faster
+                q, x = q.astype(float), x.astype(float)
+            floor = floors.setdefault(pair.queries, np.full(len(queries), -np.inf))
             out = []
             for i, query in enumerate(queries):
-                least = np.abs(x_far - q_far[i][:, None]).max(axis=0)
-                # A little more than the exact bound, for rounding.
-                bounds = (q_square[i] + x_square - least**2) / 2 + 1e-6 * (q_square[i] + x_square + 1)
-                found_ids, found, _ = best_in_block(q[i], query, bounds, ids, x, k)
-                out.append(pd.DataFrame({"query_id": query, "vec_id": found_ids, "score": found}))
+                found_ids, found, _ = best_in_block(q[i], query, bounds[i], ids, x, k, floor[i])
+                if len(found) == k:
+                    floor[i] = max(floor[i], found[-1])
+                out.append(pd.DataFrame({"query_id": query, "vec_id": found_ids, "score": found.astype(np.int64)}))
             yield pd.concat(out)
 
 
@@ -133,7 +140,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
     # Each block is sent to the blocks of the other side, under the pair's own key.
     left = left.withColumn("candidates", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_right - 1).cast("long"))))
     right = right.withColumn("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_left - 1).cast("long"))))
-    pairs = left.join(right, ["queries", "candidates"]).drop("queries", "candidates")
+    pairs = left.join(right, ["queries", "candidates"]).drop("candidates")
     found = pairs.mapInPandas(partial(_search, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
