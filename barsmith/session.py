@@ -110,6 +110,12 @@ def bounded_broadcast(df, limit: int = BROADCAST_ROW_LIMIT):
     return F.broadcast(materialised) if materialised.count() <= limit else materialised
 
 
+def remove_dir(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the caller got from ``fresh_dir`` and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A path of its own under the shared folder, for the writer to create."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

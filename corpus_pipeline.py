@@ -15,7 +15,7 @@ from barsmith.llm.decontamination import drop_contaminated
 from barsmith.llm.mixing import mix_sources, mixed_texts
 from barsmith.llm.near_duplicates import drop_copies
 from barsmith.llm.toxicity import learned_labels
-from barsmith.session import fresh_dir
+from barsmith.session import fresh_dir, remove_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,4 +60,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, folder).write.parquet(f"{place}/{number}")
         docs = spark.read.parquet(f"{place}/{number}")
+        if number > 1:
+            remove_dir(spark, f"{place}/{number - 1}")
     return docs
