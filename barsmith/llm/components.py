@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.session import fresh_dir, materialise
+from barsmith.session import fresh_dir, materialise, remove_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,6 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(links.filter("a <> b").distinct())
     least = nodes.groupBy("root").agg(F.min("node").alias("component"))
     found = materialise(nodes.join(least, "root").select("node", "component"))
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    remove_dir(spark, folder)
     return found

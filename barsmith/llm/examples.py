@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.words import WordSpans, mix, shingles, text_blocks
 
-#: Longer texts aren't learned from; they are scored whole all the same.
+#: Of a longer text one piece of so many characters is learned from; it is scored whole all the same.
 MAX_CHARS = 12_000
 
 
@@ -37,7 +37,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     parts = [labels.filter(F.col("label") == label).orderBy(*order).limit(per_label) for label in sorted(shares)]
     chosen = reduce(DataFrame.unionAll, parts)
     # At most ``per_label`` rows for each label, so this side is small for any corpus.
-    rows = (docs.select("doc_id", "text").filter(F.length("text") <= MAX_CHARS)
+    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - MAX_CHARS, F.lit(0)) + 1).cast("int")
+    rows = (docs.select("doc_id", F.substring("text", start, F.lit(MAX_CHARS)).alias("text")).filter("text is not null")
             .join(F.broadcast(chosen), "doc_id").toPandas())
     rows = rows.sort_values(["doc_id", "text"]).drop_duplicates("doc_id")
     rows = rows.sample(frac=1, random_state=7).reset_index(drop=True)

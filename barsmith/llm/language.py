@@ -7,7 +7,6 @@ that part them, and the language that wins most pairs is taken.
 
 from __future__ import annotations
 
-import re
 from functools import partial
 from itertools import combinations
 
@@ -33,7 +32,6 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNDETERMINED = "und"
 PER_LANGUAGE = 700
 SLOTS = 4_096
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_features(block: list[bytes]) -> np.ndarray:
@@ -118,7 +116,7 @@ def _predict(batches, model):
             language, chance = model.value.predict(block)
             languages.append(language)
             chances.append(chance)
-        known = np.array([isinstance(text, str) and bool(LETTER.search(text)) for text in batch["text"]], bool)
+        known = np.array([isinstance(text, str) and any(map(str.isalpha, text)) for text in batch["text"]], bool)
         yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": np.where(known, np.concatenate(languages), UNDETERMINED),
                             "score": np.where(known, np.concatenate(chances), 0.0)})
 

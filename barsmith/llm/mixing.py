@@ -128,12 +128,13 @@ def _last_copy(queue: DataFrame, budget: float, cells: int) -> tuple:
 def mixed_texts(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
     """The documents that a mix takes, whole, with all their columns and the
     number of ``copies`` that the mix holds; of rows that repeat doc_id and
-    length each gets the largest number."""
+    length each gets the largest number. A column ``copies`` of the documents is replaced."""
     copies = F.max(F.expr("taken div size")).alias("copies")
     mix = mix.filter("taken > 0").groupBy("doc_id", "place", "size").agg(copies)
     rows = docs.select(F.struct("*").alias("row"), _place(seed).alias("place"), word_count(F.col("text")).alias("size"))
     same = (rows["place"] == mix["place"]) & (rows["size"] == mix["size"]) & rows["row.doc_id"].eqNullSafe(mix["doc_id"])
-    return rows.join(mix, same).select("row.*", "copies")
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copies"]
+    return rows.join(mix, same).select(*kept, "copies")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,12 +134,12 @@ def quality_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     text is of quality, by what documents in ``labels`` (doc_id, label) teach.
 
     Null and empty texts get the score of an empty chunk. Where only one label
-    was seen, every text gets it; with no labels at all, 1.
+    is in the sample, every text gets it; with none at all, 1.
     """
     sample, shares = sample_examples(docs, labels, PER_LABEL)
     network = ByteNetwork()
     if sample["label"].nunique() < 2:
-        return lambda text: F.lit(float(next(iter(shares), 1)))
+        return lambda text: F.lit(float(next(iter(sample["label"]), 1)))
     network.fit(list(sample["text"]), sample["label"].to_numpy(float), shares[1] / (shares[0] + shares[1]))
     shared = docs.sparkSession.sparkContext.broadcast(network)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.session import fresh_dir, materialise
+from barsmith.session import fresh_dir, materialise, remove_dir
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -80,7 +80,9 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
         step.join(edges, [*trie, "child"]).select(*trie, "text", F.col("child").alias("node"), "skipped").write.parquet(levels[-1])
     plain = lambda c: F.when(F.col("backward"), F.reverse(F.rtrim(c, F.lit(END)))).otherwise(F.rtrim(c, F.lit(END)))
     done = spark.read.parquet(*levels).filter(F.endswith("node", F.lit(END)))
-    return done.select(plain(F.col("text")).alias("a"), plain(F.col("node")).alias("b"))
+    pairs = materialise(done.select(plain(F.col("text")).alias("a"), plain(F.col("node")).alias("b")))
+    remove_dir(spark, folder)
+    return pairs
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from math import log
 import numpy as np
 from pyspark.sql import functions as F
 
+from barsmith.llm.approximate_search import nearest, usable_vectors
 from barsmith.llm.url_filter import CALIBRATION_FOLDS, MAX_ORDER, judge_urls
 from barsmith.llm.vector_search import integer_vectors, top_matches
 from barsmith.llm.web_archive import payload_digest, read_archives, write_archives
@@ -83,3 +84,26 @@ def test_urls_are_scored_by_exact_counts_of_all_their_contexts(spark):
     # The threshold is taken off every score alike.
     offsets = [expected[i] - found[i] for i in found]
     assert max(offsets) - min(offsets) < 1e-9
+
+
+def test_approximate_search_finds_most_neighbours(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, (draw.normal(size=16) * draw.uniform(0.5, 2)).tolist()) for i in range(1_500)]
+    rows += [(1_500 + i, rows[0][1]) for i in range(60)]  # copies of one vector
+    odd = [(2_000, None), (2_020, [0.0] * 16), (2_040, [1.0, None]), (2_060, [float("inf")]), (2_080, [])]
+    vectors = usable_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
+    table = np.array([v for _, v in rows])
+    found = {}
+    for r in nearest(vectors.filter("vec_id % 20 = 0"), vectors).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert set(found) == set(range(0, 1_560, 20)) and all(len(f) == 20 for f in found.values())
+    hits = 0
+    for query, near in found.items():
+        scores = table @ table[query]
+        assert query not in dict(near) and near == sorted(near, key=lambda x: (-x[1], x[0]))
+        assert np.allclose([s for _, s in near], [scores[i] for i, _ in near], rtol=1e-12)
+        hits += sum(s >= np.sort(np.delete(scores, query))[-20] - 1e-9 for _, s in near)
+    assert hits >= 0.9 * 20 * len(found)
+    few = vectors.filter("vec_id < 3")
+    assert [(r["query_id"], r["rank"]) for r in nearest(few.filter("vec_id = 0"), few).collect()] == [(0, 1), (0, 2)]
+    assert nearest(vectors, vectors.limit(0)).count() == 0 == nearest(vectors.limit(0), vectors).count()
