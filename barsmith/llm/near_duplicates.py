@@ -26,10 +26,9 @@ from barsmith.llm.words import SHINGLE_WORDS, WordSpans, mix, number_repeats, sh
 from barsmith.session import materialise
 
 SIMILARITY = 0.8
-#: Shingles in a sketch, sketches of a text, and how many of these are looked at
-#: first. Texts in crowds that the first level can't part go to the next one,
-#: whose longer sketches only closer texts share.
-LEVELS = ((2, 20, 3), (6, 48, 48), (16, 256, 256))
+#: Shingles in a sketch and sketches of a text. Texts in crowds that the first level
+#: can't part go to the next one, whose longer sketches only closer texts share.
+LEVELS = ((2, 20), (12, 128))
 #: Texts of up to so many shingles are found for certain if their shingles are similar.
 SHORT = 50
 #: Texts that share a sketch are compared in cells of about so many.
@@ -166,9 +165,9 @@ def _compare(batches, least: float):
 
 
 def shared_sketches(sketched: DataFrame) -> DataFrame:
-    """doc, place and key of each sketch that other texts have too, out of
+    """doc and key of each sketch that other texts have too, out of
     ``sketched`` (doc, keys). Most sketches are one text's alone."""
-    each = sketched.select("doc", F.posexplode("keys").alias("place", "key"))
+    each = sketched.select("doc", F.explode("keys").alias("key"))
     shared = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     return materialise(each.join(shared, "key", "left_semi"))
 
@@ -280,38 +279,36 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     the smallest doc_id that has it and its ``group``, which is one of the group's texts."""
     texts = _numbered(docs)
     schema = "doc long, doc_id long, size long, keys array<long>"
-    length, count, _ = LEVELS[0]
+    length, count = LEVELS[0]
     sketched = texts.mapInPandas(partial(_sketches, length=length, count=count), schema).filter(F.size("keys") > 0)
     # Of equal texts one stands for all from here on.
     kept = materialise(sketched.groupBy("doc").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.min("keys").alias("keys")))
     groups = kept.sparkSession.createDataFrame([], "doc long, group long")
-    links = kept.sparkSession.createDataFrame([], "a long, b long")
+    links = more = kept.sparkSession.createDataFrame([], "a long, b long")
     members = shared_sketches(kept.select("doc", "keys"))
     # Only short texts and those that share a sketch are read again; most are neither.
     sharing = members.select("doc").union(kept.filter(F.col("size") <= SHORT).select("doc")).distinct()
     texts = texts.join(kept.join(sharing, "doc").select("doc", "doc_id"), ["doc", "doc_id"], "left_semi")
     series = texts.select("doc", "text").mapInPandas(_series, "doc long, series binary")
     series = materialise(series.groupBy("doc").agg(F.first("series").alias("series")))
-    for level, (length, count, first) in enumerate(LEVELS):
+    for level, (length, count) in enumerate(LEVELS):
         if level:
             crowds = _mixed_crowds(members, groups)
             if crowds.isEmpty():
                 break
             again = series.join(crowds.select("doc").distinct(), "doc").mapInPandas(partial(_longer_sketches, length=length, count=count), "doc long, keys array<long>")
             members = shared_sketches(materialise(again))
-        for part in [F.col("place") < first] + ([F.col("place") >= first] if first < count else []):
-            found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), series, least)
-            links = materialise(links.union(found))
-            groups = connected_components(links).toDF("doc", "group")
+        found = find_links(candidate_pairs(members, groups), series, least)
+        links = materialise(links.union(found))
+        groups = connected_components(links).toDF("doc", "group")
     else:
         # What even the longest sketches leave together is compared block by block.
         crowds = _mixed_crowds(members, groups)
         if not crowds.isEmpty():
-            links = materialise(links.union(crowd_links(crowds, series, least)))
-            groups = connected_components(links).toDF("doc", "group")
-    found = materialise(find_links(short_pairs(series, groups, least), series, least))
-    if not found.isEmpty():
-        groups = connected_components(links.union(found)).toDF("doc", "group")
+            more = crowd_links(crowds, series, least)
+    more = materialise(more.union(find_links(short_pairs(series, groups, least), series, least)))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more)).toDF("doc", "group")
     return kept.select("doc", "doc_id").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
 
