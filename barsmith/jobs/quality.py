@@ -333,3 +333,42 @@ FROM g WHERE abs(round(gap, 6)) >= 0.01
 
 AUDIT_REPORT_SQL = (f"SELECT 'daily' AS scope, * FROM ({AUDIT_DAILY_SQL}) d UNION ALL "
                     f"SELECT 'history' AS scope, * FROM ({AUDIT_HISTORY_SQL}) h")
+
+
+def consolidate_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One best stock minute-bar table from both feeds, each bar from one of them."""
+    return stores.consolidated_bars(_t(spark, root, "feed_a_minute"), _t(spark, root, "feed_b_minute"),
+                                    _t(spark, root, "universe_codes"), _t(spark, root, "trade_days"))
+
+
+CONSOLIDATE_BARS_SQL = _STORES + """
+, alls AS (
+  SELECT 'A' AS source, symbol, exchange, datetime, volume, open_price, high_price, low_price, close_price, turnover FROM s1
+  UNION ALL
+  SELECT 'B', symbol, exchange, datetime - INTERVAL 1 MINUTE, volume, open_price, high_price, low_price, close_price, turnover FROM m)
+SELECT symbol, exchange, datetime, '1m' AS interval, volume, open_price, high_price, low_price, close_price, turnover,
+       0.0 AS open_interest, source
+FROM alls
+WHERE open_price > 0 AND high_price > 0 AND low_price > 0 AND close_price > 0
+  AND CAST(datetime AS DATE) IN (SELECT CAST(datetime AS DATE) FROM trade_days)
+QUALIFY row_number() OVER (PARTITION BY symbol, exchange, datetime ORDER BY source) = 1
+"""
+
+
+def tick_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stock minute bars built from trade prints."""
+    return stores.tick_bars(_t(spark, root, "ticks"), _t(spark, root, "trade_days"), quality.SESSION_MINUTES)
+
+
+TICK_BARS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (trade_id) *, date_trunc('minute', ts) AS datetime FROM ticks
+  WHERE price > 0 AND CAST(ts AS DATE) IN (SELECT CAST(datetime AS DATE) FROM trade_days)
+    AND (strftime(ts, '%H:%M') BETWEEN '09:30' AND '11:29' OR strftime(ts, '%H:%M') BETWEEN '13:00' AND '14:59'))
+SELECT split_part(symbol, '.', 1) AS symbol,
+       CASE WHEN symbol LIKE '%.XSHG' THEN 'SSE' WHEN symbol LIKE '%.XSHE' THEN 'SZSE' ELSE '' END AS exchange,
+       datetime, '1m' AS interval, CAST(sum(qty) AS DOUBLE) AS volume, arg_min(price, (ts, trade_id)) AS open_price,
+       max(price) AS high_price, min(price) AS low_price, arg_max(price, (ts, trade_id)) AS close_price,
+       sum(price * qty) AS turnover, 0.0 AS open_interest, count(*) AS trades
+FROM t GROUP BY t.symbol, datetime
+"""

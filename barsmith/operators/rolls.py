@@ -153,6 +153,39 @@ def roll_history(bars: DataFrame, calendar: DataFrame, cooldown: int = COOLDOWN_
             .applyInPandas(make_fold(cooldown, same_day, threshold, on_missing), FOLD_OUTPUT))
 
 
+def make_resumed_fold(cooldown: int = COOLDOWN_DAYS):
+    """As ``make_fold``, but starting from each product's ``incumbent`` and ``last_record_date``."""
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["date", "order_book_id"])
+        first = pdf.iloc[0]
+        known = isinstance(first["incumbent"], str)
+        state = RollState(first["incumbent"], as_date(first["last_record_date"])) if known else RollState()
+        events = []
+        for d, day in pdf.groupby("date", sort=True):
+            events.append(decide_day(day, state, as_date(d), as_date(day["next_day"].iloc[0]), float(first["m"]), first["label"], cooldown))
+        return pd.DataFrame([e for e in events if e], columns=[f.name for f in FOLD_OUTPUT.fields])
+
+    return fold
+
+
+def continue_ledger(bars: DataFrame, calendar: DataFrame, ledger: DataFrame, after: str, until: str | None = None) -> DataFrame:
+    """The events that a stored ledger lacks, of all trading days later than ``after`` up to ``until``.
+
+    Each product goes on from its latest stored row. The days since then brought no event, or it
+    would be stored, so judging them again changes nothing: the ledger alone says where to go on.
+    """
+    state = ledger.groupBy(F.col("order_book_id").alias("label")).agg(
+        F.max_by(F.struct("to_contract", "book_closure_date"), "book_closure_date").alias("last"))
+    state = state.select("label", F.col("last.to_contract").alias("incumbent"), F.col("last.book_closure_date").alias("last_record_date"))
+    days = fold_input(bars, calendar).where(F.col("date") > F.lit(after).cast("date"))
+    if until is not None:
+        days = days.where(F.col("date") <= F.lit(until).cast("date"))
+    # One row per product.
+    open_days = days.join(F.broadcast(state), "label", "left").where("last_record_date IS NULL OR date > last_record_date")
+    return open_days.groupBy("product").applyInPandas(make_resumed_fold(), FOLD_OUTPUT)
+
+
 def roll_intervals(rolls: DataFrame) -> DataFrame:
     """Per ledger product, each roll's validity: from its ex-date until the
     next roll's ex-date (exclusive)."""

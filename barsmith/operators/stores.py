@@ -15,6 +15,7 @@ from barsmith import schemas
 from barsmith.functions import codes, times
 from barsmith.operators import adjust
 from barsmith.operators import bars as bar_ops
+from barsmith.operators import calendar as cal
 from barsmith.operators import futures as fut
 from barsmith.sources import feeds
 
@@ -92,6 +93,55 @@ def feed_b_bars(feed_b: DataFrame, universe: DataFrame) -> DataFrame:
     return with_open_interest(shifted)
 
 
+def consolidated_bars(feed_a: DataFrame, feed_b: DataFrame, universe: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The best bar for each wanted stock and minute of a trading day: feed A's if
+    all its prices are there and above 0, else feed B's on the same terms.
+
+    All values of a bar come from the feed named in ``source``; nothing is filled.
+    Both feeds meet on the whole bar key, so no busy stock gathers in one task.
+    """
+    values = ["volume", *schemas.PRICE_COLUMNS, "turnover"]
+    rows = bar_ops.normalize_feed_b_bars(wanted_feed_b(feed_b, universe)).drop("interval")
+    once = bar_ops.by_series_day(rows).dropDuplicates(["symbol", "exchange", bar_ops.DAY, "datetime"])
+    second = bar_ops.merge_session_open(once).withColumn("datetime", times.bar_start("datetime"))
+    usable = F.lit(True)
+    for price in schemas.PRICE_COLUMNS:
+        usable = usable & (F.col(price) > 0)
+    key = ["symbol", "exchange", "datetime"]
+    a, b = (bars.where(usable).select(*key, F.struct(F.lit(name).alias("source"), *values).alias(name))
+            for name, bars in (("A", vendor_bars(feed_a, universe)), ("B", second)))
+    best = a.join(b, key, "full").select(*key, F.coalesce("A", "B").alias("bar"))
+    days = F.broadcast(cal.calendar_days(calendar).select("day"))
+    return (best.join(days, F.to_date("datetime") == F.col("day"), "left_semi")
+            .select(*key, F.lit("1m").alias("interval"), *[F.col(f"bar.{v}").alias(v) for v in values],
+                    F.lit(0.0).alias("open_interest"), F.col("bar.source").alias("source")))
+
+
+def tick_bars(ticks: DataFrame, calendar: DataFrame, sessions: list[tuple[int, int]]) -> DataFrame:
+    """Stock minute bars from trade prints in the ``sessions`` (minutes after midnight)
+    of trading days, with the number of ``trades``. Prints without a price above 0 don't count.
+
+    A print delivered again has the same symbol and minute, so repeats are dropped on the
+    partitioning by symbol and minute that the bars are built on: ticks are shuffled once.
+    """
+    days = F.broadcast(cal.calendar_days(calendar).select("day"))
+    minute = times.minute_of_day("ts")
+    open_now = F.lit(False)
+    for start, end in sessions:
+        open_now = open_now | ((minute >= start) & (minute < end))
+    counted = (ticks.where((F.col("price") > 0) & open_now).join(days, F.to_date("ts") == F.col("day"), "left_semi")
+               .withColumn("datetime", F.date_trunc("minute", "ts").cast("timestamp_ntz")))
+    once = counted.repartition("symbol", "datetime").dropDuplicates(["symbol", "datetime", "trade_id"])
+    order = F.struct("ts", "trade_id")
+    bars = once.groupBy("symbol", "datetime").agg(
+        F.sum("qty").cast("double").alias("volume"), F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"), F.min("price").alias("low_price"), F.max_by("price", order).alias("close_price"),
+        F.sum(F.col("price") * F.col("qty")).alias("turnover"), F.count("*").alias("trades"))
+    return bars.select(codes.code_symbol("symbol").alias("symbol"), codes.code_exchange("symbol").alias("exchange"), "datetime",
+                       F.lit("1m").alias("interval"), "volume", *schemas.PRICE_COLUMNS, "turnover",
+                       F.lit(0.0).alias("open_interest"), "trades")
+
+
 def futures_bars(feed_a: DataFrame, products: DataFrame) -> DataFrame:
     """Continuous futures minute bars, latest delivery per bar."""
     feed = feed_a.where(F.col("order_book_id").rlike("^[A-Za-z]+888$"))

@@ -31,6 +31,9 @@ FEEDS: dict[str, T.StructType] = {
         ("order_book_id", S), ("date", DT), ("open", D), ("high", D), ("low", D),
         ("close", D), ("settlement", D), ("volume", D), ("open_interest", D),
         ("total_turnover", D)),
+    "contract_minute": _struct(
+        ("order_book_id", S), ("datetime", TS), ("open", D), ("high", D), ("low", D),
+        ("close", D), ("volume", D), ("total_turnover", D), ("open_interest", D)),
     "contract_listings": _struct(
         ("product", S), ("contract", S), ("listed_date", DT), ("delisted_date", DT)),
     "futures_factors": _struct(

@@ -9,9 +9,9 @@ import os
 import duckdb
 import pytest
 
-from barsmith.jobs import actions, calendar, futures, quality, stocks, tables
+from barsmith.jobs import actions, calendar, contracts, futures, quality, stocks, tables
 
-MODULES = [stocks, calendar, actions, futures, quality, tables]
+MODULES = [stocks, calendar, actions, futures, quality, tables, contracts]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 
