@@ -134,6 +134,19 @@ def check_price_gap(left: DataFrame, right: DataFrame, tolerance: float = PRICE_
                              F.col("datetime"), F.col("gap"), 0))
 
 
+def audit_stored_day(first: DataFrame, second: DataFrame, universe: DataFrame, day: str) -> DataFrame:
+    """Faults of one day in two stored bar tables, as they stand: wanted stocks without bars, bar
+    counts, disagreement between the tables, and how many bars of ``first`` have a zero or missing price.
+
+    ``first`` and ``second`` are the day's bars, read with ``tables.scan_bars``, which reads
+    only the partitions of that day's month. They are few, and are kept for all checks."""
+    first = materialise(first)
+    day_key = times.date_int(F.lit(day).cast("date"))
+    zero = first.where(bad_price()).agg(F.count("*").alias("n")).where("n > 0")
+    return (check_missing_symbols(first, universe, day).unionByName(check_bar_count(first)).unionByName(check_price_gap(first, second))
+            .unionByName(zero.select(*finding("zero_price", None, None, day_key, None, F.col("n"), 0))))
+
+
 def resample_bars(bars: DataFrame) -> DataFrame:
     """Hourly, daily and weekly bars from start-labelled minute bars.
 

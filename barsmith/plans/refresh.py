@@ -343,40 +343,61 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
                          futures_factors: DataFrame, calendar: DataFrame, now: str) -> None:
     """Maintain continuous futures minute bars.
 
-    The window starts after the table's high-water mark and ends per the
-    15:02 cutoff; products whose vendor roll ex-date falls in the window are
-    restated whole (the vendor rebuilt their history). Every other product
-    resumes after its own last stored bar, so evening and weekend bars that came
-    after the last run are loaded, and an added product gets its whole history.
-    Products no longer configured are deleted.
+    The window starts after the table's high-water mark and ends per the 15:02 cutoff.
+    Products whose vendor roll ex-date falls in the window are restated whole (the vendor
+    rebuilt their history), and so are added ones. Every other product resumes after its own last
+    stored bar, so evening and weekend bars that came after the last run are loaded. No bar
+    later than the window is stored, restated or not: the mark never passes a day whose
+    rolls weren't looked at. Products no longer configured are deleted.
     """
-    stored = tables.read_bars(spark, table)
+    stored = tables.read_bars(spark, table).where(F.col("interval") == "1m")
     marks = _checkpointed(stored.groupBy("symbol", "exchange").agg(F.max("datetime").alias("mark")))
     mark = marks.agg(F.max("mark").alias("m")).select(F.to_date("m").alias("mark"))
     start = F.date_sub(F.lit(first_day(feed_a)).cast("date"), 1)
     case = mark.select(F.coalesce("mark", start).alias("mark"),
                        F.lit(now).cast("timestamp_ntz").alias("now"))
-    window = _checkpointed(cal.refresh_window(case, calendar))
-    ws, we = window.select("start_date").scalar(), window.select("end_date").scalar()
+    window = _checkpointed(cal.refresh_window(case, calendar)).first()
+    ws, we = (F.lit(window[c]).cast("date") for c in ("start_date", "end_date"))
     prods = products.dropDuplicates(["product"]).select("product", "exchange")
-    rolled = (futures_factors.where(F.col("ex_date").between(ws, we))
-              .select(F.upper("underlying_symbol").alias("_u")).distinct()
-              .join(prods.withColumn("_u", F.upper("product")), "_u")
-              .select(codes.continuous_symbol("product").alias("symbol"), "exchange"))
-    rolled = _checkpointed(rolled)
-    all_bars = stores.futures_bars(feed_a, products)
-    resumed = (all_bars.where(times.day_of(F.col("datetime") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))) <= we)
-               .join(F.broadcast(marks), ["symbol", "exchange"], "left")
-               .where(F.col("mark").isNull() | (F.col("datetime") > F.col("mark"))).drop("mark"))
-    restated = all_bars.join(F.broadcast(rolled), ["symbol", "exchange"], "left_semi")
-    new = resumed.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti").unionByName(restated)
-    configured = prods.select(codes.continuous_symbol("product").alias("symbol"), "exchange")
-    dropped = (marks.select("symbol", "exchange").join(configured, ["symbol", "exchange"], "left_anti"))
-    drop = _checkpointed(dropped.unionByName(rolled).withColumn("interval", F.lit("1m")))
+    configured = prods.select(codes.continuous_symbol("product").alias("symbol"), "exchange", F.upper("product").alias("_u"))
+    rolled = (futures_factors.where(F.col("ex_date").between(ws, we)).select(F.upper("underlying_symbol").alias("_u")).distinct()
+              .join(configured, "_u").select("symbol", "exchange", "_u"))
+    added = configured.join(marks, ["symbol", "exchange"], "left_anti")
+    whole = _checkpointed(rolled.unionByName(added).distinct())
+    # A bar that ends at midnight belongs to the day it started on.
+    window_feed = feed_a.where(F.col("datetime") < F.date_add(we, 1).cast("timestamp_ntz"))
+    of_whole = F.upper("order_book_id") == F.concat("_u", F.lit("888"))
+    restated = stores.futures_bars(window_feed.join(F.broadcast(whole.select("_u")), of_whole, "left_semi"), products)
+    resuming = marks.join(whole, ["symbol", "exchange"], "left_anti").join(configured.select("symbol", "exchange"), ["symbol", "exchange"])
+    # The feed labels bars by their end, so those after a stored start may begin one minute later.
+    lowest = F.lit(resuming.agg(F.min("mark")).first()[0]).cast("timestamp_ntz")
+    resumed = (stores.futures_bars(window_feed.where(F.col("datetime") > lowest), products)
+               .join(F.broadcast(resuming), ["symbol", "exchange"]).where(F.col("datetime") > F.col("mark")).drop("mark"))
+    dropped = marks.select("symbol", "exchange").join(configured, ["symbol", "exchange"], "left_anti")
+    drop = _checkpointed(dropped.unionByName(whole.select("symbol", "exchange")).withColumn("interval", F.lit("1m")))
+    new, staging = tables.stage(resumed.unionByName(restated))
+    # The new bars of resuming products lie after everything stored for them.
+    tables.rewrite_table(spark, table, new, drop, appendable=resuming.select("symbol", "exchange"), rows_staged=True)
+    tables.drop_table(spark, staging)
+
+
+def change_products(spark: SparkSession, table: str, feed_a: DataFrame, daily: DataFrame, listings: DataFrame,
+                    products: DataFrame, futures_factors: DataFrame, calendar: DataFrame, now: str) -> None:
+    """Bring a table of continuous minute bars and contract daily bars to a changed product list.
+
+    Added products get their whole history in both datasets, dropped ones lose both, and kept
+    ones get what came after their last stored bars. A second run changes nothing.
+    """
+    refresh_futures_bars(spark, table, feed_a, products, futures_factors, calendar, now)
+    series = ["symbol", "exchange"]
+    marks = _checkpointed(tables.read_bars(spark, table).where(F.col("interval") == "d").groupBy(*series).agg(F.max("datetime").alias("mark")))
+    listed = products.select(F.upper("product").alias("_u"), "exchange").distinct()
+    dropped = marks.withColumn("_u", F.upper(codes.contract_product("symbol"))).join(F.broadcast(listed), ["_u", "exchange"], "left_anti")
+    rows = stores.contract_daily_bars(daily, listings, products)
+    new = rows.join(F.broadcast(marks), series, "left").where("mark IS NULL OR datetime > mark").drop("mark")
     new, staging = tables.stage(new)
-    # The new bars of products not restated lie after everything stored for them.
-    kept = configured.join(F.broadcast(rolled), ["symbol", "exchange"], "left_anti")
-    tables.rewrite_table(spark, table, new, drop, appendable=kept, rows_staged=True)
+    tables.rewrite_table(spark, table, new, dropped.select(*series, F.lit("d").alias("interval")),
+                         appendable=new.select(*series, "interval"), rows_staged=True)
     tables.drop_table(spark, staging)
 
 

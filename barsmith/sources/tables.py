@@ -298,6 +298,26 @@ def rewrite_bars(spark: SparkSession, name: str, new_rows: DataFrame | None = No
                   drop_series, schemas.BAR_KEY, SERIES_KEY)
 
 
+def replace_days(spark: SparkSession, name: str, days: DataFrame, rows: DataFrame) -> None:
+    """Replace whole series-days (symbol, exchange, interval, ``day``) of a bar table by ``rows``.
+
+    The partitions that hold these days follow from series and month, so no other is read or
+    written; all other days in them are written back as they were."""
+    parts, buckets, columns = _partition_columns(spark, name), table_buckets(spark, name), spark.table(name).columns
+    days = days.select(*SERIES_KEY, "day").distinct()
+    touched = materialise(layout(days.withColumn("datetime", F.col("day").cast("timestamp_ntz")), SERIES_KEY, buckets).select(*parts).distinct())
+    kept = (spark.table(name).join(F.broadcast(touched), parts, "left_semi").withColumn("day", F.to_date("datetime"))
+            .join(days, [*SERIES_KEY, "day"], "left_anti").select(*columns))
+    staged, staging = stage(kept.unionByName(bars_layout(rows, buckets).select(*columns)))
+    with _dynamic_overwrite(spark):
+        _ordered(staged, parts).write.insertInto(name, overwrite=True)
+    emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
+    specs = [_partition_spec(r, parts) for r in emptied.collect()]
+    if specs:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs))
+    drop_table(spark, staging)
+
+
 def upsert_bars(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Save bars by key: new keys are added, existing keys replaced."""
     rewrite_bars(spark, name, new_rows=batch)

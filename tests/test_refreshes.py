@@ -2,15 +2,18 @@
 
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
-from barsmith.jobs import quality
+from barsmith.jobs import contracts, quality
 from barsmith.jobs import tables as jobs
 from barsmith.jobs.calendar import lookahead_date
-from barsmith.operators import rolls, stores
-from barsmith.plans import refresh
+from barsmith.operators import quality as checks
+from barsmith.operators import returns, rolls, stores
+from barsmith.plans import refresh, repair
 from barsmith.sources import tables
 
 
@@ -175,3 +178,111 @@ def test_lookahead_covers_the_years_of_the_calendar(spark, tmp_path):
     found = {str(r["day"]): str(r["ahead"]) for r in lookahead_date(spark, str(tmp_path)).collect()}
     assert len(found) == 731 and (min(found), max(found)) == ("2019-01-01", "2020-12-31")
     assert found["2020-02-29"] == "2021-02-28"
+
+
+def test_morning_runs_miss_no_restated_product(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    products, calendar = (landed(spark, folder, n) for n in ("products", "trade_days"))
+    one = landed(spark, folder, "feed_a_minute").where("order_book_id = 'AA888'")
+    last = one.agg(F.max("datetime")).first()[0]
+    days = [r[0] for r in calendar.where(F.col("datetime") <= F.lit(last)).orderBy(F.desc("date")).select(F.date_format("datetime", "yyyy-MM-dd")).take(5)]
+    rolled = {"AA888": days[2], "AB888": days[1]}  # invented: two products roll on successive days
+    factors = spark.createDataFrame([(i[:2], date.fromisoformat(d), None, None, 1.0, "ratio", "x") for i, d in rolled.items()],
+                                    schemas.FEEDS["futures_factors"])
+
+    def feed(clock):
+        """What has arrived by then; from its roll day on the vendor delivers a product's whole history doubled."""
+        return one.where(F.col("datetime") <= F.lit(clock).cast("timestamp_ntz")).crossJoin(
+            spark.createDataFrame([(i, 2.0 if d <= clock[:10] else 1.0) for i, d in rolled.items()], "id string, f double")).select(
+            F.col("id").alias("order_book_id"), "datetime", *[(F.col(c) * F.col("f")).alias(c) for c in ("open", "high", "low", "close")],
+            "volume", "total_turnover", "open_interest", "received_at")
+
+    steps, whole = bars_table(spark, "mornings"), bars_table(spark, "whole")
+    for clock in (f"{days[3]} 16:00:00", f"{days[2]} 10:00:00", f"{days[1]} 10:00:00", f"{days[0]} 10:00:00", f"{days[0]} 16:00:00"):
+        refresh.refresh_futures_bars(spark, steps, feed(clock), products, factors, calendar, clock)
+    refresh.refresh_futures_bars(spark, whole, feed(clock), products, factors, calendar, clock)
+    left, right = tables.read_bars(spark, steps), tables.read_bars(spark, whole)
+    assert left.count() == right.count() > 0 and left.exceptAll(right).count() == 0
+
+
+def test_changed_products_equal_a_build_for_the_new_list(spark, sf001):
+    feed, daily, listings, products, factors, calendar = (
+        landed(spark, sf001, n) for n in ("feed_a_minute", "contract_daily", "contract_listings", "products", "futures_factors", "trade_days"))
+    names = sorted({r[0] for r in products.select("product").collect()}, key=str.upper)
+    old, new = products.where(F.col("product").isin(names[1::2])), products.where(F.col("product").isin(names[:-1]))
+    last = daily.agg(F.max("date")).first()[0]
+    steps, whole = bars_table(spark, "changed"), bars_table(spark, "whole")
+    run = lambda table, end, listed: refresh.change_products(
+        spark, table, feed.where(F.to_date("datetime") <= F.lit(end)), daily.where(F.col("date") <= F.lit(end)), listings, listed, factors, calendar, f"{end} 16:00:00")
+    run(steps, calendar.where(F.to_date("datetime") < F.lit(last)).agg(F.to_date(F.max("datetime"))).first()[0], old)
+    for _ in range(2):
+        run(steps, last, new)
+    run(whole, last, new)
+    left, right = tables.read_bars(spark, steps), tables.read_bars(spark, whole)
+    assert {r[0] for r in right.select("interval").distinct().collect()} >= {"d"}
+    assert left.count() == right.count() > 0 and left.exceptAll(right).count() == 0
+
+
+def test_repair_reloads_damaged_days_only(spark, sf001):
+    truth = stores.vendor_bars(landed(spark, sf001, "feed_a_minute"), landed(spark, sf001, "universe_codes"))
+    first = truth.orderBy("symbol", "datetime").first()
+    series, day = (F.col("symbol") == first["symbol"]), first["datetime"].date()
+    on_day = series & (F.to_date("datetime") == F.lit(day))
+    # Invented damage: a lost bar, a changed one, a copy and a bar of another time.
+    times = [r[0] for r in truth.where(on_day).orderBy("datetime").select("datetime").take(4)]
+    stored = truth.where(~(series & (F.col("datetime") == F.lit(times[0]))))
+    stored = stored.withColumn("volume", F.when(series & (F.col("datetime") == F.lit(times[1])), -1.0).otherwise(F.col("volume")))
+    copies = truth.where(series & F.col("datetime").isin(times[2:4]))
+    late = F.when(F.col("datetime") == F.lit(times[3]), F.col("datetime") + F.expr("interval 9 hours")).otherwise(F.col("datetime"))
+    name = bars_table(spark, "damaged")
+    tables.append_bars(spark, name, stored.unionByName(copies.withColumn("datetime", late)))
+    assert [tuple(r) for r in repair.repair_bars(spark, name, truth).collect()] == [
+        (first["symbol"], first["exchange"], int(day.strftime("%Y%m%d")), 1, 2, 1)]
+    assert repair.repair_bars(spark, name, truth).count() == 0
+    assert tables.read_bars(spark, name).exceptAll(truth).count() == 0 == truth.exceptAll(tables.read_bars(spark, name)).count()
+
+
+def test_audit_finds_faults_of_the_stored_day(spark, sf001):
+    universe = landed(spark, sf001, "universe_codes")
+    truth = stores.vendor_bars(landed(spark, sf001, "feed_a_minute"), universe)
+    day = str(truth.agg(F.to_date(F.max("datetime"))).first()[0])
+    at = F.date_format("datetime", "HH:mm")
+    lost = F.count_if(at.between("10:00", "10:09")).alias("lost")
+    full, bars, lost = truth.where(F.to_date("datetime") == F.lit(day)).groupBy("symbol").agg(F.count("*").alias("n"), lost).orderBy(F.desc("n"), "symbol").first()
+    name = bars_table(spark, "audited")
+    tables.append_bars(spark, name, truth.where(~((F.col("symbol") == full) & at.between("10:00", "10:09"))))
+    scan = tables.scan_bars(spark, name, "1m", day, day)
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and f">= {day[:4]}{day[5:7]})" in plan
+    found = {(r["check_name"], r["symbol"]): r["observed"] for r in checks.audit_stored_day(scan, scan, universe, day).collect()}
+    assert lost and found["bar_count", full] == bars - lost and not any(kind == "price_gap" for kind, _ in found)
+
+
+def test_seeded_ledger_can_stop_and_go_on(spark, sf001):
+    start = str(landed(spark, sf001, "futures_factors").agg(F.min("ex_date")).first()[0])
+    steps, whole = jobs._ledger_table(spark), jobs._ledger_table(spark)
+    for until in ("2023-06-30", "2024-02-01", "2024-02-02", None, None):
+        contracts.extend_roll_ledger(spark, sf001, steps, start, until)
+    ledger = contracts.extend_roll_ledger(spark, sf001, whole, start)
+    rows = sorted(map(repr, ledger.collect()))
+    assert sorted(map(repr, spark.table(steps).collect())) == rows and len(rows) > len(set(r[0] for r in ledger.select("order_book_id").collect()))
+    seeded = ledger.where("reason = 'seed'").select("order_book_id")
+    assert seeded.count() > 0 == ledger.where("reason = 'initial'").join(seeded, "order_book_id", "left_semi").count()
+
+
+def test_correlations_match_a_plain_calculation(spark):
+    draw = np.random.default_rng(2)
+    closes = pd.DataFrame(draw.uniform(1, 2, (60, 7)), columns=list("abcdefg"), index=pd.date_range("2024-01-01", periods=60).date)
+    closes["c"] = 5.0
+    closes.loc[closes.index[3:45], "d"] = 0.0
+    closes.loc[closes.index[10:20], "e"] = np.nan
+    rows = [(i, day, None if np.isnan(v) else float(v)) for i in closes for day, v in closes[i].items()]
+    found = {(r["id_1"], r["id_2"]): (r["days"], r["correlation"]) for r in returns.correlations(returns.daily_returns(spark.createDataFrame(rows, "id string, date date, close double"))).collect()}
+    change = {i: closes[i][closes[i] > 0].pct_change(fill_method=None).dropna() for i in closes}
+    expected = {}
+    for a in closes:
+        for b in closes:
+            both = change[a].index.intersection(change[b].index)
+            if a < b and len(both) >= 20:
+                expected[a, b] = len(both), None if "c" in (a, b) else pytest.approx(np.corrcoef(change[a][both], change[b][both])[0, 1], abs=1e-12)
+    assert found == expected and ("a", "d") not in found
