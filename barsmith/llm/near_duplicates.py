@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 #: Shingles in a sketch and sketches of a text. Texts in crowds that the first level
 #: can't part go to the next one, whose longer sketches only closer texts share.
 LEVELS = ((2, 20), (12, 128))
+#: So many sketches of each text are looked at first. The groups that they form, mostly of
+#: texts that share nearly all sketches, needn't be compared for the others.
+FIRST = 3
 #: Texts of up to so many shingles are found for certain if their shingles are similar.
 SHORT = 50
 #: Texts that share a sketch are compared in cells of about so many.
@@ -165,9 +168,9 @@ def _compare(batches, least: float):
 
 
 def shared_sketches(sketched: DataFrame) -> DataFrame:
-    """doc and key of each sketch that other texts have too, out of
+    """doc, place and key of each sketch that other texts have too, out of
     ``sketched`` (doc, keys). Most sketches are one text's alone."""
-    each = sketched.select("doc", F.explode("keys").alias("key"))
+    each = sketched.select("doc", F.posexplode("keys").alias("place", "key"))
     shared = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     return materialise(each.join(shared, "key", "left_semi"))
 
@@ -175,18 +178,19 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
 def candidate_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts to compare, out of ``members`` (key, doc).
 
-    Those that share a key are dealt into random cells of about ``CELL``, other
-    cells for every key, and paired within them, unless one group has both. So
-    a crowd costs in proportion to its size, and yet becomes one group if its
-    texts are alike.
+    Few texts that share a key are all paired, unless one group has both. More are
+    dealt into random cells of about ``CELL``, other cells for every key, and one text of
+    each cell is paired with the others. So a crowd costs in proportion to its size, and yet
+    becomes one group if its texts are alike.
     """
     crowds = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     dealt = (members.join(crowds, "key").join(groups, "doc", "left")
              .withColumn("group", F.coalesce("group", "doc"))
              .withColumn("cells", F.ceil(F.col("n") / CELL))
              .withColumn("cell", F.when(F.col("n") <= 2 * CELL, 0).otherwise(F.pmod(F.xxhash64("doc", "key"), F.col("cells")))))
-    cells = dealt.groupBy("key", "cell").agg(F.collect_list(F.struct("doc", "group")).alias("docs")).filter(F.size("docs") > 1)
-    one = cells.select(F.explode("docs").alias("x"), "docs")
+    cells = dealt.groupBy("key", "cell").agg(F.collect_list(F.struct("doc", "group")).alias("docs"), F.max("n").alias("n")).filter(F.size("docs") > 1)
+    # The first to be paired are those of the smallest hash.
+    one = cells.withColumn("docs", F.sort_array("docs")).select(F.explode(F.when(F.col("n") > 2 * CELL, F.slice("docs", 1, 1)).otherwise(F.col("docs"))).alias("x"), "docs")
     pair = one.select("x", F.explode("docs").alias("y")).filter("x.doc < y.doc and x.group <> y.group")
     return pair.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
 
@@ -298,9 +302,11 @@ def group_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                 break
             again = series.join(crowds.select("doc").distinct(), "doc").mapInPandas(partial(_longer_sketches, length=length, count=count), "doc long, keys array<long>")
             members = shared_sketches(materialise(again))
-        found = find_links(candidate_pairs(members, groups), series, least)
-        links = materialise(links.union(found))
-        groups = connected_components(links).toDF("doc", "group")
+        early = F.col("place") < FIRST
+        for part in (early, ~early) if not level else (F.lit(True),):
+            found = find_links(candidate_pairs(members.filter(part).select("key", "doc"), groups), series, least)
+            links = materialise(links.union(found))
+            groups = connected_components(links).toDF("doc", "group")
     else:
         # What even the longest sketches leave together is compared block by block.
         crowds = _mixed_crowds(members, groups)
