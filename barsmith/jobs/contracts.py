@@ -10,8 +10,10 @@ from barsmith.functions import codes
 from barsmith.jobs import futures as fjobs
 from barsmith.jobs import tables as tjobs
 from barsmith.operators import calendar as cal
-from barsmith.operators import contracts, returns, rolls, stores
+from barsmith.operators import backtest, contracts, returns, rolls, stores
+from barsmith.session import fresh_dir, remove_dir
 from barsmith.sources import feeds, tables
+from barsmith.streaming import landing
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,19 +85,45 @@ def roll_ledger(spark: SparkSession, root: str, sdate: str | None = None) -> Dat
     return extend_roll_ledger(spark, root, tjobs._ledger_table(spark), start).select(*schemas.ROLL_COLUMNS)
 
 
-def return_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Correlations of daily returns between all adjusted stocks and continuous futures."""
+def _adjusted_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Forward-adjusted stock minute bars on trading days."""
     fa, key = _t(spark, root, "feed_a_minute"), ["order_book_id", "ex_date"]
     # Of an event delivered with several factors the smallest counts.
     events = _t(spark, root, "stock_factors")
     least = events.groupBy(*key).agg(F.min_by(F.struct("*"), F.struct("ex_factor", "ex_cum_factor")).alias("e")).select("e.*")
     as_of = str(fa.agg(F.max(F.to_date("datetime"))).first()[0])
     bars = stores.adjusted_bars(fa, _t(spark, root, "universe_codes"), least, as_of)
-    calendar = _t(spark, root, "trade_days")
-    stocks = (bars.where("close_price IS NOT NULL").groupBy(F.concat_ws(".", "symbol", "exchange").alias("id"), F.to_date("datetime").alias("date"))
+    days = F.broadcast(cal.calendar_days(_t(spark, root, "trade_days")).select("day"))
+    return bars.join(days, F.to_date("datetime") == F.col("day"), "left_semi")
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations of daily returns between all adjusted stocks and continuous futures."""
+    stocks = (_adjusted_stocks(spark, root).where("close_price IS NOT NULL").groupBy(F.concat_ws(".", "symbol", "exchange").alias("id"), F.to_date("datetime").alias("date"))
               .agg(F.max_by("close_price", "datetime").alias("close")))
     exchanges = F.broadcast(_t(spark, root, "products").dropDuplicates(["product"]).select("product", "exchange"))
     futures = (fjobs.continuous_series(spark, root).join(exchanges, "product")
                .select(codes.continuous_vt_symbol("product", "exchange").alias("id"), "date", F.col("ratio_close").alias("close")))
-    days = F.broadcast(cal.calendar_days(calendar).select(F.col("day").alias("date")))
+    days = F.broadcast(cal.calendar_days(_t(spark, root, "trade_days")).select(F.col("day").alias("date")))
     return returns.correlations(returns.daily_returns(stocks.unionByName(futures).join(days, "date", "left_semi")))
+
+
+def backtest_crossover(spark: SparkSession, root: str) -> DataFrame:
+    """Moving-average crossovers on the minute bars of all adjusted stocks and continuous futures."""
+    bars = _adjusted_stocks(spark, root).unionByName(continuous_minute_bars(spark, root).select(*schemas.BAR_COLUMNS))
+    return backtest.crossover(bars.select(F.concat_ws(".", "symbol", "exchange").alias("id"), "datetime", F.col("close_price").alias("close")))
+
+
+def stream_contract_daily(spark: SparkSession, root: str, landings: int = 4) -> DataFrame:
+    """Contract daily bars landed as files of whole product-days and read back as a stream,
+    which stops after each landing and goes on from its checkpoint."""
+    daily = _t(spark, root, "contract_daily")
+    folder, checkpoint = fresh_dir(spark, "daily-landing"), fresh_dir(spark, "daily-checkpoint")
+    name = tables.new_table_name(spark, "landed_daily")
+    tables.create_table(spark, name, landing.LANDED)
+    for number, (first, last) in enumerate(landing.date_ranges(daily, landings), 1):
+        landing.land_days(daily.where(F.col("date").between(first, last)), folder, number)
+        landing.run_daily_stream(spark, folder, name, checkpoint)
+    for made in (folder, checkpoint):
+        remove_dir(spark, made)
+    return spark.table(name)

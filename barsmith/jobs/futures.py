@@ -338,3 +338,26 @@ SELECT source, order_book_id, book_closure_date, remarks,
        regexp_extract(remarks, '(\S+)$', 1) AS to_contract
 FROM r
 """)
+
+
+def compare_dominants(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which the replayed ledger and the vendor track different contracts of a product."""
+    ratios = _t(spark, root, "futures_factors").where("adjust_method = 'ratio'")
+    vendor = fut.match_products(ratios, _t(spark, root, "products"), "underlying_symbol")
+    return rolls.compare_dominants(dominant_as_of(spark, root), vendor, _contract_bars(spark, root))
+
+
+COMPARE_DOMINANTS_SQL = roll_history_sql(then=_DOMINANT_CTE + """
+, ff AS (SELECT p.product, f.ex_date, max(f.dominant) AS vendor
+         FROM futures_factors f JOIN p ON upper(f.underlying_symbol) = upper(p.product) WHERE f.adjust_method = 'ratio' GROUP BY 1, 2),
+j AS (SELECT product, date, contract AS own,
+             (SELECT arg_max(vendor, ex_date) FROM ff WHERE ff.product = dom.product AND ff.ex_date <= dom.date) AS vendor FROM dom),
+t AS (SELECT *, own IS DISTINCT FROM lag(own) OVER w OR vendor IS DISTINCT FROM lag(vendor) OVER w AS starts
+      FROM j WINDOW w AS (PARTITION BY product ORDER BY date)),
+r AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY product ORDER BY date) AS spell FROM t),
+cl AS (SELECT DISTINCT c, d, cl FROM ball WHERE cl > 0)
+SELECT r.product, min(r.date) AS start_date, max(r.date) AS end_date, count(*) AS days, own AS own_contract, vendor AS vendor_contract,
+       avg(a.cl / b.cl) AS close_ratio
+FROM r LEFT JOIN cl a ON a.c = own AND a.d = r.date LEFT JOIN cl b ON b.c = vendor AND b.d = r.date
+WHERE own <> vendor GROUP BY r.product, own, vendor, spell
+""")

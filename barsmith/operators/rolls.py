@@ -329,3 +329,31 @@ def roll_factors(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         "order_book_id", "book_closure_date", "from_contract", "to_contract", "old_close", "new_close",
         F.when(F.col("new_close") != 0, F.try_divide("old_close", "new_close")).alias("ex_factor"),
         (F.col("old_close") - F.col("new_close")).alias("spread"))
+
+
+def compare_dominants(days: DataFrame, vendor: DataFrame, bars: DataFrame) -> DataFrame:
+    """Spells of successive days on which the own ledger and the vendor track different contracts.
+
+    ``days`` has the own ``contract`` of every product and date, ``vendor`` the vendor's
+    ``dominant`` from each ``ex_date`` of a product on, and ``bars`` one close per contract and
+    date. ``close_ratio`` is the mean of own close / vendor close, without days on which either
+    is missing or not above 0: about 1 where the difference does no harm.
+    """
+    by_date = Window.partitionBy("product").orderBy("date")
+    changes = vendor.groupBy("product", "ex_date").agg(F.max("dominant").alias("vendor_contract"))
+    changes = changes.withColumn("until", F.lead("ex_date").over(Window.partitionBy("product").orderBy("ex_date")))
+    placed = days.select("product", "date", F.col("contract").alias("own_contract"), F.row_number().over(by_date).alias("place"))
+    # A few rows per product and month.
+    both = placed.join(F.broadcast(changes), "product").where(
+        (F.col("date") >= F.col("ex_date")) & (F.col("until").isNull() | (F.col("date") < F.col("until")))
+        & (F.col("own_contract") != F.col("vendor_contract")))
+    pair = ["product", "own_contract", "vendor_contract"]
+    # Successive days of one pair are as far apart in the product's dates as in the pair's.
+    spells = both.withColumn("spell", F.col("place") - F.row_number().over(Window.partitionBy(*pair).orderBy("date")))
+    for side in ("own", "vendor"):
+        closes = bars.where("close > 0").select(F.col("order_book_id").alias(f"{side}_contract"), "date", F.col("close").alias(f"{side}_close"))
+        spells = spells.join(closes, [f"{side}_contract", "date"], "left")
+    return spells.groupBy(*pair, "spell").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"),
+        F.avg(F.col("own_close") / F.col("vendor_close")).alias("close_ratio")).select(
+        "product", "start_date", "end_date", "days", "own_contract", "vendor_contract", "close_ratio")

@@ -73,8 +73,12 @@ def decisions(stream: DataFrame, products: DataFrame, calendar: DataFrame) -> Da
 
 
 def run_roll_stream(spark: SparkSession, source: str, ledger: str, checkpoint: str,
-                    products: DataFrame, calendar: DataFrame, max_files_per_trigger: int | None = 1):
-    """Consume the contract daily files landed so far into the roll ledger, then stop."""
+                    products: DataFrame, calendar: DataFrame, max_files_per_trigger: int | None = None):
+    """Consume the contract daily files landed so far into the roll ledger, then stop.
+
+    They make one batch, so a day may be spread over several files. Set
+    ``max_files_per_trigger`` only where each file holds whole product-days, in date order.
+    """
     reader = spark.readStream.schema(schemas.FEEDS["contract_daily"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
