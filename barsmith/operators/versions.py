@@ -63,9 +63,8 @@ def add_deliveries(spark: SparkSession, name: str, deliveries: DataFrame) -> Non
     versions by number is enough. Bars that aren't stored yet are appended as new files.
     """
     new, staging = tables.stage(deliveries.select(*BAR, *VALUES, "received_at"))
-    parts = tables.layout(new, SERIES, tables.table_buckets(spark, name)).select("month", "bucket").distinct()
-    stored = (spark.table(name).join(F.broadcast(parts), ["month", "bucket"], "left_semi")
-              .join(new.select(*BAR), BAR, "left_semi"))
+    laid = tables.layout(new, SERIES, tables.table_buckets(spark, name))
+    stored = tables.within_partitions(spark.table(name), laid, ["month", "bucket"]).join(new.select(*BAR), BAR, "left_semi")
     earlier = stored.select(*BAR, *VALUES, F.explode("deliveries").alias("received_at"))
     tables.rewrite_table(spark, name, bar_versions(earlier.unionByName(new)), key=[*BAR, "version"], series_key=SERIES)
     tables.drop_table(spark, staging)

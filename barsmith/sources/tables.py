@@ -7,8 +7,8 @@ bucket. Parquet has no row-level DELETE or MERGE, so every change is one
 partition rewrite:
 
 1. the touched partitions are those of the new rows plus those holding series
-   to drop; the stored rows of those partitions are read (the semi join on
-   partition columns lets dynamic partition pruning skip the rest);
+   to drop; the stored rows of those partitions are read, and no others, by
+   literal filters on the partition columns;
 2. survivors (minus dropped series, minus keys being replaced) and new rows are
    staged as a table in the shared folder, which cuts the lineage so a lost
    executor never recomputes against a half-written table;
@@ -209,6 +209,26 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in cols if c.isPartition]
 
 
+def within_partitions(stored: DataFrame, rows: DataFrame, parts: list[str]) -> DataFrame:
+    """The rows of a stored table in partitions that ``rows`` (laid out) have too.
+
+    The values of each partition column in ``rows`` (intervals, months and buckets, which
+    don't grow with the number of bars) become literal filters, so that the
+    planned scan lists and reads no other partition.
+    """
+    values = rows.agg(*[F.collect_set(c).alias(c) for c in parts]).first()
+    for c in parts:
+        stored = stored.where(F.col(c).isin(values[c]))
+    return stored.join(F.broadcast(rows.select(*parts).distinct()), parts, "left_semi")
+
+
+def partitions_of_series(stored: DataFrame, series: DataFrame, series_key: list[str], parts: list[str], buckets: int) -> DataFrame:
+    """The partitions in which a stored table has rows of ``series``, read from their buckets only."""
+    laid = layout(series.withColumn("datetime", F.lit(None).cast("timestamp_ntz")), series_key, buckets)
+    known = [c for c in parts if c != "month" and c in laid.columns]
+    return within_partitions(stored, laid, known).join(F.broadcast(series), series_key, "left_semi").select(*parts)
+
+
 def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = None,
                   drop_series: DataFrame | None = None, key: list[str] = schemas.BAR_KEY,
                   series_key: list[str] = SERIES_KEY, appendable: DataFrame | None = None,
@@ -249,8 +269,7 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
         # stored keys are read from the partitions the rows land in only.
         laid = layout(rows, series_key, buckets)
         on = list(dict.fromkeys([*key, *parts]))
-        landing = F.broadcast(laid.select(*parts).distinct())
-        stored_keys = stored.join(landing, parts, "left_semi").select(*on)
+        stored_keys = within_partitions(stored, laid, parts).select(*on)
         matched, matched_name = stage(laid.select(*on).join(stored_keys, on, "left_semi"))
         fresh = laid.join(matched, on, "left_anti").select(*rows.columns)
         added = fresh if added is None else added.unionByName(fresh)
@@ -262,14 +281,14 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
         pieces.append(new.select(*parts))
     if drop_series is not None:
         drop = drop_series.select(*series_key).distinct()
-        pieces.append(stored.join(F.broadcast(drop), series_key, "left_semi").select(*parts))
+        pieces.append(partitions_of_series(stored, drop, series_key, parts, buckets))
     if pieces:
         touched = pieces[0]
         for p in pieces[1:]:
             touched = touched.unionByName(p)
         touched, touched_name = stage(touched.distinct())
         if touched.limit(1).count() > 0:
-            survivors = stored.join(touched, parts, "left_semi")
+            survivors = within_partitions(stored, touched, parts)
             if drop_series is not None:
                 survivors = survivors.join(F.broadcast(drop), series_key, "left_anti")
             out = survivors
@@ -306,7 +325,7 @@ def replace_days(spark: SparkSession, name: str, days: DataFrame, rows: DataFram
     parts, buckets, columns = _partition_columns(spark, name), table_buckets(spark, name), spark.table(name).columns
     days = days.select(*SERIES_KEY, "day").distinct()
     touched = materialise(layout(days.withColumn("datetime", F.col("day").cast("timestamp_ntz")), SERIES_KEY, buckets).select(*parts).distinct())
-    kept = (spark.table(name).join(F.broadcast(touched), parts, "left_semi").withColumn("day", F.to_date("datetime"))
+    kept = (within_partitions(spark.table(name), touched, parts).withColumn("day", F.to_date("datetime"))
             .join(days, [*SERIES_KEY, "day"], "left_anti").select(*columns))
     staged, staging = stage(kept.unionByName(bars_layout(rows, buckets).select(*columns)))
     with _dynamic_overwrite(spark):

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from barsmith import schemas
 from barsmith.operators import stores
 from barsmith.operators import bars as bar_ops
+from barsmith.session import materialise
 from barsmith.sources import tables
 
 INGEST_TABLE = T.StructType(schemas.BARS.fields + [T.StructField("received_at", schemas.TS)])
@@ -40,11 +41,10 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     latest = bar_ops.latest_feed_a(stores.wanted_feed_a(batch, universe))
     rows = (bar_ops.normalize_stock_bars(latest, extra=("received_at",))
             .withColumn("open_interest", F.lit(0.0)).select(*INGEST_COLUMNS))
-    # Matching on the partition columns too lets dynamic partition pruning read
-    # only the stored partitions the batch touches.
-    keyed = tables.layout(rows, tables.SERIES_KEY, tables.table_buckets(spark, table))
+    # Only the stored partitions that the batch touches are read.
+    keyed = materialise(tables.layout(rows, tables.SERIES_KEY, tables.table_buckets(spark, table)))
     on = [*schemas.BAR_KEY, "month", "bucket"]
-    stored = spark.table(table).select(*on, F.col("received_at").alias("_stored_at"))
+    stored = tables.within_partitions(spark.table(table), keyed, tables.BAR_PARTITIONS).select(*on, F.col("received_at").alias("_stored_at"))
     newer = (keyed.join(stored, on, "left")
              .where(F.col("_stored_at").isNull() | (F.col("received_at") >= F.col("_stored_at")))
              .select(*INGEST_COLUMNS, F.col("_stored_at").isNull().alias("_fresh")))

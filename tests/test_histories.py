@@ -89,3 +89,27 @@ def test_crossover_equals_a_plain_loop(spark):
         for r in got:
             found, plain = (r["bars"], r["trades"], r["equity"], r["max_drawdown"]), want[r["id"], r["fast"], r["slow"]]
             assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(found, plain)), (r, plain)
+
+
+def _partitions_read(df):
+    """The partition folders whose files the plan of a DataFrame reads."""
+    return {tuple(part for part in file.split("/") if "=" in part) for file in df.inputFiles()}
+
+
+def test_only_touched_partitions_are_read(spark):
+    name = tables.new_table_name(spark, "pruned_case")
+    tables.create_bars_table(spark, name, buckets=4)
+    bars = [(f"60000{i}", "SSE", T(2024, month, 1), "1m", *[1.0] * 7) for i in range(8) for month in (1, 2, 3)]
+    tables.append_bars(spark, name, spark.createDataFrame(bars, schemas.BARS))
+    stored, parts = spark.table(name), tables.BAR_PARTITIONS
+    batch = tables.bars_layout(spark.createDataFrame([b for b in bars if b[0] == "600003" and b[2].month == 2], schemas.BARS), 4)
+    bucket = batch.first()["bucket"]
+    folder = lambda month: ("interval=1m", f"month={month}", f"bucket={bucket}")
+    assert len(_partitions_read(stored)) > 3
+    assert _partitions_read(tables.within_partitions(stored, batch, parts)) == {folder(202402)}
+    series = batch.select(*tables.SERIES_KEY)
+    held = tables.partitions_of_series(stored, series, tables.SERIES_KEY, parts, 4)
+    assert _partitions_read(held) == {folder(month) for month in (202401, 202402, 202403)}
+    assert {tuple(r) for r in held.collect()} == {("1m", 202400 + month, bucket) for month in (1, 2, 3)}
+    tables.delete_symbols(spark, name, series)
+    assert spark.table(name).count() == 21 and spark.table(name).where("symbol = '600003'").isEmpty()
