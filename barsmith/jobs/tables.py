@@ -221,9 +221,7 @@ def refresh_factor_ledger(spark: SparkSession, root: str, as_of: str = "2024-12-
     ledger = tables.new_table_name(spark, "ex_factors")
     tables.create_table(spark, ledger, schemas.EX_FACTORS)
     narrow = tables.new_table_name(spark, "ex_factors_narrow")
-    tables.create_table(spark, narrow, schemas._struct(
-        ("order_book_id", schemas.S), ("ex_date", schemas.DT), ("book_closure_date", schemas.DT),
-        ("ex_factor", schemas.D), ("ex_cum_factor", schemas.D)))
+    tables.create_table(spark, narrow, refresh.NARROW_LEDGER)
     refresh.refresh_factor_ledger(spark, ledger, narrow, _t(spark, root, "stock_factors"),
                                   _t(spark, root, "dividends"), _t(spark, root, "splits"),
                                   _t(spark, root, "feed_a_minute"), as_of)

@@ -389,6 +389,11 @@ def change_products(spark: SparkSession, table: str, feed_a: DataFrame, daily: D
     ones get what came after their last stored bars. A second run changes nothing.
     """
     refresh_futures_bars(spark, table, feed_a, products, futures_factors, calendar, now)
+    resume_contract_daily(spark, table, daily, listings, products)
+
+
+def resume_contract_daily(spark: SparkSession, table: str, daily: DataFrame, listings: DataFrame, products: DataFrame) -> None:
+    """Add the daily bars after each contract's last stored one, and delete those of products no longer listed."""
     series = ["symbol", "exchange"]
     marks = _checkpointed(tables.read_bars(spark, table).where(F.col("interval") == "d").groupBy(*series).agg(F.max("datetime").alias("mark")))
     listed = products.select(F.upper("product").alias("_u"), "exchange").distinct()
@@ -409,6 +414,12 @@ def refresh_contract_daily(spark: SparkSession, table: str, daily: DataFrame, li
     tables.rewrite_bars(spark, table, rows)
 
 
+# The columns of the ledger that its narrow copy has.
+NARROW_LEDGER = schemas._struct(
+    ("order_book_id", schemas.S), ("ex_date", schemas.DT), ("book_closure_date", schemas.DT),
+    ("ex_factor", schemas.D), ("ex_cum_factor", schemas.D))
+
+
 def refresh_factor_ledger(spark: SparkSession, ledger: str, narrow: str, stock_factors: DataFrame,
                           dividends: DataFrame, splits: DataFrame, feed_a: DataFrame, as_of: str) -> DataFrame:
     """Append new events to the ledger by natural key and reload the narrow copy.

@@ -23,9 +23,12 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter, defaultdict
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,6 +232,38 @@ def partitions_of_series(stored: DataFrame, series: DataFrame, series_key: list[
     return within_partitions(stored, laid, known).join(F.broadcast(series), series_key, "left_semi").select(*parts)
 
 
+_counts: ContextVar[dict[str, Counter] | None] = ContextVar("counts", default=None)
+
+
+@contextmanager
+def counted_changes():
+    """Count, per table, the rows that are ``added`` and the stored rows whose values are
+    ``changed`` by key while the block runs.
+
+    Old and new rows are compared just before a write, in the partitions that it touches, so
+    no copy of a table is needed to tell what a run did to it.
+    """
+    counts: dict[str, Counter] = defaultdict(Counter)
+    token = _counts.set(counts)
+    try:
+        yield counts
+    finally:
+        _counts.reset(token)
+
+
+def changed_rows(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``rows`` that are stored with other values. Floats within 1e-9 of their size are equal."""
+    def differs(field) -> Column:
+        old, new = F.col(f"old.{field.name}"), F.col(f"new.{field.name}")
+        other = ~old.eqNullSafe(new)
+        if isinstance(field.dataType, T.DoubleType):
+            other &= F.coalesce(F.abs(old - new) > 1e-9 * F.greatest(F.abs(old), F.abs(new)), F.lit(True))
+        return other
+
+    values = [differs(f) for f in stored.schema if f.name not in key]
+    return stored.alias("old").join(rows.alias("new"), key).where(reduce(Column.__or__, values)).select(*key)
+
+
 def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = None,
                   drop_series: DataFrame | None = None, key: list[str] = schemas.BAR_KEY,
                   series_key: list[str] = SERIES_KEY, appendable: DataFrame | None = None,
@@ -279,6 +314,9 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
     if new_rows is not None:
         new = layout(new_rows, series_key, buckets).select(*columns)
         pieces.append(new.select(*parts))
+        if (counts := _counts.get()) is not None:
+            on = list(dict.fromkeys([*key, *parts]))
+            counts[name].update(added=added.count(), changed=changed_rows(within_partitions(stored, new, parts), new, on).count())
     if drop_series is not None:
         drop = drop_series.select(*series_key).distinct()
         pieces.append(partitions_of_series(stored, drop, series_key, parts, buckets))
@@ -370,6 +408,8 @@ def append_new_rows(df: DataFrame, name: str, key: list[str]) -> DataFrame:
         cond = c if cond is None else cond & c
     fresh = df.join(stored, cond, "left_anti")
     fresh = materialise(fresh)
+    if (counts := _counts.get()) is not None:
+        counts[name].update(added=fresh.count())
     if not fresh.isEmpty():
         fresh.select(*spark.table(name).columns).write.insertInto(name)
     return fresh

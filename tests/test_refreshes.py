@@ -13,7 +13,7 @@ from barsmith.jobs import tables as jobs
 from barsmith.jobs.calendar import lookahead_date
 from barsmith.operators import quality as checks
 from barsmith.operators import returns, rolls, stores
-from barsmith.plans import refresh, repair
+from barsmith.plans import refresh, repair, warehouse
 from barsmith.sources import tables
 
 
@@ -286,3 +286,38 @@ def test_correlations_match_a_plain_calculation(spark):
             if a < b and len(both) >= 20:
                 expected[a, b] = len(both), None if "c" in (a, b) else pytest.approx(np.corrcoef(change[a][both], change[b][both])[0, 1], abs=1e-12)
     assert found == expected and ("a", "d") not in found
+
+
+def test_warehouse_updated_in_steps_equals_one_build(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    inputs = ["feed_a_minute", "feed_b_minute", "universe_codes", "stock_factors", "dividends", "splits",
+              "contract_daily", "contract_listings", "products", "futures_factors", "trade_days"]
+    given = {name: landed(spark, folder, name) for name in inputs}
+    # A universe made up for the test, with the stock that goes ex after the first stop.
+    given["universe_codes"] = spark.createDataFrame([("600000.SSE",), ("000001.SZSE",)], "code string")
+    first, last = "2023-06-27", "2024-12-31"
+    steps, whole = warehouse.create_warehouse(spark), warehouse.create_warehouse(spark)
+    report = lambda names, day: {r["dataset"]: r for r in warehouse.update(spark, names, given, day).collect()}
+    before = report(steps, first)
+    stored = spark.table(steps["refresh_adjusted_bars"]).where("symbol = '600000'").count()
+    after, again, built = report(steps, last), report(steps, last), report(whole, last)
+    assert list(after) == warehouse.DATASETS and all(r["added"] == r["changed"] == 0 for r in again.values())
+    assert {d: r["changed"] for d, r in after.items() if r["changed"]} == {"refresh_adjusted_bars": stored}
+    for dataset in warehouse.DATASETS:
+        one, other = (spark.table(names[dataset]).drop("create_date") for names in (steps, whole))
+        keys = [f.name for f in one.schema if f.dataType.typeName() != "double"]
+        assert after[dataset]["total"] == before[dataset]["total"] + after[dataset]["added"] == built[dataset]["total"] > 0
+        assert one.select(keys).exceptAll(other.select(keys)).isEmpty()
+        unique = [k for k in ("symbol", "exchange", "datetime", "order_book_id", "ex_date", "book_closure_date") if k in keys]
+        assert tables.changed_rows(one, other, unique).isEmpty(), dataset
+
+
+def test_changes_are_told_from_noise(spark):
+    name = bars_table(spark, "counted")
+    # Made-up bars: one stays but for rounding, one changes, one loses a price, one is new.
+    bar = lambda minute, price: ("600000", "SSE", datetime(2024, 1, 2, 9, minute), "1m", 1.0, price, 1.0, 1.0, 1.0, 1.0, 0.0)
+    rows = lambda *bars: spark.createDataFrame(bars, spark.table(name).select(*schemas.BAR_COLUMNS).schema)
+    tables.upsert_bars(spark, name, rows(bar(30, 3.0), bar(31, 3.0), bar(32, 3.0)))
+    with tables.counted_changes() as counts:
+        tables.upsert_bars(spark, name, rows(bar(30, 3.0 + 1e-12), bar(31, 3.1), bar(32, None), bar(33, 3.0)))
+    assert counts[name] == {"added": 1, "changed": 2}
