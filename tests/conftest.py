@@ -8,7 +8,7 @@ from barsmith.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    spark = build_session("local[4]", 4, app_name="barsmith-tests")
+    spark = build_session("local[4]", 4, app_name="barsmith-tests", extra={"spark.sql.maxMetadataStringLength": "1000"})
     if not spark.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="barsmith-tests-")
         spark.conf.set("spark.checkpoint.dir", folder)
