@@ -26,9 +26,12 @@ from barsmith.session import bounded_broadcast, materialise
 
 TABLES = 8
 #: Vectors in a bucket on average, and buckets (a power of 2) that are searched as one area.
-BUCKET, AREA_BITS = 16, 8
-#: Candidates and queries that meet in a task at a time.
-CANDIDATES, QUERIES = 4_096, 1_024
+BUCKET, AREA_BITS = 16, 10
+#: Candidates and queries of an area that are sent to a task together. A query is sent once
+#: for each area that it visits, so large areas save most of the copies.
+CANDIDATES, QUERIES = 16_384, 4_096
+#: What a task holds at a time: scores of so many candidates and queries, and so many visits.
+ROWS_AT_ONCE, QUERIES_AT_ONCE, VISITS_AT_ONCE = 4_096, 1_024, 1 << 20
 #: Queries compared with all vectors to measure recall, the recall to reach, and the most
 #: buckets to visit for it. The bounds of projections come from ``SAMPLE`` vectors.
 TRIALS, RECALL, MOST_PROBES, SAMPLE = 96, 0.95, 4_096, 4_096
@@ -146,8 +149,10 @@ def _place(batches, hashes: Hashes):
 
 def _send(batches, hashes: Hashes):
     """Each query once for each area that it visits, with its buckets there."""
-    for batch in batches:
-        if len(batch):
+    step = max(1, VISITS_AT_ONCE // hashes.probes)
+    for whole in batches:
+        for start in range(0, len(whole), step):
+            batch = whole.iloc[start : start + step]
             for table, projected in enumerate(hashes.project(_matrix(batch["vector"], hashes.width))):
                 visits = np.sort(hashes.visits(projected, hashes.probes), axis=1)
                 query, areas = np.repeat(np.arange(len(batch)), visits.shape[1]), visits.ravel() >> AREA_BITS
@@ -163,22 +168,32 @@ def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
 
 def best_in_area(pair, width: int, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of an area for each query, out of the buckets that it visits."""
-    rows, queries = _matrix(pair.vectors, width), _matrix(pair.query_vectors, width)
-    holders = pd.Series(np.arange(len(rows))).groupby(np.asarray(pair.candidate_buckets)).indices
-    visits = [np.asarray(b) for b in pair.query_buckets]
-    visitors = pd.Series(np.repeat(np.arange(len(queries)), [len(b) for b in visits])).groupby(np.concatenate(visits))
-    scores = np.full((len(queries), len(rows)), -np.inf)
-    for bucket, who in visitors:
-        if bucket in holders:
-            scores[np.ix_(who, holders[bucket])] = queries[who] @ rows[holders[bucket]].T
-    # One more than asked, as the query itself may be among them; copies have one row.
-    best = np.argpartition(-scores, min(k, len(rows) - 1), axis=1)[:, : k + 1]
-    query, row = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    seen = np.isfinite(scores[query, row])
-    query, row = query[seen], row[seen]
-    # A sum over each row on its own, so that a pair has the same score in every task.
-    found = pd.DataFrame({"query_id": np.asarray(pair.query_ids)[query], "vec_id": [pair.ids[i] for i in row],
-                          "score": (queries[query] * rows[row]).sum(axis=1)}).explode("vec_id").astype({"vec_id": "int64"})
+    # Rows of a bucket lie side by side, so that it meets its visitors in one product.
+    buckets = np.asarray(pair.candidate_buckets)
+    order = np.argsort(buckets, kind="stable")
+    rows, buckets, queries = _matrix(pair.vectors, width)[order], buckets[order], _matrix(pair.query_vectors, width)
+    found = []
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        some, visits = queries[first : first + QUERIES_AT_ONCE], pair.query_buckets[first : first + QUERIES_AT_ONCE]
+        visitor = np.repeat(np.arange(len(some)), [len(b) for b in visits])
+        visitors = pd.Series(visitor).groupby(np.concatenate(visits)).indices
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            block = rows[start : start + ROWS_AT_ONCE]
+            scores = np.full((len(some), len(block)), -np.inf)
+            held, edges = np.unique(buckets[start : start + ROWS_AT_ONCE], return_index=True)
+            for bucket, low, high in zip(held, edges, [*edges[1:], len(block)]):
+                if bucket in visitors:
+                    who = visitor[visitors[bucket]]
+                    scores[who, low:high] = some[who] @ block[low:high].T
+            # One more than asked, as the query itself may be among them; copies have one row.
+            best = np.argpartition(-scores, min(k, len(block) - 1), axis=1)[:, : k + 1]
+            query, row = np.repeat(np.arange(len(some)), best.shape[1]), best.ravel()
+            seen = np.isfinite(scores[query, row])
+            query, row = query[seen], row[seen]
+            # A sum over each row on its own, so that a pair has the same score in every task.
+            found.append(pd.DataFrame({"query_id": np.asarray(pair.query_ids)[first + query], "vec_id": [pair.ids[i] for i in order[start + row]],
+                                       "score": (some[query] * block[row]).sum(axis=1)}))
+    found = pd.concat(found).explode("vec_id").astype({"vec_id": "int64"})
     return _best(found[found["query_id"] != found["vec_id"]], k)
 
 
@@ -200,7 +215,9 @@ def visit_buckets(queries: DataFrame, candidates: DataFrame, hashes: Hashes, k:
     """query_id, vec_id and score of the best candidates in the buckets that each query visits."""
     vector = "vector array<double>"
     placed = candidates.mapInPandas(partial(_place, hashes=hashes), f"ids array<long>, {vector}, table int, area long, bucket int")
-    sent = queries.mapInPandas(partial(_send, hashes=hashes), f"vec_id long, {vector}, table int, area long, buckets array<int>")
+    asking = queries.count()
+    deal = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-asking // QUERIES))))
+    sent = queries.repartition(max(1, -(-asking // QUERIES_AT_ONCE)), "vec_id").mapInPandas(partial(_send, hashes=hashes), f"vec_id long, {vector}, table int, area long, buckets array<int>")
     # A crowded area is dealt to several blocks, and its queries go to each of them.
     crowds = placed.groupBy("table", "area").agg(F.ceil(F.count("*") / CANDIDATES).alias("blocks"))
     crowds = bounded_broadcast(crowds)
@@ -208,7 +225,6 @@ def visit_buckets(queries: DataFrame, candidates: DataFrame, hashes: Hashes, k:
     held = (placed.join(crowds, keys[:2]).withColumn("block", F.pmod(F.xxhash64("ids"), "blocks"))
             .groupBy(*keys).agg(F.collect_list(F.struct("ids", "vector", "bucket")).alias("c"))
             .select(*keys, F.col("c.ids").alias("ids"), F.col("c.vector").alias("vectors"), F.col("c.bucket").alias("candidate_buckets")))
-    deal = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // QUERIES))))
     asked = (sent.join(crowds, keys[:2]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy(*keys, deal.alias("deal")).agg(F.collect_list(F.struct("vec_id", "vector", "buckets")).alias("q"))
              .select(*keys, F.col("q.vec_id").alias("query_ids"), F.col("q.vector").alias("query_vectors"), F.col("q.buckets").alias("query_buckets")))

@@ -1,12 +1,15 @@
 """Jobs on pages and vectors, with small rows that the tests invent."""
 
+import tracemalloc
 from collections import Counter
 from math import log
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from barsmith.llm.approximate_search import nearest, usable_vectors
+from barsmith.llm.approximate_search import Hashes, _send, best_in_area, nearest, usable_vectors
 from barsmith.llm.url_filter import CALIBRATION_FOLDS, MAX_ORDER, judge_urls
 from barsmith.llm.vector_search import integer_vectors, top_matches
 from barsmith.llm.web_archive import payload_digest, read_archives, write_archives
@@ -107,3 +110,32 @@ def test_approximate_search_finds_most_neighbours(spark):
     few = vectors.filter("vec_id < 3")
     assert [(r["query_id"], r["rank"]) for r in nearest(few.filter("vec_id = 0"), few).collect()] == [(0, 1), (0, 2)]
     assert nearest(vectors, vectors.limit(0)).count() == 0 == nearest(vectors.limit(0), vectors).count()
+
+
+def test_memory_of_sent_queries_does_not_grow_with_their_number():
+    random = np.random.default_rng(2)
+    hashes = Hashes(8, 6.0, random.standard_normal((2, 12, 9)), np.zeros((2, 12)), np.ones((2, 12)), probes=2_048)
+
+    def peak(count):
+        batch = pd.DataFrame({"vec_id": np.arange(count), "vector": list(random.standard_normal((count, 8)))})
+        tracemalloc.start()
+        sent = sum(frame["vec_id"].nunique() for frame in _send([batch], hashes))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert sent == 2 * count
+        return most
+
+    assert peak(4_096) < 1.5 * peak(1_024)
+
+
+def test_large_area_finds_the_best_of_visited_buckets():
+    random = np.random.default_rng(3)
+    rows, queries = random.standard_normal((5_000, 4)), random.standard_normal((1_100, 4))
+    buckets = random.integers(0, 8, 5_000)
+    visits = [np.sort(random.choice(8, 3, replace=False)) for _ in queries]
+    pair = SimpleNamespace(vectors=list(rows), ids=[[i] for i in range(5_000)], candidate_buckets=buckets,
+                           query_vectors=list(queries), query_ids=np.arange(10_000, 11_100), query_buckets=visits)
+    found = best_in_area(pair, 4, 3).groupby("query_id")["vec_id"].agg(list)
+    for i in range(0, 1_100, 50):
+        scores = np.where(np.isin(buckets, visits[i]), rows @ queries[i], -np.inf)
+        assert found[10_000 + i] == list(np.argsort(-scores)[:3])
