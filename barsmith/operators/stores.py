@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from barsmith import schemas
 from barsmith.functions import codes, times
@@ -123,6 +124,7 @@ def tick_bars(ticks: DataFrame, calendar: DataFrame, sessions: list[tuple[int, i
 
     A print delivered again has the same symbol and minute, so repeats are dropped on the
     partitioning by symbol and minute that the bars are built on: ticks are shuffled once.
+    They are sorted once too, and the sort, which can spill, is all that a task holds.
     """
     days = F.broadcast(cal.calendar_days(calendar).select("day"))
     minute = times.minute_of_day("ts")
@@ -131,7 +133,8 @@ def tick_bars(ticks: DataFrame, calendar: DataFrame, sessions: list[tuple[int, i
         open_now = open_now | ((minute >= start) & (minute < end))
     counted = (ticks.where((F.col("price") > 0) & open_now).join(days, F.to_date("ts") == F.col("day"), "left_semi")
                .withColumn("datetime", F.date_trunc("minute", "ts").cast("timestamp_ntz")))
-    once = counted.repartition("symbol", "datetime").dropDuplicates(["symbol", "datetime", "trade_id"])
+    copy = F.row_number().over(W.partitionBy("symbol", "datetime", "trade_id").orderBy("ts"))
+    once = counted.repartition("symbol", "datetime").withColumn("copy", copy).where(F.col("copy") == 1)
     order = F.struct("ts", "trade_id")
     bars = once.groupBy("symbol", "datetime").agg(
         F.sum("qty").cast("double").alias("volume"), F.min_by("price", order).alias("open_price"),
