@@ -70,11 +70,12 @@ def decide_day(day: pd.DataFrame, state: RollState, d: Date, next_day: Date | No
     """
     if day.empty:
         return None
-    ranked = day.sort_values(["volume", "order_book_id"], ascending=[False, True])
-    top = ranked.iloc[0]["order_book_id"]
+    def top():
+        return day.sort_values(["volume", "order_book_id"], ascending=[False, True]).iloc[0]["order_book_id"]
+
     old, close, factor, spread, reason, new = state.incumbent, None, None, None, None, None
     if state.incumbent is None:
-        new, reason = top, "initial"
+        new, reason = top(), "initial"
     elif (d - state.last_record_date).days <= cooldown:
         return None
     else:
@@ -82,7 +83,7 @@ def decide_day(day: pd.DataFrame, state: RollState, d: Date, next_day: Date | No
         if mine.empty:
             if on_missing != "emit":
                 return None
-            new, reason = top, "missing"
+            new, reason = top(), "missing"
         else:
             inc = mine.iloc[0]
             cand = day[(day["order_book_id"] > state.incumbent)

@@ -165,7 +165,7 @@ def refresh_vendor_bars(spark: SparkSession, table: str, feed_a: DataFrame, univ
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     feed = select_planned(feed_a.where(codes.is_stock_feed_a("order_book_id")), plan, "order_book_id", feed_a_id())
     new = stores.with_open_interest(bar_ops.normalize_stock_bars(bar_ops.latest_feed_a(feed)))
-    new, staging = tables.stage(new)
+    new, staging = tables.stage(new.dropDuplicates(schemas.BAR_KEY))
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
     tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan), rows_staged=True)
     summary = _checkpointed(load_summary(new))
@@ -273,7 +273,7 @@ def refresh_adjusted_bars(spark: SparkSession, table: str, store2: str, raw_tabl
                 .where(F.col("datetime") > F.col("mark")))
     appended = adjust.apply_factor(appended, 1.0 / F.col("ex_f")).drop("mark", "ex_f", "ex_factor")
     new = stores.with_open_interest(restated_rows.unionByName(appended))
-    new, staging = tables.stage(new)
+    new, staging = tables.stage(new.dropDuplicates(schemas.BAR_KEY))
     dropped = marks.union(marks2).select(*STOCK_SERIES).distinct().join(raw_last, STOCK_SERIES, "left_anti")
     drop = _checkpointed(restate.unionByName(dropped).withColumn("interval", F.lit("1m")))
     kept = kept_marks.select(*STOCK_SERIES)
@@ -307,7 +307,9 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
     """Maintain feed B stock bars: merge auction bars, forward-fill, shift to bar start.
 
     Appended days are filled across the gap from the stored last bar of the
-    series (already filled, so it carries every column's latest value).
+    series (already filled, so it carries every column's latest value). That bar
+    is put before all others. The rows to fill are staged, as both phases of the
+    fill read them.
     Restated, backfilled and deleted stocks follow the shared plan; whole
     histories start at the feed's first day unless ``history_start`` is given.
     """
@@ -316,7 +318,7 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
     plan = _checkpointed(refresh_plan(stored, universe, stock_factors, calendar, as_of, history_start))
     b_id = F.concat("symbol", F.when(F.col("exchange") == "SSE", ".SH").when(F.col("exchange") == "SZSE", ".SZ"))
     feed = select_planned(feed_b, plan, "code", b_id, ts_col="time")
-    once = bar_ops.normalize_feed_b_bars(feed).dropDuplicates(["symbol", "exchange", "datetime"])
+    once = bar_ops.by_series_day(bar_ops.normalize_feed_b_bars(feed)).dropDuplicates([*STOCK_SERIES, bar_ops.DAY, "datetime"])
     merged = bar_ops.merge_session_open(once)
     appends = plan.where(F.col("action") == "append").select(*STOCK_SERIES)
     # Each appending stock's last stored bar lies on its mark day, so only the
@@ -324,19 +326,20 @@ def refresh_feed_b_bars(spark: SparkSession, table: str, feed_b: DataFrame, univ
     lo = plan.where(F.col("action") == "append").agg(F.min(F.date_sub("start_date", 1))).first()[0]
     tail = spark.table(table).where(F.col("interval") == "1m")
     tail = tail.where(F.lit(False)) if lo is None else tail.where(F.col("month") >= lo.year * 100 + lo.month)
+    before_all = F.lit("1900-01-01").cast("timestamp_ntz")
     carry = (tail.select(*schemas.BAR_COLUMNS).join(F.broadcast(appends), STOCK_SERIES, "left_semi")
              .groupBy(*STOCK_SERIES).agg(F.max_by(F.struct(*bar_ops.FILL_COLUMNS), "datetime").alias("_c"))
              .select(*STOCK_SERIES, *[F.col("_c." + c).alias(c) for c in bar_ops.FILL_COLUMNS])
-             .withColumn("datetime", F.lit(None).cast("timestamp_ntz")))
-    seeded = merged.select(*STOCK_SERIES, "datetime", *bar_ops.FILL_COLUMNS).withColumn("_new", F.lit(True)) \
-        .unionByName(carry.withColumn("_new", F.lit(False)))
-    filled = bar_ops.forward_fill(seeded.withColumn("datetime", F.coalesce(
-        "datetime", F.lit("1900-01-01").cast("timestamp_ntz"))))
-    new = (filled.where(F.col("_new")).drop("_new")
+             .withColumn("datetime", before_all))
+    seeded = merged.select(*STOCK_SERIES, "datetime", *bar_ops.FILL_COLUMNS).unionByName(carry)
+    seeded, staging = tables.stage(seeded)
+    filled = bar_ops.forward_fill(bar_ops.by_series_day(seeded))
+    new = (filled.where(F.col("datetime") > before_all)
            .withColumn("datetime", times.bar_start("datetime")).withColumn("interval", F.lit("1m")))
     new = stores.with_open_interest(new)
     drop = plan.where(F.col("action").isin("delete", "restate")).select(*STOCK_SERIES, F.lit("1m").alias("interval"))
     tables.rewrite_table(spark, table, new, drop, appendable=_resuming(plan))
+    tables.drop_table(spark, staging)
 
 
 def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, products: DataFrame,
@@ -375,7 +378,7 @@ def refresh_futures_bars(spark: SparkSession, table: str, feed_a: DataFrame, pro
                .join(F.broadcast(resuming), ["symbol", "exchange"]).where(F.col("datetime") > F.col("mark")).drop("mark"))
     dropped = marks.select("symbol", "exchange").join(configured, ["symbol", "exchange"], "left_anti")
     drop = _checkpointed(dropped.unionByName(whole.select("symbol", "exchange")).withColumn("interval", F.lit("1m")))
-    new, staging = tables.stage(resumed.unionByName(restated))
+    new, staging = tables.stage(resumed.unionByName(restated).dropDuplicates(schemas.BAR_KEY))
     # The new bars of resuming products lie after everything stored for them.
     tables.rewrite_table(spark, table, new, drop, appendable=resuming.select("symbol", "exchange"), rows_staged=True)
     tables.drop_table(spark, staging)
@@ -400,7 +403,7 @@ def resume_contract_daily(spark: SparkSession, table: str, daily: DataFrame, lis
     dropped = marks.withColumn("_u", F.upper(codes.contract_product("symbol"))).join(F.broadcast(listed), ["_u", "exchange"], "left_anti")
     rows = stores.contract_daily_bars(daily, listings, products)
     new = rows.join(F.broadcast(marks), series, "left").where("mark IS NULL OR datetime > mark").drop("mark")
-    new, staging = tables.stage(new)
+    new, staging = tables.stage(new.dropDuplicates(schemas.BAR_KEY))
     tables.rewrite_table(spark, table, new, dropped.select(*series, F.lit("d").alias("interval")),
                          appendable=new.select(*series, "interval"), rows_staged=True)
     tables.drop_table(spark, staging)

@@ -114,14 +114,17 @@ def bars_layout(bars: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
 
 
 def _ordered(rows: DataFrame, parts: list[str]) -> DataFrame:
-    """Rows sorted inside each write task by partition, then series and time.
+    """Rows gathered by partition and sorted inside each write task by partition, then series and time.
+
+    Each partition comes from one write task, or a few if it is large. Otherwise every task would
+    write a file to every partition, and the number of files would grow with the rows.
 
     The writer sorts by partition columns anyway; extending the order makes
     each file's row groups cover narrow symbol and time ranges, so their
     statistics let pushed filters skip most of a partition.
     """
     order = [c for c in (*parts, "symbol", "exchange", "datetime") if c in rows.columns]
-    return rows.sortWithinPartitions(*order)
+    return rows.hint("rebalance", *parts).sortWithinPartitions(*order)
 
 
 def append_bars(spark: SparkSession, name: str, bars: DataFrame) -> None:
@@ -275,77 +278,77 @@ def rewrite_table(spark: SparkSession, name: str, new_rows: DataFrame | None = N
     partitions involved are rewritten; partitions left empty are dropped.
 
     Rows that cannot replace anything are appended as new files instead of
-    rewriting the partitions they land in: rows whose key is not stored (found
-    by reading the stored keys of those partitions only), and all rows of the
-    series in ``appendable`` (any of the ``series_key`` columns), whose new rows
-    lie after everything stored for them, such as a daily load resuming after
-    each series' high-water mark, so they skip even the key check. Only rows
-    replacing stored keys and dropped series go through the rewrite. New rows
-    are staged in the shared folder first (unless ``rows_staged`` says they
-    already are), so nothing is recomputed against the table while it
-    changes; the rewrite runs before the append.
+    rewriting the partitions they land in: all rows if the table is empty, rows
+    whose key is not stored (found by reading the stored keys of those partitions
+    only), and all rows of the series in ``appendable`` (any of the ``series_key``
+    columns), whose new rows lie after everything stored for them, such as a daily
+    load resuming after each series' high-water mark, so they skip even the key
+    check. Only rows replacing stored keys and dropped series go through the
+    rewrite. New rows are staged in the shared folder first, one per key, so
+    nothing is recomputed against the table while it changes (``rows_staged`` says
+    that they already are); the rewrite runs before the append.
     """
     stored = spark.table(name)
     columns = stored.columns
     parts = _partition_columns(spark, name)
     buckets = table_buckets(spark, name)
-    added = None
-    staged_rows = None
+    is_empty = stored.isEmpty()
+    stagings = []
+    added = new = drop = None
     if new_rows is not None:
-        rows = new_rows.dropDuplicates(key)
+        rows = new_rows
         if not rows_staged:
-            rows, staged_rows = stage(rows)
-        if appendable is not None:
-            keys = [c for c in series_key if c in appendable.columns]
-            safe = F.broadcast(appendable.select(*keys).distinct())
-            added = rows.join(safe, keys, "left_semi")
-            rows = rows.join(safe, keys, "left_anti")
-        # Of the rest, rows whose key is not stored are appended as well; the
-        # stored keys are read from the partitions the rows land in only.
-        laid = layout(rows, series_key, buckets)
-        on = list(dict.fromkeys([*key, *parts]))
-        stored_keys = within_partitions(stored, laid, parts).select(*on)
-        matched, matched_name = stage(laid.select(*on).join(stored_keys, on, "left_semi"))
-        fresh = laid.join(matched, on, "left_anti").select(*rows.columns)
-        added = fresh if added is None else added.unionByName(fresh)
-        new_rows = laid.join(matched, on, "left_semi").select(*rows.columns)
-    pieces = []
-    new = None
-    if new_rows is not None:
-        new = layout(new_rows, series_key, buckets).select(*columns)
-        pieces.append(new.select(*parts))
+            rows, staging = stage(rows.dropDuplicates(key))
+            stagings.append(staging)
+        added = rows
+        if not is_empty:
+            if appendable is not None:
+                keys = [c for c in series_key if c in appendable.columns]
+                safe = F.broadcast(appendable.select(*keys).distinct())
+                added = rows.join(safe, keys, "left_semi")
+                rows = rows.join(safe, keys, "left_anti")
+            if appendable is None or not rows.isEmpty():
+                # Of the rest, rows whose key is not stored are appended as well; the
+                # stored keys are read from the partitions the rows land in only.
+                laid = layout(rows, series_key, buckets)
+                on = list(dict.fromkeys([*key, *parts]))
+                stored_keys = within_partitions(stored, laid, parts).select(*on).distinct().withColumn("_stored", F.lit(True))
+                checked, staging = stage(laid.join(stored_keys, on, "left"))
+                stagings.append(staging)
+                fresh = checked.where("_stored IS NULL").select(*rows.columns)
+                added = fresh if appendable is None else added.unionByName(fresh)
+                new = checked.where("_stored").select(*columns)
+                new = None if new.isEmpty() else new
         if (counts := _counts.get()) is not None:
-            on = list(dict.fromkeys([*key, *parts]))
-            counts[name].update(added=added.count(), changed=changed_rows(within_partitions(stored, new, parts), new, on).count())
-    if drop_series is not None:
+            changed = 0 if new is None else changed_rows(within_partitions(stored, new, parts), new, on).count()
+            counts[name].update(added=added.count(), changed=changed)
+    if drop_series is not None and not is_empty:
         drop = drop_series.select(*series_key).distinct()
+        drop = None if drop.isEmpty() else drop
+    pieces = [] if new is None else [new.select(*parts)]
+    if drop is not None:
         pieces.append(partitions_of_series(stored, drop, series_key, parts, buckets))
     if pieces:
-        touched = pieces[0]
-        for p in pieces[1:]:
-            touched = touched.unionByName(p)
-        touched, touched_name = stage(touched.distinct())
-        if touched.limit(1).count() > 0:
-            survivors = within_partitions(stored, touched, parts)
-            if drop_series is not None:
-                survivors = survivors.join(F.broadcast(drop), series_key, "left_anti")
-            out = survivors
+        touched, staging = stage(reduce(DataFrame.unionByName, pieces).distinct())
+        stagings.append(staging)
+        if not touched.isEmpty():
+            out = within_partitions(stored, touched, parts)
+            if drop is not None:
+                out = out.join(F.broadcast(drop), series_key, "left_anti")
             if new is not None:
-                out = survivors.join(new.select(*key), key, "left_anti").unionByName(new)
-            staged, staging_name = stage(out.select(*columns))
+                out = out.join(new.select(*key), key, "left_anti").unionByName(new)
+            staged, staging = stage(out.select(*columns))
+            stagings.append(staging)
             with _dynamic_overwrite(spark):
                 _ordered(staged, parts).write.insertInto(name, overwrite=True)
             emptied = touched.join(staged.select(*parts).distinct(), parts, "left_anti")
             specs = [_partition_spec(r, parts) for r in emptied.collect()]
             if specs:
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs))
-            spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
-        spark.sql(f"DROP TABLE IF EXISTS {touched_name}")
     if added is not None:
         _ordered(layout(added, series_key, buckets).select(*columns), parts).write.insertInto(name)
-        drop_table(spark, matched_name)
-    if staged_rows is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {staged_rows}")
+    for staging in stagings:
+        drop_table(spark, staging)
 
 
 def rewrite_bars(spark: SparkSession, name: str, new_rows: DataFrame | None = None,

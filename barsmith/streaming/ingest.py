@@ -51,7 +51,7 @@ def upsert_latest(batch: DataFrame, table: str, universe: DataFrame) -> None:
     staged, staging = tables.stage(newer)
     corrections = staged.where(~F.col("_fresh")).drop("_fresh")
     if corrections.limit(1).count() > 0:
-        tables.rewrite_table(spark, table, corrections, key=schemas.BAR_KEY, series_key=tables.SERIES_KEY,
+        tables.rewrite_table(spark, table, corrections.dropDuplicates(schemas.BAR_KEY), key=schemas.BAR_KEY, series_key=tables.SERIES_KEY,
                              rows_staged=True)
     tables.append_rows_laid_out(spark, table, staged.where(F.col("_fresh")).drop("_fresh"), tables.SERIES_KEY)
     tables.drop_table(spark, staging)

@@ -321,3 +321,29 @@ def test_changes_are_told_from_noise(spark):
     with tables.counted_changes() as counts:
         tables.upsert_bars(spark, name, rows(bar(30, 3.0 + 1e-12), bar(31, 3.1), bar(32, None), bar(33, 3.0)))
     assert counts[name] == {"added": 1, "changed": 2}
+
+
+def test_files_of_a_stored_table_do_not_grow_with_the_tasks_that_write(spark):
+    name = bars_table(spark, "few_files")
+    # Made-up bars of four months, spread over many tasks.
+    bars = spark.range(400).repartition(16).select(
+        F.lit("600000").alias("symbol"), F.lit("SSE").alias("exchange"), F.lit("1m").alias("interval"),
+        F.expr("timestamp_ntz '2024-01-01 09:30:00' + make_interval(0, id % 4, 0, 0, 0, id div 4)").alias("datetime"),
+        *[F.lit(1.0).alias(c) for c in schemas.BAR_COLUMNS if c not in schemas.BAR_KEY])
+    files = lambda: spark.table(name).select(F.input_file_name()).distinct().count()
+    tables.append_bars(spark, name, bars)
+    assert files() == 4 and spark.table(name).count() == 400
+    tables.upsert_bars(spark, name, bars.withColumn("volume", F.lit(2.0)))
+    assert files() == 4 and spark.table(name).where("volume = 2").count() == 400
+
+
+def test_feed_b_is_read_once_for_a_refresh(spark, sf001, monkeypatch):
+    files = []
+    write = tables.rewrite_table
+    monkeypatch.setattr(tables, "rewrite_table", lambda spark, name, new, *rest, **named: (files.extend(new.inputFiles()), write(spark, name, new, *rest, **named)))
+    name = bars_table(spark, "feed_b")
+    feed, universe, factors, days = (landed(spark, sf001, t) for t in ("feed_b_minute", "universe_codes", "stock_factors", "trade_days"))
+    refresh.refresh_feed_b_bars(spark, name, feed, universe, factors, days, "2024-12-31")
+    # Both phases of the fill read the staged rows.
+    assert files and not any("feed_b_minute" in file for file in files)
+    assert tables.read_bars(spark, name).exceptAll(stores.feed_b_bars(feed, universe)).isEmpty()
